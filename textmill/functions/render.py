@@ -20,17 +20,19 @@ def mean_text(total: Column, count: Column) -> Column:
     """Render the exact quotient ``total / count`` with the ``#.00`` pattern.
 
     ``total`` is an integral decimal and ``count`` a positive long.  The
-    quotient is rounded half-even in integer arithmetic (``div`` truncates
-    toward zero), so the result is exact however large the group is.
+    quotient is rounded half-even in integer arithmetic on decimals, so the
+    text is exact for any mean below 10^30, however large the group is.
     """
     scaled = total.cast("decimal(38,0)") * F.lit(100)
-    whole = F.call_function("div", scaled, count)
-    remainder = F.abs(scaled - whole.cast("decimal(38,0)") * count.cast("decimal(20,0)"))
-    twice = remainder * 2
-    round_away = (twice > count) | ((twice == count) & (whole % 2 != 0))
-    cents = F.abs(whole) + F.when(round_away, 1).otherwise(0)
+    n = count.cast("decimal(20,0)")
+    guess = F.floor(scaled / n)
+    rest = scaled - guess * n
+    floor_q = guess + F.when(rest >= n, 1).when(rest < 0, -1).otherwise(0)
+    twice_rest = (scaled - floor_q * n) * 2
+    round_up = (twice_rest > n) | ((twice_rest == n) & (F.pmod(floor_q, F.lit(2)) == 1))
+    cents = F.abs(floor_q + F.when(round_up, 1).otherwise(0)).cast("decimal(38,0)")
     sign = F.when(scaled < 0, F.lit("-")).otherwise(F.lit(""))
-    units = F.when(cents >= 100, F.call_function("div", cents, F.lit(100)).cast("string")).otherwise(F.lit(""))
+    units = F.when(cents >= 100, F.floor(cents / 100).cast("string")).otherwise(F.lit(""))
     fraction = F.lpad((cents % 100).cast("string"), 2, "0")
     return F.concat(sign, units, F.lit("."), fraction)
 

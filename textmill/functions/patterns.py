@@ -20,16 +20,20 @@ REQUEST_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
 def regex_groups(line: Column, regex: str, n_groups: int) -> Column:
-    """All capture groups of a whole-line match as an array, or NULL when the line does not match.
+    """The capture groups of a whole-line match as an array, in one regex pass.
 
-    The line is matched once: a matching line is rewritten to its groups
-    joined by a newline and then split.  The pattern must not let a group
-    span a newline (``.`` and ``\\S`` never do), so a line that holds a
-    newline cannot match and is rejected up front.
+    A matching line is rewritten to its groups joined by a newline and then
+    split; a line that does not match comes back unsplit.  Test the result
+    with :func:`groups_matched`.  The pattern must not let a group span a
+    newline (``.`` and ``\\S`` never do).
     """
     joined = F.regexp_replace(line, anchored(regex), "\n".join(f"${i}" for i in range(1, n_groups + 1)))
-    parts = F.split(joined, "\n")
-    return F.when(~line.contains("\n") & (F.size(parts) == n_groups), parts)
+    return F.split(joined, "\n")
+
+
+def groups_matched(groups: Column, line: Column, n_groups: int) -> Column:
+    """True when :func:`regex_groups` found a whole-line match (a line holding a newline never matches)."""
+    return ~line.contains("\n") & (F.size(groups) == n_groups)
 
 
 def request_instant(time_text: Column) -> Column:

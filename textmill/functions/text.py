@@ -27,9 +27,16 @@ def split_fields(col: Column, sep_regex: str) -> Column:
     ``'a,b,,'`` gives ``['a', 'b']``, ``',,'`` gives ``[]`` and the empty
     string gives ``['']``: the result of ``String.split(regex)``.
     """
-    parts = F.split(col, sep_regex)
+    return drop_trailing_empty(F.split(col, sep_regex), col)
+
+
+def drop_trailing_empty(parts: Column, text: Column) -> Column:
+    """The fields of ``String.split`` from the array Spark's ``split`` gave for ``text``.
+
+    Pass column references: both arguments are used more than once.
+    """
     last_filled = F.array_max(F.transform(parts, lambda x, i: F.when(x != "", i + 1).otherwise(0)))
-    return F.when(col == "", F.array(F.lit(""))).otherwise(F.slice(parts, 1, last_filled))
+    return F.when(text == "", F.array(F.lit(""))).otherwise(F.slice(parts, 1, last_filled))
 
 
 def field(fields: Column, index: int) -> Column:

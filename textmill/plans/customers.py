@@ -39,19 +39,14 @@ def parse_customers(lines: DataFrame) -> DataFrame:
 
 
 def customer_records(lines: DataFrame) -> DataFrame:
-    """Typed customer table: one row per accepted line, fields by position."""
+    """Typed customer table: one row per accepted line, fields by position.
+
+    Copies are removed on the field texts, so a balance of ``-0.00`` stays ``-0.0``.
+    """
     good = accepted(parse_customers(lines))
-    return one_row_per_line(good.select(
-        "file", "line_no",
-        F.get("fields", 0).alias("cust_key"),
-        F.get("fields", 1).alias("name"),
-        F.get("fields", 2).alias("address"),
-        "nation",
-        F.get("fields", 4).alias("phone"),
-        "balance",
-        F.get("fields", 6).alias("segment"),
-        F.get("fields", 7).alias("comment"),
-    ))
+    names = ["cust_key", "name", "address", "nation", "phone", "balance", "segment", "comment"]
+    texts = one_row_per_line(good.select("file", "line_no", *[F.get("fields", i).alias(n) for i, n in enumerate(names)]))
+    return texts.withColumn("nation", int32(F.col("nation"))).withColumn("balance", finite_double(F.col("balance")))
 
 
 def customer_rejects(lines: DataFrame) -> DataFrame:

@@ -45,17 +45,14 @@ def _accepted_sales(lines: DataFrame) -> DataFrame:
 
 
 def store_sale_records(lines: DataFrame) -> DataFrame:
-    """Typed sale table: one row per accepted line; dates and times are kept as written."""
+    """Typed sale table: one row per accepted line; dates and times are kept as written.
+
+    Copies are removed on the field texts, so an amount of ``-0.00`` stays ``-0.0``.
+    """
     good = accepted(parse_sales(lines))
-    return one_row_per_line(good.select(
-        "file", "line_no",
-        F.get("fields", 0).alias("sale_date"),
-        F.get("fields", 1).alias("sale_time"),
-        F.get("fields", 2).alias("store"),
-        F.get("fields", 3).alias("category"),
-        "amount",
-        F.get("fields", 5).alias("payment"),
-    ))
+    names = ["sale_date", "sale_time", "store", "category", "amount", "payment"]
+    texts = one_row_per_line(good.select("file", "line_no", *[F.get("fields", i).alias(n) for i, n in enumerate(names)]))
+    return texts.withColumn("amount", finite_double(F.col("amount")))
 
 
 def store_sale_rejects(lines: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from textmill.functions.dates import day_text, lenient_date, month_text
 from textmill.functions.text import java_trim, split_fields
 from textmill.operators.aggregates import token_counts, token_histogram
+from textmill.operators.parse import parse_once
 from textmill.operators.validate import accepted, rejected, validate_records
 from textmill.sources.lines import one_row_per_line, read_named_lines
 
@@ -24,12 +25,15 @@ TABLE = "dated_token_lines"
 
 def parse_dated_tokens(lines: DataFrame) -> DataFrame:
     """Cut lines into a lenient date and a token list, with a reject reason or NULL."""
-    parts = F.split(F.col("line"), ",", 2)
-    cut = lines.select("file", "line_no", "line", parts.alias("_parts"))
-    dated = cut.select(
-        "file", "line_no", "line",
-        lenient_date(java_trim(F.get("_parts", 0))).alias("date"),
-        split_fields(F.regexp_replace(F.get("_parts", 1), r"\s", ""), ",").alias("tokens"),
+    keep = ["file", "line_no", "line"]
+    cut = parse_once(lines.select(*keep), keep, {"_parts": F.split(F.col("line"), ",", 2)})
+    parsed = parse_once(cut, [*keep, "_parts"], {
+        "date": lenient_date(java_trim(F.get("_parts", 0))),
+        "_payload": F.regexp_replace(F.get("_parts", 1), r"\s", ""),
+    })
+    dated = parsed.select(
+        *keep, "date",
+        split_fields(F.col("_payload"), ",").alias("tokens"),
         (F.size("_parts") < 2).alias("_no_comma"),
     )
     return validate_records(dated, [

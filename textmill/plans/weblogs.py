@@ -18,8 +18,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textmill.functions.numbers import int64
-from textmill.functions.patterns import ACCESS_LOG, ACCESS_LOG_GROUPS, regex_groups, request_instant, utc_hour
+from textmill.functions.patterns import (
+    ACCESS_LOG,
+    ACCESS_LOG_GROUPS,
+    groups_matched,
+    regex_groups,
+    request_instant,
+    utc_hour,
+)
 from textmill.operators.aggregates import count_by_key
+from textmill.operators.parse import parse_once
 from textmill.operators.sketches import approx_distinct, heavy_hitters
 from textmill.sources.lines import one_row_per_line, read_named_lines
 
@@ -31,15 +39,18 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     """Add the request fields of matching lines: ``host, time_text, method, path, bytes``.
 
     Fields are NULL on lines that do not match; ``bytes`` is also NULL when
-    it exceeds 64 bits.  ``matched`` tells the two apart.
+    it exceeds 64 bits.  ``matched`` tells the two apart.  The pattern runs
+    once per line.
     """
-    groups = regex_groups(F.col("line"), ACCESS_LOG, len(ACCESS_LOG_GROUPS))
-    parsed = lines.select("file", "line_no", "line", groups.alias("_g"))
+    n = len(ACCESS_LOG_GROUPS)
+    keep = ["file", "line_no", "line"]
+    parsed = parse_once(lines.select(*keep), keep, {"_g": regex_groups(F.col("line"), ACCESS_LOG, n)})
+    matched = groups_matched(F.col("_g"), F.col("line"), n)
     return parsed.select(
-        "file", "line_no", "line",
-        F.col("_g").isNotNull().alias("matched"),
-        *[F.col("_g")[i].alias(name) for i, name in enumerate(ACCESS_LOG_GROUPS[:4])],
-        int64(F.col("_g")[4]).alias("bytes"),
+        *keep,
+        matched.alias("matched"),
+        *[F.when(matched, F.col("_g")[i]).alias(name) for i, name in enumerate(ACCESS_LOG_GROUPS[:4])],
+        F.when(matched, int64(F.col("_g")[4])).alias("bytes"),
     )
 
 

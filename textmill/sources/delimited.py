@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmill.functions.text import java_trim, split_fields
+from textmill.functions.text import drop_trailing_empty, java_trim, split_fields
+from textmill.operators.parse import parse_once
 
 # Separator patterns of the classic text layouts.
 PIPE = r"\|"
@@ -20,8 +21,11 @@ BLANK_RUN = r"\s+"
 
 
 def with_fields(lines: DataFrame, sep_regex: str, line_col: str = "line", out_col: str = "fields") -> DataFrame:
-    """Add the trimmed line's fields as an array column."""
-    return lines.withColumn(out_col, split_fields(java_trim(F.col(line_col)), sep_regex))
+    """Add the trimmed line's fields as an array column; the line is split once."""
+    trimmed = java_trim(F.col(line_col))
+    split = parse_once(lines, lines.columns, {"_trimmed": trimmed, "_parts": F.split(trimmed, sep_regex)})
+    fields = drop_trailing_empty(F.col("_parts"), F.col("_trimmed"))
+    return split.withColumn(out_col, fields).drop("_trimmed", "_parts")
 
 
 def scan_delimited(lines: DataFrame, sep_regex: str, layout: dict[str, tuple[int, str]], line_col: str = "line") -> DataFrame:

@@ -28,19 +28,38 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_named_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the line table ``name`` from a folder of Parquet tables."""
-    return read_line_table(spark, table_path(tables_dir, name))
+    """Read the line table ``name`` from a folder of Parquet tables, spread over the cluster."""
+    return spread_lines(read_line_table(spark, table_path(tables_dir, name)))
+
+
+def spread_lines(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Hash-partition lines by ``(file, line_no)`` when the scan yields too few partitions.
+
+    A table written as a few large row groups is read by a few tasks, which
+    would then parse every line alone.  Spreading the lines costs one
+    shuffle, and it is the partitioning :func:`one_row_per_line` needs
+    anyway, so the later deduplication adds no second exchange.  Inputs that
+    already have enough partitions are left as they are: their lines are
+    parsed where they are read and only the narrow parsed columns move.
+    """
+    wanted = min_partitions or lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= wanted:
+        return lines
+    return lines.repartition(*LINE_KEY)
 
 
 def one_row_per_line(df: DataFrame) -> DataFrame:
     """Keep one row per ``(file, line_no)``.
 
-    Repeated loads of a file produce rows equal in every column, so any copy
-    will do.  Spark plans this as a partial aggregation before the shuffle,
-    so copies that sit in the same input split collapse before they move;
-    apply it after the rows have been narrowed to the columns a job needs.
+    Repeated loads of a file produce rows equal in every column, and every
+    column a job derives from a line is a function of that line, so the
+    copies are whole-row duplicates and ``distinct`` removes them.  It is a
+    hash aggregation with a partial step before the shuffle: copies that sit
+    in the same input split collapse before they move, and it reuses the
+    ``(file, line_no)`` partitioning of :func:`spread_lines`.  Apply it
+    after the rows have been narrowed to the columns a job needs.
     """
-    return df.dropDuplicates(list(LINE_KEY))
+    return df.distinct()
 
 
 def scan_text_lines(spark: SparkSession, paths: str | Sequence[str], block_key: Column | None = None) -> DataFrame:

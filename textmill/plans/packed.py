@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from textmill.functions.text import split_fields
 from textmill.operators.aggregates import count_by_key
+from textmill.operators.filters import filter_full_match
 from textmill.sources.lines import one_row_per_line, read_named_lines
 
 TABLE = "packed_lines"
@@ -58,8 +59,7 @@ def _valid_records(lines: DataFrame, min_fields: int = MIN_FIELDS) -> DataFrame:
 def symbol_counts(lines: DataFrame, symbols: str = SYMBOLS) -> DataFrame:
     """Records per symbol (field 2) that wholly matches ``symbols``, case-sensitive and untrimmed."""
     recs = _valid_records(lines).select(F.get("fields", 2).alias("symbol"))
-    kept = recs.filter(F.col("symbol").rlike(r"\A(?:" + symbols + r")\z"))
-    return count_by_key(kept, "symbol", "n_records")
+    return count_by_key(filter_full_match(recs, "symbol", symbols), "symbol", "n_records")
 
 
 def machine_symbol_counts(lines: DataFrame) -> DataFrame:

@@ -32,16 +32,24 @@ def parse_sales(lines: DataFrame) -> DataFrame:
     ])
 
 
-def _accepted_sales(lines: DataFrame) -> DataFrame:
+def accepted_sales(lines: DataFrame) -> DataFrame:
+    """Accepted lines narrowed to ``file, line_no, sale_date, store, category, payment, amount_exact``.
+
+    Copies of a line are not removed here (batch jobs use :func:`_accepted_sales`).
+    """
     good = accepted(parse_sales(lines))
-    return one_row_per_line(good.select(
+    return good.select(
         "file", "line_no",
         F.get("fields", 0).alias("sale_date"),
         F.get("fields", 2).alias("store"),
         F.get("fields", 3).alias("category"),
         F.get("fields", 5).alias("payment"),
         exact_decimal(F.get("fields", 4)).alias("amount_exact"),
-    ))
+    )
+
+
+def _accepted_sales(lines: DataFrame) -> DataFrame:
+    return one_row_per_line(accepted_sales(lines))
 
 
 def store_sale_records(lines: DataFrame) -> DataFrame:

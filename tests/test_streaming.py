@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 from conftest import data_dir
@@ -29,9 +30,18 @@ def land(spark, tables, table, landing, parts=3):
             folder = f"{landing}/a{arrival}-{copy_no}"
             part.select("file", "line_no", "line", "loaded_at").coalesce(1).write.parquet(folder)
             folders.append(folder)
+    stamp_arrival_order(folders)
     return folders
 
 
+def stamp_arrival_order(folders):
+    """Give the landed files strictly increasing modification times, the order a file stream reads them in."""
+    base = time.time() - 3600
+    for i, folder in enumerate(folders):
+        for name in sorted(os.listdir(folder)):
+            os.utime(os.path.join(folder, name), (base + i, base + i))
+
+
 def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
@@ -97,16 +107,20 @@ def test_access_log_quarantine_matches_rejects(spark, scratch_dir):
 
 def test_hourly_requests_close_hours(spark, scratch_dir):
     # Made-up request lines for the test: two hours of one host, then a late line for the first hour.
-    def line(ts):
-        return f'h - - [{ts} +0000] "GET /a HTTP/1.1" 200 1'
-    first = [("f1", 1, line("01/Jan/2024:00:10:00")), ("f1", 2, line("01/Jan/2024:00:50:00"))]
-    second = [("f2", 1, line("01/Jan/2024:05:10:00"))]
-    late = [("f3", 1, line("01/Jan/2024:00:20:00"))]
+    # A row is late against the watermark of an earlier micro-batch, so one more arrival sits
+    # between the line that moves the watermark and the late line.
+    def line(host, ts):
+        return f'{host} - - [{ts} +0000] "GET /a HTTP/1.1" 200 1'
+    first = [("f1", 1, line("h", "01/Jan/2024:00:10:00")), ("f1", 2, line("h", "01/Jan/2024:00:50:00"))]
+    second = [("f2", 1, line("h", "01/Jan/2024:05:10:00"))]
+    third = [("f3", 1, line("g", "01/Jan/2024:05:20:00"))]
+    late = [("f4", 1, line("h", "01/Jan/2024:00:20:00"))]
     schema = "file string, line_no long, line string, loaded_at timestamp"
     landing = f"{scratch_dir}/landing"
-    for i, batch in enumerate([first, second, late]):
+    for i, batch in enumerate([first, second, third, late]):
         df = spark.createDataFrame([(*r, None) for r in batch], schema).withColumn("loaded_at", F.current_timestamp())
-        df.write.parquet(f"{landing}/a{i}")
+        df.coalesce(1).write.parquet(f"{landing}/a{i}")
+    stamp_arrival_order([f"{landing}/a{i}" for i in range(4)])
     stream = read_line_stream(spark, landing, 1)
     jobs.start_hourly_host_requests(stream, f"{scratch_dir}/out", f"{scratch_dir}/c", available_now=True,
                                     lateness="1 hour").awaitTermination()

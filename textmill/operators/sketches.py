@@ -28,9 +28,9 @@ def _misra_gries(k: int, key: str):
             if len(summary) > k:
                 cut = summary.nlargest(k + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        out = pd.DataFrame({key: summary.index.astype(object), "est": summary.values.astype("int64")})
-        total = pd.DataFrame({key: [None], "est": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
+        out = pd.DataFrame({key: summary.index.astype(object), "est": summary.values.astype("int64"), "total": False})
+        count = pd.DataFrame({key: [None], "est": [rows], "total": [True]})
+        yield pd.concat([out, count], ignore_index=True)
 
     return fold
 
@@ -41,14 +41,17 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.001, error: float
     Every key at or above ``support * N`` is reported; no key below
     ``(support - error / 2) * N`` is.  Memory per task is bounded by the
     number of counters, ``k = ceil(2 / error)``; the key column must hold no
-    NULLs (a NULL row carries each task's row count).
+    NULLs.
     """
     k = math.ceil(2 / error)
     slack = 1 / (k + 1)
-    summaries = df.select(key).mapInPandas(_misra_gries(k, key), f"`{key}` string, est long")
-    merged = summaries.groupBy(key).agg(F.sum("est").alias("est"))
-    total = merged.filter(F.col(key).isNull()).select("est").scalar()
-    return merged.filter(F.col(key).isNotNull() & (F.col("est") >= (support - slack) * total))
+    summaries = df.select(key).mapInPandas(_misra_gries(k, key), f"`{key}` string, est long, total boolean")
+    merged = summaries.groupBy(key).agg(F.sum("est").alias("est"), F.max("total").alias("total"))
+    # Each task's row count rides on a row flagged ``total``.  Both the count and the report
+    # read ``merged`` through aggregate outputs only, so no filter is pushed below the
+    # aggregation, both plans stay alike and the summaries are computed once.
+    n = merged.agg(F.sum(F.when(F.col("total"), F.col("est")))).scalar()
+    return merged.filter(~F.col("total") & (F.col("est") >= (support - slack) * n)).drop("total")
 
 
 def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01, out_col: str = "n_est") -> DataFrame:

@@ -38,14 +38,17 @@ def number_records(lines: DataFrame, delimiter: str = TIMESTAMP_LINE, block_line
     """
     flagged = one_row_per_line(lines.select("file", "line_no", "line")).select(
         "file", "line_no", "line",
-        F.floor((F.col("line_no") - 1) / block_lines).alias("block"),
+        # Never NULL, so a join on it infers no extra filter and both uses of the lines plan alike.
+        F.coalesce(F.expr(f"(line_no - 1) div {int(block_lines)}"), F.lit(0)).alias("block"),
         full_match(F.col("line"), delimiter).alias("is_delimiter"),
     )
-    delim = F.col("is_delimiter").cast("long")
     in_block = Window.partitionBy("file", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    local = flagged.withColumn("_local", F.sum(delim).over(in_block))
+    delimiters = F.col("is_delimiter").cast("long")
+    local = flagged.withColumn("_local", F.sum(delimiters).over(in_block))
+    # Delimiters per block: a partial aggregation over the deduplicated lines (whose exchange
+    # Spark reuses), so only one small row per block and task is shuffled.
+    per_block = flagged.groupBy("file", "block").agg(F.sum(delimiters).alias("_n"))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    per_block = flagged.groupBy("file", "block").agg(F.sum(delim).alias("_n"))
     offsets = per_block.select("file", "block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     return local.join(offsets, ["file", "block"]).select(
         "file", "line_no", "line", "block", "is_delimiter",

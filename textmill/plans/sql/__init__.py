@@ -1,0 +1,27 @@
+"""DuckDB SQL stating what some jobs return, over line tables registered as views by name.
+
+Each ``NAME.sql`` computes the result of the job ``NAME`` straight from the
+raw lines; it serves as an independent check of the Spark plans.  A
+``{fragment}`` in a file is replaced by the file ``fragment.sql``.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+FRAGMENTS = ("packed_record_fields",)
+
+
+def job_sql(name: str) -> str:
+    """The SQL for job ``name``, with shared fragments filled in."""
+    text = (_HERE / f"{name}.sql").read_text()
+    for fragment in FRAGMENTS:
+        text = text.replace("{" + fragment + "}", (_HERE / f"{fragment}.sql").read_text())
+    return text
+
+
+def all_job_sql() -> dict[str, str]:
+    """SQL for every job that has a file here."""
+    names = sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in FRAGMENTS)
+    return {name: job_sql(name) for name in names}

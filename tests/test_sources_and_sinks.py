@@ -130,3 +130,28 @@ def test_report_from_raw_text_files(spark, scratch_dir):
     out = f"{scratch_dir}/out"
     run_report(spark, "segment_balance", f"{scratch_dir}/in", out, input_format="text", single_file=True)
     assert [r.value for r in spark.read.text(out).collect()] == ["AUTO\t1\t9000.0", "BUILD\t1\t9500.5"]
+
+
+def test_exclusive_running_sum_across_groups(spark):
+    from textmill.operators.prefix import exclusive_running_sum
+
+    rows = [("f", p, p % 3) for p in range(50)] + [("g", p, 1) for p in (0, 7, 8, 20)]
+    df = spark.createDataFrame(rows, "file string, block long, n long")
+    got = {(r.file, r.block): r.offset for r in exclusive_running_sum(df, "file", "block", "n", fanout=4).collect()}
+    running = {}
+    for key in ("f", "g"):
+        total = 0
+        for f, p, n in sorted(r for r in rows if r[0] == key):
+            running[(f, p)] = total
+            total += n
+    assert got == running
+
+
+@pytest.mark.parametrize("block_lines", [1, 3])
+def test_pattern_records_with_many_blocks_per_group(spark, block_lines):
+    from textmill.sources import records
+
+    lines = record_lines(spark, EDGE_FILES)
+    numbered = records.number_records(lines, block_lines=block_lines)
+    expected = records.number_records(lines)
+    assert records_of(numbered.select("file", "line_no", "record_no")) == records_of(expected.select("file", "line_no", "record_no"))

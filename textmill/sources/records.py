@@ -11,7 +11,8 @@ Numbering and assembly scale with the data, not with the largest file:
 1. Lines are cut into blocks of ``block_lines`` consecutive line numbers.
    A running count of delimiters inside each block, plus the number of
    delimiters in the file's earlier blocks (a running sum over a table with
-   one row per block), gives every line its record number.
+   one row per block, itself split in groups of blocks so that one huge file
+   is not one task), gives every line its record number.
 2. Body lines are joined per ``(block, record)`` into chunks, and chunks
    are joined per record in block order.  A record that spans many blocks
    never needs more than one block's lines in one group, and a size limit
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from textmill.functions.patterns import TIMESTAMP_LINE
 from textmill.functions.text import full_match
+from textmill.operators.prefix import exclusive_running_sum
 from textmill.sources.lines import one_row_per_line
 
 BLOCK_LINES = 8192
@@ -48,8 +50,7 @@ def number_records(lines: DataFrame, delimiter: str = TIMESTAMP_LINE, block_line
     # Delimiters per block: a partial aggregation over the deduplicated lines (whose exchange
     # Spark reuses), so only one small row per block and task is shuffled.
     per_block = flagged.groupBy("file", "block").agg(F.sum(delimiters).alias("_n"))
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select("file", "block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    offsets = exclusive_running_sum(per_block, "file", "block", "_n", "_offset")
     return local.join(offsets, ["file", "block"]).select(
         "file", "line_no", "line", "block", "is_delimiter",
         (F.col("_offset") + F.col("_local")).cast("long").alias("record_no"),

@@ -70,8 +70,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output")
     parser.add_argument("--input-format", choices=["lines", "text"], default="lines")
     parser.add_argument("--single-file", action="store_true")
+    parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints when the session names none")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"textmill-{args.report}").getOrCreate()
+    if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     run_report(spark, args.report, args.input, args.output, args.input_format, args.single_file)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LINE_KEY = ("file", "line_no")
@@ -62,14 +62,21 @@ def one_row_per_line(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def scan_text_lines(spark: SparkSession, paths: str | Sequence[str], block_key: Column | None = None) -> DataFrame:
+# Block tables up to this many rows are broadcast to the line scan; larger ones are joined by shuffle.
+MAX_BROADCAST_BLOCKS = 2_000_000
+
+
+def scan_text_lines(spark: SparkSession, paths: str | Sequence[str], max_broadcast_blocks: int = MAX_BROADCAST_BLOCKS) -> DataFrame:
     """One row per line of text files: ``file, line_no, line``, numbered from 1 per file.
 
-    Handles LF, CR and CRLF endings and compressed files.  Line numbers are
-    exact whatever the split size: each input block numbers its own lines,
-    the lines per block are summed, and a running sum over each file's
-    blocks gives every block its first line number.  No file is ever read by
-    a single task as a whole.
+    Handles LF, CR and CRLF endings and compressed files.  Lines are numbered
+    without moving them: each input split (a ``(file, block)``) is read in
+    order by one task, where ``monotonically_increasing_id`` is contiguous,
+    so a line's position in its split is its id minus the split's smallest
+    id.  Only a table with one row per split is aggregated: its line counts
+    are summed over each file's earlier splits and joined back.  That table
+    is broadcast when its row count, checked at run time, is at most
+    ``max_broadcast_blocks``; otherwise it is joined by shuffle.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -79,11 +86,13 @@ def scan_text_lines(spark: SparkSession, paths: str | Sequence[str], block_key:
         F.monotonically_increasing_id().alias("seq"),
         F.col("value").alias("line"),
     )
-    in_block = Window.partitionBy("file", "block").orderBy("seq")
-    numbered = raw.withColumn("pos", F.row_number().over(in_block))
-    per_block = raw.groupBy("file", "block").agg(F.count(F.lit(1)).alias("n"))
+    per_block = raw.groupBy("file", "block").agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("first_seq"))
     before = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
-    return numbered.join(offsets, ["file", "block"]).select(
-        "file", (F.col("offset") + F.col("pos")).cast("long").alias("line_no"), "line"
-    )
+    offsets = per_block.select(
+        "file", "block", "first_seq", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")
+    ).checkpoint()
+    if offsets.count() <= max_broadcast_blocks:
+        offsets = F.broadcast(offsets)
+    numbered = raw.join(offsets, ["file", "block"])
+    line_no = F.col("offset") + (F.col("seq") - F.col("first_seq")) + 1
+    return numbered.select("file", line_no.cast("long").alias("line_no"), "line")

@@ -42,8 +42,12 @@ def spread_lines(lines: DataFrame, min_partitions: int | None = None) -> DataFra
     already have enough partitions are left as they are: their lines are
     parsed where they are read and only the narrow parsed columns move.
     """
-    wanted = min_partitions or lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= wanted:
+    try:
+        wanted = min_partitions or lines.sparkSession.sparkContext.defaultParallelism
+        have = lines.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan's partitioning
+        return lines
+    if have >= wanted:
         return lines
     return lines.repartition(*LINE_KEY)
 

@@ -1,0 +1,31 @@
+"""Key and payload operators for ragged lines."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from textmill.functions.dates import lenient_date, month_text
+from textmill.functions.text import java_trim
+
+
+def split_key_payload(df: DataFrame, col: str, sep: str = ",", key_col: str = "key", payload_col: str = "payload") -> DataFrame:
+    """Cut ``col`` at the first ``sep`` (a literal): the trimmed key and the payload with all whitespace removed.
+
+    Both are NULL on rows without a separator.
+    """
+    parts = F.split(F.col(col), _literal_regex(sep), 2)
+    with_parts = df.withColumn("_kp", parts)
+    has_sep = F.size("_kp") == 2
+    return with_parts.withColumn(key_col, F.when(has_sep, java_trim(F.col("_kp")[0]))).withColumn(
+        payload_col, F.when(has_sep, F.regexp_replace(F.col("_kp")[1], r"\s", ""))
+    ).drop("_kp")
+
+
+def bucket_by_month(df: DataFrame, col: str, out_col: str = "month") -> DataFrame:
+    """``yyyy-MM`` of a leniently read ``y-m-d`` date text (out-of-range parts roll over); NULL when unreadable."""
+    return df.withColumn(out_col, month_text(lenient_date(F.col(col))))
+
+
+def _literal_regex(sep: str) -> str:
+    return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)

@@ -148,3 +148,13 @@ def test_split_key_payload_and_bucket_by_month(spark):
     df = lines_df(spark, [" 2020-02-30 , a b,c", "no separator"])
     out = bucket_by_month(split_key_payload(df, "line"), "key")
     assert rows(out.select("key", "payload", "month")) == [("2020-02-30", "ab,c", "2020-03"), (None, None, None)]
+
+
+def test_access_log_table_and_histogram_json(spark):
+    from textmill.operators.keys import access_log_table, histogram_json
+
+    df = lines_df(spark, ['h - - [t] "GET /x?a=1 HTTP/1.1" 200 7', 'h - - [t] "GET /x" 200 7', ""])
+    assert rows(access_log_table(df).select("line_no", "host", "time_text", "method", "path", "bytes")) == [
+        (1, "h", "t", "GET", "/x?a=1", 7)]
+    maps = spark.createDataFrame([({"b": 2, "a": 1, "é": 3, "B": 4},)], "m map<string,bigint>")
+    assert histogram_json(maps, "m").collect()[0].counts_json == '{"B":4,"a":1,"b":2,"é":3}'

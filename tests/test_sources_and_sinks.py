@@ -155,3 +155,22 @@ def test_pattern_records_with_many_blocks_per_group(spark, block_lines):
     numbered = records.number_records(lines, block_lines=block_lines)
     expected = records.number_records(lines)
     assert records_of(numbered.select("file", "line_no", "record_no")) == records_of(expected.select("file", "line_no", "record_no"))
+
+
+def test_pattern_records_from_raw_text_split_anywhere(spark, scratch_dir):
+    from textmill.sources.records import scan_text_pattern_records
+
+    body = []
+    for i in range(200):
+        body.append(f"Mon, {i % 28 + 1:02d} Jan 2024 10:00:00")
+        body.extend(f"record {i} line {j} é" for j in range(i % 7))
+    write_bytes(f"{scratch_dir}/logs/run.out", ("\r\n".join(["preamble"] + body) + "\r\n").encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        got = records_of(scan_text_pattern_records(spark, f"{scratch_dir}/logs").select("record_no", "header", "body"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = [(0, None, "preamble")] + [
+        (i + 1, f"Mon, {i % 28 + 1:02d} Jan 2024 10:00:00", "\n".join(f"record {i} line {j} é" for j in range(i % 7)))
+        for i in range(200) if i % 7]
+    assert got == sorted(expected, key=lambda r: (r[0], r[1] or "", r[2]))

@@ -21,13 +21,15 @@ Numbering and assembly scale with the data, not with the largest file:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textmill.functions.patterns import TIMESTAMP_LINE
 from textmill.functions.text import full_match
 from textmill.operators.prefix import exclusive_running_sum
-from textmill.sources.lines import one_row_per_line
+from textmill.sources.lines import one_row_per_line, scan_text_lines
 
 BLOCK_LINES = 8192
 
@@ -119,3 +121,9 @@ def record_sizes(numbered: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_body"),
         F.sum(_body_bytes(F.col("line"))).alias("bytes"),
     )
+
+
+def scan_text_pattern_records(spark: SparkSession, paths: str | Sequence[str], delimiter: str = TIMESTAMP_LINE, keep_header: bool = False,
+                              max_bytes: int | None = None) -> DataFrame:
+    """Multi-line records straight from raw text files (see :func:`textmill.sources.lines.scan_text_lines`)."""
+    return scan_pattern_records(scan_text_lines(spark, paths), delimiter, keep_header, max_bytes)

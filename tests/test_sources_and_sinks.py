@@ -174,3 +174,25 @@ def test_pattern_records_from_raw_text_split_anywhere(spark, scratch_dir):
         (i + 1, f"Mon, {i % 28 + 1:02d} Jan 2024 10:00:00", "\n".join(f"record {i} line {j} é" for j in range(i % 7)))
         for i in range(200) if i % 7]
     assert got == sorted(expected, key=lambda r: (r[0], r[1] or "", r[2]))
+
+
+def test_report_command_line(spark, scratch_dir):
+    import subprocess
+    import sys
+
+    # Made-up access log lines for the test.
+    src = f"{scratch_dir}/lines.parquet"
+    lines = ['b - - [01/Jan/2024:00:00:01 +0000] "GET /a HTTP/1.1" 200 1',
+             'a - - [01/Jan/2024:00:00:02 +0000] "GET /b HTTP/1.1" 200 2',
+             'b - - [01/Jan/2024:00:00:03 +0000] "GET /c HTTP/1.1" 200 3']
+    spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(lines)],
+                          "file string, line_no long, line string").write.parquet(src)
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": root + os.pathsep + os.environ.get("PYTHONPATH", "")}
+    out = f"{scratch_dir}/hosts"
+    command = [sys.executable, "-m", "textmill.reports", "host_request_counts", src, out, "--single-file",
+               "--checkpoint-dir", f"{scratch_dir}/checkpoints"]
+    subprocess.run(command, check=True, env=env, cwd=scratch_dir, capture_output=True, timeout=600)
+    assert [r.value for r in spark.read.text(out).collect()] == ["a\t1", "b\t2"]
+    refused = subprocess.run([*command[:4], src, src], env=env, cwd=scratch_dir, capture_output=True, timeout=600)
+    assert refused.returncode != 0 and b"UnsafeOutputPath" in refused.stderr

@@ -35,18 +35,20 @@ def pattern_records_max_bytes(lines: DataFrame, max_bytes: int = MAX_RECORD_BYTE
 
 
 def records_per_file(lines: DataFrame) -> DataFrame:
-    """Per console file: records with a body, their body lines, and delimiter lines."""
+    """Per console file: records with a body, their body lines, and delimiter lines.
+
+    One aggregation per record and one per file (both combined map-side);
+    a file of delimiter lines only has records without a body and counts 0.
+    """
     numbered = number_records(lines, TIMESTAMP_LINE)
-    per_file = record_sizes(numbered).groupBy("file").agg(
-        F.count(F.lit(1)).alias("n_records"), F.sum("n_body").alias("n_body_lines")
+    per_record = numbered.groupBy("file", "record_no").agg(
+        F.count(F.when(~F.col("is_delimiter"), F.lit(1))).alias("n_body"),
+        F.sum(F.col("is_delimiter").cast("long")).alias("n_delimiters"),
     )
-    delimiters = numbered.groupBy("file").agg(F.sum(F.col("is_delimiter").cast("long")).alias("n_delimiters"))
-    joined = delimiters.join(per_file, "file", "left")
-    return joined.select(
-        "file",
-        F.coalesce("n_records", F.lit(0)).alias("n_records"),
-        F.coalesce("n_body_lines", F.lit(0)).alias("n_body_lines"),
-        "n_delimiters",
+    return per_record.groupBy("file").agg(
+        F.count(F.when(F.col("n_body") > 0, F.lit(1))).alias("n_records"),
+        F.sum("n_body").alias("n_body_lines"),
+        F.sum("n_delimiters").alias("n_delimiters"),
     )
 
 

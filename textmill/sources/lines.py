@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LINE_KEY = ("file", "line_no")
+# Columns of a line table; declared so that reads need no schema inference.
+LINE_TABLE_SCHEMA = "file string, line_no bigint, line string, loaded_at timestamp"
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     """A line table stored as Parquet: ``file, line_no, line, loaded_at``."""
-    return spark.read.parquet(path)
+    return spark.read.schema(LINE_TABLE_SCHEMA).parquet(path)
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -391,6 +391,12 @@ def method_request_counts(tables_dir):
     return list(collections.Counter(g[2] for _, g in _requests(tables_dir)).items())
 
 
+def status_request_counts(tables_dir):
+    return list(collections.Counter(
+        re.fullmatch(f'{NON_WS}+ - - \\[{DOT}+] "{NON_WS}+ /{NON_WS}* HTTP/{NON_WS}+" ({NON_WS}+) [0-9]+', line).group(1)
+        for (_, (line, g)) in log_parsed(tables_dir).items() if g and int(g[4]) < 2**63).items())
+
+
 def host_bytes_stats(tables_dir):
     n, b = collections.Counter(), collections.Counter()
     for _, g in _requests(tables_dir):

@@ -45,6 +45,7 @@ JOBS = [
     (weblogs.path_request_counts, "access_log_lines", bf.path_request_counts, ()),
     (weblogs.method_request_counts, "access_log_lines", bf.method_request_counts, ()),
     (weblogs.host_bytes_stats, "access_log_lines", bf.host_bytes_stats, (3,)),
+    (weblogs.status_request_counts, "access_log_lines", bf.status_request_counts, ()),
     (weblogs.top_hosts, "access_log_lines", bf.top_hosts, ()),
     (packed.symbol_counts, "packed_lines", bf.symbol_counts, ()),
     (packed.packed_records, "packed_lines", bf.packed_records, ()),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from textmill.functions.text import anchored
 
 # Common log format request line: host, "- -", [time], "METHOD /path HTTP/x", status, bytes.
-ACCESS_LOG = r'(\S+) - - \[(.+)] "(\S+) (/\S*) HTTP/\S+" \S+ (\d+)'
-ACCESS_LOG_GROUPS = ("host", "time_text", "method", "path", "bytes_text")
+ACCESS_LOG = r'(\S+) - - \[(.+)] "(\S+) (/\S*) HTTP/\S+" (\S+) (\d+)'
+ACCESS_LOG_GROUPS = ("host", "time_text", "method", "path", "status", "bytes_text")
 
 # A console timestamp line such as "Tue, 05 Mar 2024 10:22:33".
 TIMESTAMP_LINE = r"[A-Za-z]{3},\s\d{2}\s[A-Za-z]{3}\s\d{4,}\s\d{2}:\d{2}:\d{2}"

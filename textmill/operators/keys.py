@@ -44,7 +44,7 @@ def access_log_table(df: DataFrame, col: str = "line") -> DataFrame:
     parsed = parse_once(df, df.columns, {"_g": regex_groups(F.col(col), ACCESS_LOG, n)})
     matched = parsed.filter(groups_matched(F.col("_g"), F.col(col), n))
     fields = [F.col("_g")[i].alias(name) for i, name in enumerate(ACCESS_LOG_GROUPS[:4])]
-    table = matched.select(*df.columns, *fields, int64(F.col("_g")[4]).alias("bytes"))
+    table = matched.select(*df.columns, *fields, int64(F.col("_g")[5]).alias("bytes"))
     return table.filter(F.col("bytes").isNotNull())
 
 

@@ -36,7 +36,7 @@ TOP_HOSTS = 10
 
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
-    """Add the request fields of matching lines: ``host, time_text, method, path, bytes``.
+    """Add the request fields of matching lines: ``host, time_text, method, path, status, bytes``.
 
     Fields are NULL on lines that do not match; ``bytes`` is also NULL when
     it exceeds 64 bits.  ``matched`` tells the two apart.  The pattern runs
@@ -49,16 +49,19 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     return parsed.select(
         *keep,
         matched.alias("matched"),
-        *[F.when(matched, F.col("_g")[i]).alias(name) for i, name in enumerate(ACCESS_LOG_GROUPS[:4])],
-        F.when(matched, int64(F.col("_g")[4])).alias("bytes"),
+        *[F.when(matched, F.col("_g")[i]).alias(name) for i, name in enumerate(ACCESS_LOG_GROUPS[:5])],
+        F.when(matched, int64(F.col("_g")[5])).alias("bytes"),
     )
 
 
 def requests(lines: DataFrame, require_int64_bytes: bool = True) -> DataFrame:
-    """Matching lines, one row per ``(file, line_no)``, without the raw line."""
+    """Matching lines without the raw line: ``file, line_no, host, time_text, method, path, bytes``.
+
+    The status stays out of this shape; :func:`status_request_counts` reads it from the parse.
+    """
     parsed = parse_access_log(lines)
     ok = F.col("matched") & (F.col("bytes").isNotNull() if require_int64_bytes else F.lit(True))
-    return parsed.filter(ok).drop("line", "matched")
+    return parsed.filter(ok).drop("line", "matched", "status")
 
 
 def access_log_records(lines: DataFrame) -> DataFrame:
@@ -92,6 +95,16 @@ def method_request_counts(lines: DataFrame) -> DataFrame:
     return count_by_key(methods, "method", "n_requests")
 
 
+def status_request_counts(lines: DataFrame) -> DataFrame:
+    """Requests per HTTP status as written (``200``, ``304``, ...): ``status, n_requests``.
+
+    Counts the lines :func:`access_log_records` keeps (whole-line match, bytes within 64 bits).
+    """
+    parsed = parse_access_log(lines).filter(F.col("matched") & F.col("bytes").isNotNull())
+    statuses = one_row_per_line(parsed.select("file", "line_no", "status"))
+    return count_by_key(statuses, "status", "n_requests")
+
+
 def host_bytes_stats(lines: DataFrame) -> DataFrame:
     """Per host: request count, exact total bytes (decimal(38,0)) and mean bytes per request."""
     rows = one_row_per_line(requests(lines).select("file", "line_no", "host", "bytes"))
@@ -159,6 +172,11 @@ def method_request_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return method_request_counts(read_named_lines(spark, tables_dir, TABLE))
 
 
+def status_request_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`status_request_counts` over the access log line table in ``tables_dir``."""
+    return status_request_counts(read_named_lines(spark, tables_dir, TABLE))
+
+
 def host_bytes_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """:func:`host_bytes_stats` over the access log line table in ``tables_dir``."""
     return host_bytes_stats(read_named_lines(spark, tables_dir, TABLE))

@@ -73,6 +73,12 @@ def start(name, stream, out, checkpoint):
 def read_output(spark, name, out):
     if name in ("pattern_records", "access_log_records"):
         return jobs.read_batches(spark, out)
+    if name == "host_request_counts":
+        return jobs.read_host_request_counts(spark, out)
+    if name == "monthly_token_counts":
+        return jobs.read_monthly_token_counts(spark, out)
+    if name == "category_sales":
+        return jobs.read_category_sales(spark, out)
     return spark.read.parquet(out)
 
 

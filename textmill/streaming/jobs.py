@@ -9,8 +9,10 @@ written so that a replayed micro-batch replaces what it wrote before instead
 of adding to it:
 
 * running totals (per host, per category, per month) are stateful
-  aggregations in complete mode whose full result overwrites the output
-  table on every micro-batch;
+  aggregations in update mode: each micro-batch writes only the groups it
+  changed, with their new totals, as a changelog folder of its own, and the
+  ``read_*`` functions take the latest value of every key.  Writing costs
+  what changed, not the size of the result;
 * row outputs go to Spark's file sink, whose commit log is exactly-once, or,
   when a micro-batch writes two tables or is assembled with batch
   operators, to one folder per micro-batch that a replay overwrites.
@@ -20,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,10 +47,8 @@ def _start(df: DataFrame, name: str, checkpoint: str, mode: str, available_now:
     return writer.format("parquet").option("path", path).start()
 
 
-def _overwrite(path: str, render: Callable[[DataFrame], DataFrame] = lambda df: df) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        render(batch).write.mode("overwrite").parquet(path)
-    return write
+def _same(df: DataFrame) -> DataFrame:
+    return df
 
 
 def _per_batch(path: str, build: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
@@ -57,11 +57,19 @@ def _per_batch(path: str, build: Callable[[DataFrame], DataFrame]) -> Callable[[
     return write
 
 
-def read_batches(spark, path: str) -> DataFrame:
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """Read an output written one folder per micro-batch, without the batch column."""
     return spark.read.parquet(path).drop(BATCH_DIR)
 
 
+def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Current values of a changelog written one folder per micro-batch: the latest row of every key."""
+    log = spark.read.parquet(path)
+    values = [c for c in log.columns if c not in keys and c != BATCH_DIR]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_DIR)).alias("_v"))
+    return latest.select(*keys, "_v.*")
+
+
 def host_request_counts_stream(lines: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
     """Running requests per host; a line counts once even when its file lands again."""
     hosts = weblogs.requests(drop_repeated_lines(lines, delay), require_int64_bytes=False)
@@ -70,9 +78,14 @@ def host_request_counts_stream(lines: DataFrame, delay: str = COPY_DELAY) -> Dat
 
 def start_host_request_counts(lines: DataFrame, output: str, checkpoint: str, available_now: bool = False,
                               delay: str = COPY_DELAY) -> StreamingQuery:
-    """Keep ``host, n_requests`` at ``output`` current as log files land."""
+    """Keep ``host, n_requests`` at ``output`` current as log files land (read with :func:`read_host_request_counts`)."""
     counts = host_request_counts_stream(lines, delay)
-    return _start(counts, "host_request_counts", checkpoint, "complete", available_now, _overwrite(output))
+    return _start(counts, "host_request_counts", checkpoint, "update", available_now, _per_batch(output, _same))
+
+
+def read_host_request_counts(spark: SparkSession, output: str) -> DataFrame:
+    """``host, n_requests`` as kept by :func:`start_host_request_counts`."""
+    return read_latest(spark, output, ["host"])
 
 
 def start_access_log_records(lines: DataFrame, output: str, quarantine: str, checkpoint: str,
@@ -112,16 +125,21 @@ def monthly_token_rows_stream(lines: DataFrame, delay: str = COPY_DELAY) -> Data
     return exploded.groupBy("month", "token").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _histograms(rows: DataFrame) -> DataFrame:
+def read_monthly_token_counts(spark: SparkSession, output: str) -> DataFrame:
+    """``month, counts_json`` as kept by :func:`start_monthly_token_counts`."""
+    rows = read_latest(spark, output, ["month", "token"])
     pair = F.when(F.col("token").isNotNull(), F.struct("token", "n"))
     return rows.groupBy("month").agg(counts_json(F.collect_list(pair)).alias("counts_json"))
 
 
 def start_monthly_token_counts(lines: DataFrame, output: str, checkpoint: str, available_now: bool = False,
                                delay: str = COPY_DELAY) -> StreamingQuery:
-    """Keep ``month, counts_json`` at ``output`` current; late files add to their month's counts."""
+    """Keep monthly token counts at ``output`` current; late files add to their month's counts.
+
+    Read the histograms with :func:`read_monthly_token_counts`.
+    """
     rows = monthly_token_rows_stream(lines, delay)
-    return _start(rows, "monthly_token_counts", checkpoint, "complete", available_now, _overwrite(output, _histograms))
+    return _start(rows, "monthly_token_counts", checkpoint, "update", available_now, _per_batch(output, _same))
 
 
 def category_totals_stream(lines: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
@@ -130,16 +148,18 @@ def category_totals_stream(lines: DataFrame, delay: str = COPY_DELAY) -> DataFra
     return sold.groupBy("category").agg(F.sum("amount_exact").alias("_exact"))
 
 
-def _render_totals(totals: DataFrame) -> DataFrame:
+def read_category_sales(spark: SparkSession, output: str) -> DataFrame:
+    """``category, total, total_text`` as kept by :func:`start_category_sales`."""
+    totals = read_latest(spark, output, ["category"])
     return totals.select("category", F.col("_exact").cast("double").alias("total"),
                          currency_text(F.col("_exact")).alias("total_text"))
 
 
 def start_category_sales(lines: DataFrame, output: str, checkpoint: str, available_now: bool = False,
                          delay: str = COPY_DELAY) -> StreamingQuery:
-    """Keep ``category, total, total_text`` at ``output`` current as sale files land."""
+    """Keep category totals at ``output`` current as sale files land (read with :func:`read_category_sales`)."""
     totals = category_totals_stream(lines, delay)
-    return _start(totals, "category_sales", checkpoint, "complete", available_now, _overwrite(output, _render_totals))
+    return _start(totals, "category_sales", checkpoint, "update", available_now, _per_batch(output, _same))
 
 
 def start_pattern_records(lines: DataFrame, output: str, checkpoint: str, available_now: bool = False,

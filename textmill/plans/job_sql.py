@@ -1,7 +1,8 @@
 """DuckDB SQL stating what some jobs return, over line tables registered as views by name.
 
-Each ``NAME.sql`` computes the result of the job ``NAME`` straight from the
-raw lines; it serves as an independent check of the Spark plans.  A
+Each ``NAME.sql`` beside the job modules computes the result of the job
+``NAME`` straight from the raw lines; it serves as an independent check of
+the Spark plans.  A
 ``{fragment}`` in a file is replaced by the file ``fragment.sql``.
 """
 

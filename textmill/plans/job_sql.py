@@ -11,7 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-FRAGMENTS = ("packed_record_fields",)
+FRAGMENTS = ("packed_record_fields", "console_lines_numbered")
 
 
 def job_sql(name: str) -> str:

@@ -12,7 +12,8 @@ import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-FRAGMENTS = ("packed_record_fields", "console_lines_numbered", "weather_reading_texts", "temperature_readings")
+FRAGMENTS = ("packed_record_fields", "console_lines_numbered", "weather_reading_texts", "temperature_readings",
+             "accepted_sales", "accepted_customers")
 
 
 def job_sql(name: str) -> str:

@@ -76,3 +76,9 @@ def test_top_hosts_ranks_ties_by_host_bytes(spark):
     out = [tuple(r) for r in weblogs.top_hosts(df, 3).collect()]
     assert out == [(1, "a", 2), (2, "b", 2), (3, "c", 1)]
     assert weblogs.top_hosts(df, 3).filter(F.col("host") == "é").count() == 0
+
+
+def test_heavy_hitters_rejects_loose_bounds(spark):
+    df = spark.createDataFrame([("a",)], "key string")
+    with pytest.raises(ValueError):
+        heavy_hitters(df, "key", support=0.001, error=0.001)

@@ -43,6 +43,8 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.001, error: float
     number of counters, ``k = ceil(2 / error)``; the key column must hold no
     NULLs.
     """
+    if not 0 < error < support <= 1:
+        raise ValueError("heavy_hitters needs 0 < error < support <= 1")
     k = math.ceil(2 / error)
     slack = 1 / (k + 1)
     summaries = df.select(key).mapInPandas(_misra_gries(k, key), f"`{key}` string, est long, total boolean")

@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from textmill.operators.keys import bucket_by_month, split_key_payload
+from textmill.operators.shaping import bucket_by_month, split_key_payload
 from textmill.plans import customers, packed, sales, temperatures, tokens, weather, weblogs
 
 
@@ -151,7 +151,7 @@ def test_split_key_payload_and_bucket_by_month(spark):
 
 
 def test_access_log_table_and_histogram_json(spark):
-    from textmill.operators.keys import access_log_table, histogram_json
+    from textmill.operators.shaping import access_log_table, histogram_json
 
     df = lines_df(spark, ['h - - [t] "GET /x?a=1 HTTP/1.1" 200 7', 'h - - [t] "GET /x" 200 7', ""])
     assert rows(access_log_table(df).select("line_no", "host", "time_text", "method", "path", "bytes")) == [

@@ -3,7 +3,7 @@
 from textmill.functions.dates import day_text, lenient_date, month_text
 from textmill.functions.numbers import exact_decimal, finite_double, finite_float, int32, int64
 from textmill.functions.render import counts_json, currency_text, mean_text
-from textmill.functions.text import anchored, field, full_match, java_trim, split_fields
+from textmill.functions.text import anchored, full_match, java_trim, split_fields
 
 __all__ = [
     "anchored",
@@ -11,7 +11,6 @@ __all__ = [
     "currency_text",
     "day_text",
     "exact_decimal",
-    "field",
     "finite_double",
     "finite_float",
     "full_match",

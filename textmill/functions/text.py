@@ -39,11 +39,6 @@ def drop_trailing_empty(parts: Column, text: Column) -> Column:
     return F.when(text == "", F.array(F.lit(""))).otherwise(F.slice(parts, 1, last_filled))
 
 
-def field(fields: Column, index: int) -> Column:
-    """Field at a 0-based position, or NULL when the row has fewer fields."""
-    return F.get(fields, index)
-
-
 def full_match(col: Column, regex: str) -> Column:
     """True when the whole value matches ``regex`` (case-sensitive)."""
     return col.rlike(anchored(regex))

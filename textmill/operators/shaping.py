@@ -1,4 +1,4 @@
-"""Key and payload operators for ragged lines."""
+"""Operators that shape raw lines into keyed tables: key and payload, month buckets, access-log requests, JSON histograms."""
 
 from __future__ import annotations
 

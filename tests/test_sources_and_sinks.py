@@ -28,6 +28,8 @@ def test_scan_text_lines_numbers_lines_across_blocks(spark, scratch_dir):
     write_bytes(f"{scratch_dir}/in/cr.txt", b"x\ry")
     write_bytes(f"{scratch_dir}/in/empty.txt", b"")
     write_bytes(f"{scratch_dir}/in/zipped.txt.gz", gzip.compress(b"g1\ng2\n"))
+    # A line longer than several splits: the splits inside it start no line.
+    write_bytes(f"{scratch_dir}/in/long.txt", b"short\n" + b"x" * 20000 + b"\nafter\nend")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
         rows = scan_text_lines(spark, f"{scratch_dir}/in").collect()
@@ -37,6 +39,7 @@ def test_scan_text_lines_numbers_lines_across_blocks(spark, scratch_dir):
     expected = {("big.txt", i): f"line {i} é" for i in range(1, 3001)}
     expected.update({("crlf.txt", 1): "a", ("crlf.txt", 2): "b", ("crlf.txt", 3): "", ("crlf.txt", 4): "c"})
     expected.update({("cr.txt", 1): "x", ("cr.txt", 2): "y", ("zipped.txt.gz", 1): "g1", ("zipped.txt.gz", 2): "g2"})
+    expected.update({("long.txt", 1): "short", ("long.txt", 2): "x" * 20000, ("long.txt", 3): "after", ("long.txt", 4): "end"})
     assert got == expected
 
 

@@ -132,3 +132,19 @@ def test_hourly_requests_close_hours(spark, scratch_dir):
                                     lateness="1 hour").awaitTermination()
     got = rows(spark.read.parquet(f"{scratch_dir}/out").select("host", F.hour("hour"), "n_requests"))
     assert got == [("h", 0, 2)]
+
+
+def test_compacted_changelog_reads_the_same(spark, scratch_dir):
+    # Made-up changelog rows for the test: per micro-batch, the keys that changed and their totals.
+    log = f"{scratch_dir}/log"
+    for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 3)], [("c", 2)], [("b", 5), ("c", 4)]]):
+        spark.createDataFrame(rows, "host string, n_requests long").write.parquet(f"{log}/batch={batch}")
+    current = sorted(tuple(r) for r in jobs.read_host_request_counts(spark, log).collect())
+    assert current == [("a", 3), ("b", 5), ("c", 4)]
+    jobs.compact_changelog(spark, f"{log}", ["host"], f"{scratch_dir}/snap1")
+    spark.createDataFrame([("a", 9), ("d", 1)], "host string, n_requests long").write.parquet(f"{log}/batch=4")
+    after = sorted(tuple(r) for r in jobs.read_host_request_counts(spark, log, f"{scratch_dir}/snap1").collect())
+    assert after == [("a", 9), ("b", 5), ("c", 4), ("d", 1)]
+    jobs.compact_changelog(spark, log, ["host"], f"{scratch_dir}/snap2", previous=f"{scratch_dir}/snap1")
+    again = sorted(tuple(r) for r in jobs.read_host_request_counts(spark, log, f"{scratch_dir}/snap2").collect())
+    assert again == after

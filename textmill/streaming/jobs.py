@@ -62,11 +62,37 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BATCH_DIR)
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current values of a changelog written one folder per micro-batch: the latest row of every key."""
+def read_latest(spark: SparkSession, path: str, keys: list[str], snapshot: str | None = None) -> DataFrame:
+    """Current values of a changelog written one folder per micro-batch: the latest row of every key.
+
+    With a ``snapshot`` written by :func:`compact_changelog`, only the
+    changelog folders after the snapshot's last micro-batch are read.
+    """
+    return _latest(_changes(spark, path, snapshot), keys).drop(BATCH_DIR)
+
+
+def compact_changelog(spark: SparkSession, path: str, keys: list[str], snapshot: str, previous: str | None = None) -> None:
+    """Write the latest row of every key, with the micro-batch it came from, to ``snapshot``.
+
+    ``previous`` is an earlier snapshot to start from.  Readers given the new
+    snapshot skip every changelog folder it covers, which can then be
+    archived; nothing is deleted here.
+    """
+    _latest(_changes(spark, path, previous), keys).write.mode("overwrite").parquet(snapshot)
+
+
+def _changes(spark: SparkSession, path: str, snapshot: str | None) -> DataFrame:
     log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != BATCH_DIR]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_DIR)).alias("_v"))
+    if snapshot is None:
+        return log
+    base = spark.read.parquet(snapshot)
+    last = base.agg(F.max(BATCH_DIR)).scalar()
+    return base.unionByName(log.filter(F.col(BATCH_DIR) > last))
+
+
+def _latest(changes: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in changes.columns if c not in keys]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_DIR)).alias("_v"))
     return latest.select(*keys, "_v.*")
 
 
@@ -83,9 +109,9 @@ def start_host_request_counts(lines: DataFrame, output: str, checkpoint: str, av
     return _start(counts, "host_request_counts", checkpoint, "update", available_now, _per_batch(output, _same))
 
 
-def read_host_request_counts(spark: SparkSession, output: str) -> DataFrame:
+def read_host_request_counts(spark: SparkSession, output: str, snapshot: str | None = None) -> DataFrame:
     """``host, n_requests`` as kept by :func:`start_host_request_counts`."""
-    return read_latest(spark, output, ["host"])
+    return read_latest(spark, output, ["host"], snapshot)
 
 
 def start_access_log_records(lines: DataFrame, output: str, quarantine: str, checkpoint: str,
@@ -125,9 +151,9 @@ def monthly_token_rows_stream(lines: DataFrame, delay: str = COPY_DELAY) -> Data
     return exploded.groupBy("month", "token").agg(F.count(F.lit(1)).alias("n"))
 
 
-def read_monthly_token_counts(spark: SparkSession, output: str) -> DataFrame:
+def read_monthly_token_counts(spark: SparkSession, output: str, snapshot: str | None = None) -> DataFrame:
     """``month, counts_json`` as kept by :func:`start_monthly_token_counts`."""
-    rows = read_latest(spark, output, ["month", "token"])
+    rows = read_latest(spark, output, ["month", "token"], snapshot)
     pair = F.when(F.col("token").isNotNull(), F.struct("token", "n"))
     return rows.groupBy("month").agg(counts_json(F.collect_list(pair)).alias("counts_json"))
 
@@ -148,9 +174,9 @@ def category_totals_stream(lines: DataFrame, delay: str = COPY_DELAY) -> DataFra
     return sold.groupBy("category").agg(F.sum("amount_exact").alias("_exact"))
 
 
-def read_category_sales(spark: SparkSession, output: str) -> DataFrame:
+def read_category_sales(spark: SparkSession, output: str, snapshot: str | None = None) -> DataFrame:
     """``category, total, total_text`` as kept by :func:`start_category_sales`."""
-    totals = read_latest(spark, output, ["category"])
+    totals = read_latest(spark, output, ["category"], snapshot)
     return totals.select("category", F.col("_exact").cast("double").alias("total"),
                          currency_text(F.col("_exact")).alias("total_text"))
 

@@ -38,13 +38,29 @@ from textmill.streaming.lines import COPY_DELAY, drop_repeated_lines
 BATCH_DIR = "batch"
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
 def _start(df: DataFrame, name: str, checkpoint: str, mode: str, available_now: bool,
-           sink: Callable[[DataFrame, int], None] | None = None, path: str | None = None) -> StreamingQuery:
+           sink: Callable[[DataFrame, int], None] | None = None, path: str | None = None,
+           state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` fixes its number of state partitions at the first start.
+
+    A started query keeps its own copy of the session settings, so the
+    setting is applied only while the query starts and restored at once.
+    """
     writer = df.writeStream.queryName(name).outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    if sink is not None:
-        return writer.foreachBatch(sink).start()
-    return writer.format("parquet").option("path", path).start()
+    writer = writer.foreachBatch(sink) if sink is not None else writer.format("parquet").option("path", path)
+    if state_partitions is None:
+        return writer.start()
+    conf = df.sparkSession.conf
+    previous = conf.get(SHUFFLE_PARTITIONS)
+    conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 def _same(df: DataFrame) -> DataFrame:
@@ -71,7 +87,8 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], snapshot: str |
     return _latest(_changes(spark, path, snapshot), keys).drop(BATCH_DIR)
 
 
-def compact_changelog(spark: SparkSession, path: str, keys: list[str], snapshot: str, previous: str | None = None) -> None:
+def compact_changelog(spark: SparkSession, path: str, keys: list[str], snapshot: str,
+                      previous: str | None = None) -> None:
     """Write the latest row of every key, with the micro-batch it came from, to ``snapshot``.
 
     ``previous`` is an earlier snapshot to start from.  Readers given the new
@@ -103,10 +120,15 @@ def host_request_counts_stream(lines: DataFrame, delay: str = COPY_DELAY) -> Dat
 
 
 def start_host_request_counts(lines: DataFrame, output: str, checkpoint: str, available_now: bool = False,
-                              delay: str = COPY_DELAY) -> StreamingQuery:
-    """Keep ``host, n_requests`` at ``output`` current as log files land (read with :func:`read_host_request_counts`)."""
+                              delay: str = COPY_DELAY,
+                state_partitions: int | None = None) -> StreamingQuery:
+    """Keep ``host, n_requests`` at ``output`` current as log files land.
+
+    Read the counts with :func:`read_host_request_counts`.
+    """
     counts = host_request_counts_stream(lines, delay)
-    return _start(counts, "host_request_counts", checkpoint, "update", available_now, _per_batch(output, _same))
+    return _start(counts, "host_request_counts", checkpoint, "update", available_now, _per_batch(output, _same),
+                  state_partitions=state_partitions)
 
 
 def read_host_request_counts(spark: SparkSession, output: str, snapshot: str | None = None) -> DataFrame:
@@ -115,7 +137,8 @@ def read_host_request_counts(spark: SparkSession, output: str, snapshot: str | N
 
 
 def start_access_log_records(lines: DataFrame, output: str, quarantine: str, checkpoint: str,
-                             available_now: bool = False, delay: str = COPY_DELAY) -> StreamingQuery:
+                             available_now: bool = False, delay: str = COPY_DELAY,
+                state_partitions: int | None = None) -> StreamingQuery:
     """Append parsed requests to ``output`` and rejected lines with their reason to ``quarantine``."""
     distinct = drop_repeated_lines(lines, delay).drop("loaded_at")
 
@@ -127,7 +150,8 @@ def start_access_log_records(lines: DataFrame, output: str, quarantine: str, che
         finally:
             batch.unpersist()
 
-    return _start(distinct, "access_log_records", checkpoint, "append", available_now, write)
+    return _start(distinct, "access_log_records", checkpoint, "append", available_now, write,
+                  state_partitions=state_partitions)
 
 
 def hot_cold_days_stream(lines: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
@@ -138,10 +162,11 @@ def hot_cold_days_stream(lines: DataFrame, delay: str = COPY_DELAY) -> DataFrame
 
 
 def start_hot_cold_days(lines: DataFrame, output: str, checkpoint: str, available_now: bool = False,
-                        delay: str = COPY_DELAY) -> StreamingQuery:
+                        delay: str = COPY_DELAY,
+                state_partitions: int | None = None) -> StreamingQuery:
     """Append hot and cold day labels to the Parquet table at ``output`` (exactly-once file sink)."""
     return _start(hot_cold_days_stream(lines, delay), "hot_cold_days", checkpoint, "append", available_now,
-                  path=output)
+                  path=output, state_partitions=state_partitions)
 
 
 def monthly_token_rows_stream(lines: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
@@ -159,13 +184,15 @@ def read_monthly_token_counts(spark: SparkSession, output: str, snapshot: str |
 
 
 def start_monthly_token_counts(lines: DataFrame, output: str, checkpoint: str, available_now: bool = False,
-                               delay: str = COPY_DELAY) -> StreamingQuery:
+                               delay: str = COPY_DELAY,
+                state_partitions: int | None = None) -> StreamingQuery:
     """Keep monthly token counts at ``output`` current; late files add to their month's counts.
 
     Read the histograms with :func:`read_monthly_token_counts`.
     """
     rows = monthly_token_rows_stream(lines, delay)
-    return _start(rows, "monthly_token_counts", checkpoint, "update", available_now, _per_batch(output, _same))
+    return _start(rows, "monthly_token_counts", checkpoint, "update", available_now, _per_batch(output, _same),
+                  state_partitions=state_partitions)
 
 
 def category_totals_stream(lines: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
@@ -182,14 +209,17 @@ def read_category_sales(spark: SparkSession, output: str, snapshot: str | None =
 
 
 def start_category_sales(lines: DataFrame, output: str, checkpoint: str, available_now: bool = False,
-                         delay: str = COPY_DELAY) -> StreamingQuery:
+                         delay: str = COPY_DELAY,
+                state_partitions: int | None = None) -> StreamingQuery:
     """Keep category totals at ``output`` current as sale files land (read with :func:`read_category_sales`)."""
     totals = category_totals_stream(lines, delay)
-    return _start(totals, "category_sales", checkpoint, "update", available_now, _per_batch(output, _same))
+    return _start(totals, "category_sales", checkpoint, "update", available_now, _per_batch(output, _same),
+                  state_partitions=state_partitions)
 
 
 def start_pattern_records(lines: DataFrame, output: str, checkpoint: str, available_now: bool = False,
-                          delay: str = COPY_DELAY) -> StreamingQuery:
+                          delay: str = COPY_DELAY,
+                state_partitions: int | None = None) -> StreamingQuery:
     """Append multi-line records of newly landed console files to ``output``.
 
     All lines of a file land together, so each micro-batch assembles the
@@ -198,7 +228,7 @@ def start_pattern_records(lines: DataFrame, output: str, checkpoint: str, availa
     """
     distinct = drop_repeated_lines(lines, delay).drop("loaded_at")
     return _start(distinct, "pattern_records", checkpoint, "append", available_now,
-                  _per_batch(output, scan_pattern_records))
+                  _per_batch(output, scan_pattern_records), state_partitions=state_partitions)
 
 
 def hourly_host_requests_stream(lines: DataFrame, lateness: str = "2 hours") -> DataFrame:
@@ -217,7 +247,8 @@ def hourly_host_requests_stream(lines: DataFrame, lateness: str = "2 hours") ->
 
 
 def start_hourly_host_requests(lines: DataFrame, output: str, checkpoint: str, available_now: bool = False,
-                               lateness: str = "2 hours") -> StreamingQuery:
+                               lateness: str = "2 hours",
+                state_partitions: int | None = None) -> StreamingQuery:
     """Append ``host, hour, n_requests`` for every closed hour to the Parquet table at ``output``."""
     return _start(hourly_host_requests_stream(lines, lateness), "hourly_host_requests", checkpoint, "append",
-                  available_now, path=output)
+                  available_now, path=output, state_partitions=state_partitions)

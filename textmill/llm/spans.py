@@ -41,8 +41,9 @@ _INVERSE = pow(BASE, -1, 1 << 64)
 _LOW, _HIGH = _powers(BASE, BLOCK), _powers(pow(BASE, BLOCK, 1 << 64), BLOCK)
 _LOW_INVERSE, _HIGH_INVERSE = _powers(_INVERSE, BLOCK), _powers(pow(_INVERSE, BLOCK, 1 << 64), BLOCK)
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Bytes that words consist of: all but ASCII white space.
+WORD = np.ones(256, bool)
+WORD[[0x20, *range(0x09, 0x0E)]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -84,24 +85,26 @@ def passes(column: pa.Array | pa.ChunkedArray, size: int = PASS_BYTES) -> Iterat
         row = last
 
 
-def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the words (runs without ASCII white space) of the rows that begin at `at`."""
-    inside = np.zeros(len(data) + 2, bool)
-    np.logical_not(_IS_SPACE[data], out=inside[1:-1])
-    starts_mask = inside[1:-1] & ~inside[:-2]
-    ends_mask = inside[1:-1] & ~inside[2:]
-    cuts = at[1:-1]
-    cuts = cuts[(cuts > 0) & (cuts < len(data))]
-    starts_mask[cuts] = inside[1:-1][cuts]
-    ends_mask[cuts - 1] = inside[1:-1][cuts - 1]
-    return np.flatnonzero(starts_mask), np.flatnonzero(ends_mask) + 1
-
-
-def word_hashes(data: np.ndarray, at: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word, A-Z lower-cased if asked, and where each row's words begin (one more entry than rows)."""
-    starts, ends = word_spans(data, at)
-    hashes = hash_spans(_BYTE_VALUES[_LOWER[data] if lower else data], starts, ends)
-    return hashes, np.searchsorted(starts, at)
+def find_spans(data: np.ndarray, at: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of bytes that `inside` marks, in the rows that begin at `at`."""
+    marked = np.zeros(len(data) + 2, bool)
+    marked[1:-1] = inside[data]
+    starts, ends = marked[1:-1] & ~marked[:-2], marked[1:-1] & ~marked[2:]
+    cuts = at[(at > 0) & (at < len(data))]
+    starts[cuts] = marked[1:-1][cuts]
+    ends[cuts - 1] = marked[1:-1][cuts - 1]
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
+def span_hashes(data: np.ndarray, at: np.ndarray, inside: np.ndarray = WORD, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the first byte of each word, A-Z lower-cased if asked; words are runs without ASCII white space by default."""
+    starts, ends = find_spans(data, at, inside)
+    return hash_bytes(data, starts, ends, lower), starts
+
+
+def hash_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
+    """The hash of each span of text."""
+    return hash_spans(_BYTE_VALUES[_LOWER[data] if lower else data], starts, ends)
 
 
 def window_hashes(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

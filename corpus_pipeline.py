@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from textmill.llm.components import stored
 from textmill.llm.near_duplicates import keep_one_of_each
 from textmill.llm.packing import pack
-from textmill.llm.quality import keep_good
+from textmill.llm.quality_rules import keep_good
 from textmill.llm.token_counts import tokenizer_file
 from textmill.llm.toxicity import drop_toxic
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from textmill.llm.token_counts import encoder, tokenizer_file
 
-#: Tokens that one task packs together: enough that the one unfilled sequence's worth of room is below 0.1 %.
-BLOCK_TOKENS = 1 << 22
+#: Tokens that one task packs together: enough that the one unfilled sequence's worth of room is about 0.1 %.
+BLOCK_TOKENS = 1 << 20
 #: Attention's share of a piece's cost: a piece of this many tokens costs as much in attention as in the rest of the layer.
 EVEN_LENGTH = 4096
 

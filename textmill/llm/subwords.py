@@ -26,6 +26,8 @@ WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x20
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Distinct pre-tokens that a worker remembers before it starts anew.
 CACHE_SIZE = 1 << 20
+#: Pre-tokens encoded by one call, which bounds what the tokenizer's results take.
+LEARN_AT_ONCE = 1 << 13
 
 
 @lru_cache(1)
@@ -90,7 +92,6 @@ class SubwordEncoder:
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.frequent = HashTable(1, np.uint8)
         (self.newline,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        self.cache = HashTable(CACHE_SIZE)
         self._forget()
 
     def use_frequent(self, hashes: np.ndarray, lengths: np.ndarray) -> None:
@@ -98,15 +99,13 @@ class SubwordEncoder:
         self.frequent = HashTable(len(hashes) + 1, np.uint8)
         self.frequent.put(hashes, lengths)
 
-    def _forget(self) -> None:
-        self.cache.clear()
+    def _forget(self, capacity: int = CACHE_SIZE) -> None:
+        self.cache = HashTable(capacity)
         self.pool, self.used = np.zeros(1 << 16, np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32), 0
-        self.first, self.lengths = np.zeros(CACHE_SIZE, np.int64), np.zeros(CACHE_SIZE, np.int64)
+        self.first, self.lengths = np.zeros(capacity, np.int64), np.zeros(capacity, np.int64)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Encode pre-tokens that are new to this worker and remember their ids."""
-        if self.cache.size + len(words) > CACHE_SIZE:
-            self._forget()
         # A line end between pre-tokens without white space inside keeps them apart, so one call encodes many.
         joined = [not (w[-1].isspace() or w[0] in "\r\n") for w in words]
         plain = [w for w, fits in zip(words, joined, strict=True) if fits]
@@ -133,12 +132,14 @@ class SubwordEncoder:
         new = np.flatnonzero(rows < 0)
         if len(new):
             distinct, where = np.unique(hashes[new], return_index=True)
+            if self.cache.size + len(distinct) > self.cache.capacity:
+                self._forget(max(CACHE_SIZE, len(np.unique(hashes))))
+                return self._rows(hashes, text, starts, ends)
             where = new[where]
-            size = self.cache.size
-            for at in range(0, len(distinct), CACHE_SIZE):
-                part = slice(at, at + CACHE_SIZE)
+            for at in range(0, len(distinct), LEARN_AT_ONCE):
+                part = slice(at, at + LEARN_AT_ONCE)
                 self._learn(distinct[part], [text[a:b] for a, b in zip(starts[where[part]].tolist(), ends[where[part]].tolist(), strict=True)])
-            return self._rows(hashes, text, starts, ends) if self.cache.size < size + len(distinct) else np.where(rows < 0, self.cache.get(hashes), rows)
+            rows[new] = self.cache.get(hashes[new])
         return rows
 
     def _pieces(self, column: pa.Array):

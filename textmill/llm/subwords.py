@@ -26,8 +26,6 @@ WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x20
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Distinct pre-tokens that a worker remembers before it starts anew.
 CACHE_SIZE = 1 << 20
-#: Pre-tokens encoded by one call, which bounds what the tokenizer's results take.
-LEARN_AT_ONCE = 1 << 13
 
 
 @lru_cache(1)
@@ -43,6 +41,14 @@ def _characters() -> tuple[np.ndarray, np.ndarray]:
     return kinds, mix(np.arange(1, 0x110001, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
 
+def code_points(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of UTF-8 bytes, and where rows begin among them."""
+    codes = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le", "surrogatepass"), np.uint32)
+    if len(codes) != len(data):
+        at = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[at]
+    return codes, at
+
+
 def pretoken_starts(codes: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Where pre-tokens begin in the code points of rows that begin at `at`."""
     n = len(codes)
@@ -87,11 +93,15 @@ class SubwordEncoder:
     tokenizer whole.
     """
 
+    #: Pre-tokens encoded by one call, which bounds what the tokenizer's results take.
+    learn_at_once = 1 << 13
+
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.frequent = HashTable(1, np.uint8)
         (self.newline,) = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.id_type = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self._forget()
 
     def use_frequent(self, hashes: np.ndarray, lengths: np.ndarray) -> None:
@@ -101,30 +111,35 @@ class SubwordEncoder:
 
     def _forget(self, capacity: int = CACHE_SIZE) -> None:
         self.cache = HashTable(capacity)
-        self.pool, self.used = np.zeros(1 << 16, np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32), 0
+        self.pool, self.used = np.zeros(1 << 16, self.id_type), 0
         self.first, self.lengths = np.zeros(capacity, np.int64), np.zeros(capacity, np.int64)
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        """Encode pre-tokens that are new to this worker and remember their ids."""
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of pre-tokens in one array, and where each one's begin and end there."""
         # A line end between pre-tokens without white space inside keeps them apart, so one call encodes many.
-        joined = [not (w[-1].isspace() or w[0] in "\r\n") for w in words]
-        plain = [w for w, fits in zip(words, joined, strict=True) if fits]
-        parts = ["\n".join(plain[i : i + 512]) for i in range(0, len(plain), 512)] + [w for w, fits in zip(words, joined, strict=True) if not fits]
+        joined = np.array([not (w[-1].isspace() or w[0] in "\r\n") for w in words])
+        plain, rest = ([w for w, fits in zip(words, joined, strict=True) if fits == kind] for kind in (True, False))
+        parts = ["\n".join(plain[i : i + 512]) for i in range(0, len(plain), 512)] + rest
         stream = np.concatenate([[*x.ids, self.newline] for x in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)])
-        order = np.concatenate([np.flatnonzero(joined), np.flatnonzero(~np.array(joined))])
+        order = np.concatenate([np.flatnonzero(joined), np.flatnonzero(~joined)])
         ends = np.flatnonzero(stream == self.newline)
         if len(ends) != len(words):  # a pre-token that holds the line end's id itself
             each = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
             stream, order = np.concatenate([[*x, self.newline] for x in each]), np.arange(len(words))
             ends = np.cumsum([len(x) + 1 for x in each]) - 1
+        back = np.argsort(order)
+        return stream, np.concatenate([[0], ends[:-1] + 1])[back], ends[back]
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Encode pre-tokens that are new to this worker and remember their ids."""
+        stream, begins, ends = self._encode(words)
         if self.used + len(stream) > len(self.pool):
             self.pool = np.concatenate([self.pool[: self.used], np.zeros(self.used + 2 * len(stream), self.pool.dtype)])
-        rows = self.cache.size + order
-        begins = np.concatenate([[0], ends[:-1] + 1])
+        rows = self.cache.size + np.arange(len(words), dtype=np.int32)
         self.first[rows], self.lengths[rows] = self.used + begins, ends - begins
         self.pool[self.used : self.used + len(stream)] = stream
         self.used += len(stream)
-        self.cache.put(hashes, self.cache.size + np.arange(len(words), dtype=np.int32))
+        self.cache.put(hashes, rows)
 
     def _rows(self, hashes: np.ndarray, text: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The cache row of each pre-token; new ones are encoded first."""
@@ -136,21 +151,22 @@ class SubwordEncoder:
                 self._forget(max(CACHE_SIZE, len(np.unique(hashes))))
                 return self._rows(hashes, text, starts, ends)
             where = new[where]
-            for at in range(0, len(distinct), LEARN_AT_ONCE):
-                part = slice(at, at + LEARN_AT_ONCE)
+            for at in range(0, len(distinct), self.learn_at_once):
+                part = slice(at, at + self.learn_at_once)
                 self._learn(distinct[part], [text[a:b] for a, b in zip(starts[where[part]].tolist(), ends[where[part]].tolist(), strict=True)])
             rows[new] = self.cache.get(hashes[new])
         return rows
 
+    def _split(self, codes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The code points to encode, where rows begin among them, and where pre-tokens do."""
+        return codes, at, pretoken_starts(codes, at)
+
     def _pieces(self, column: pa.Array):
         """(first row, row bounds among the pre-tokens, their hashes, text, starts, ends) for runs of rows."""
         for row, data, at in passes(column, PASS_BYTES):
-            text = data.tobytes().decode("utf-8", "replace")
-            codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-            if len(codes) != len(data):  # from byte offsets to those of characters
-                heads = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-                at = heads[at]
-            starts = pretoken_starts(codes, at)
+            codes, at = code_points(data, at)
+            codes, at, starts = self._split(codes, at)
+            text = codes.tobytes().decode("utf-32-le", "surrogatepass")
             ends = np.append(starts[1:], len(codes)) if len(starts) else starts
             yield row, np.searchsorted(starts, at), hash_spans(_characters()[1][codes], starts, ends), text, starts, ends, at
 

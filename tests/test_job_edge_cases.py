@@ -158,3 +158,22 @@ def test_access_log_table_and_histogram_json(spark):
         (1, "h", "t", "GET", "/x?a=1", 7)]
     maps = spark.createDataFrame([({"b": 2, "a": 1, "é": 3, "B": 4},)], "m map<string,bigint>")
     assert histogram_json(maps, "m").collect()[0].counts_json == '{"B":4,"a":1,"b":2,"é":3}'
+
+
+def test_very_large_and_very_small_amounts_stay_in_sums(spark):
+    # Made-up customer and sale lines for the test.
+    lines = lines_df(spark, ["1|A|x|2|p|9000|AUTO|c", "2|B|x|2|p|1000000000000000000|AUTO|c"])
+    (row,) = customers.segment_balance(lines).collect()
+    assert (row.n_customers, row.avg_balance) == (2, (10**18 + 9000) / 2)
+    assert customers.nation_balance_stats(lines).first().avg_balance == (10**18 + 9000) / 2
+    assert customers.segment_balance_totals(lines).first().total_text == "1000000000000009000.00"
+    sold = lines_df(spark, ["2024-01-01  10:00  S  Toys  200000000000000000000  Visa", "2024-01-01  10:00  S  Pins  0.00500000000001  Visa"])
+    for job in (sales.category_sales, sales.category_payment_totals, sales.monthly_category_sales):
+        assert {r.category: r.total_text for r in job(sold).collect()} == {"Toys": "200000000000000000000.00", "Pins": ".01"}
+    assert sales.store_sales_totals(sold).first().total == 2e20
+
+
+def test_amount_beyond_exact_sums_stops_the_job_and_names_its_line(spark):
+    lines = lines_df(spark, ["2024-01-01  10:00  S  Toys  1e30  Visa"])
+    with pytest.raises(Exception, match="1e30.*f, line 1"):
+        sales.category_sales(lines).collect()

@@ -15,7 +15,7 @@ import pytest
 from conftest import data_dir
 from test_jobs_match_brute_force import JOBS
 
-from textmill.plans import weblogs
+from textmill.plans import console, weblogs
 from textmill.sources.lines import read_named_lines
 
 EXTRA = [
@@ -67,3 +67,11 @@ def test_window_check_sees_windows(spark, capsys):
     assert len(leads) >= 3 and all(has_partition_key(x) for x in leads)
     hosts = read_named_lines(spark, data_dir("sf0.001"), "access_log_lines")
     assert not all(has_partition_key(x) for x in window_leads(plan_of(weblogs.top_hosts(hosts), capsys)))
+
+
+@pytest.mark.parametrize("job", [console.pattern_records, console.pattern_records_keep_header, console.pattern_records_max_bytes, console.records_per_file, console.record_size_stats], ids=lambda job: job.__name__)
+def test_console_jobs_read_their_lines_once(spark, job):
+    df = job(read_named_lines(spark, data_dir("sf0.001"), "record_log_lines"))
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet", final)) == 1

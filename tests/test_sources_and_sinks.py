@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from textmill.plans import customers
 from textmill.reports import run_report
-from textmill.sinks import UnsafeOutputPath, write_key_value_text
+from textmill.sinks import UnsafeOutputPath, check_output_path, write_key_value_text
 from textmill.sources.lines import scan_text_lines
 from textmill.sources.records import scan_pattern_records
 
@@ -199,3 +199,34 @@ def test_report_command_line(spark, scratch_dir):
     assert [r.value for r in spark.read.text(out).collect()] == ["a\t1", "b\t2"]
     refused = subprocess.run([*command[:4], src, src], env=env, cwd=scratch_dir, capture_output=True, timeout=600)
     assert refused.returncode != 0 and b"UnsafeOutputPath" in refused.stderr
+
+
+def test_output_guard_resolves_spellings_of_one_folder():
+    refused = [
+        ("/data/my input", "file:///data/my%20input/part-0.parquet", "file:///"),
+        ("/data/in", "hdfs://nn:8020/data/in", "hdfs://nn:8020"),
+        ("s3://b/in/out", "s3a://b/in", "file:///"),
+    ]
+    for output, source, default_fs in refused:
+        with pytest.raises(UnsafeOutputPath):
+            check_output_path(output, [source], default_fs)
+    check_output_path("/data/in", ["hdfs://nn:8020/data/in"], "file:///")
+    check_output_path("s3a://b/out", ["s3a://b/in"], "file:///")
+
+
+def test_single_file_output_is_sorted(spark, scratch_dir):
+    rows = spark.range(5000).selectExpr("cast(id * 7919 % 5000 as string) as k", "id").repartition(7)
+    write_key_value_text(rows, f"{scratch_dir}/one", ["k"], ["id"], single_file=True)
+    written = [r.value.split("\t")[0] for r in spark.read.text(f"{scratch_dir}/one").collect()]
+    assert written == sorted(written) and len(written) == 5000
+
+
+def test_report_keeps_rejected_lines(spark, scratch_dir):
+    # Made up for the test: one good reading and one that is not a number.
+    lines = spark.createDataFrame([("a", 1, "1990,12"), ("a", 2, "1991,warm")], "file string, line_no long, line string")
+    lines.selectExpr("*", "timestamp'2024-01-01' as loaded_at").write.parquet(f"{scratch_dir}/lines")
+    run_report(spark, "yearly_temperature_stats", f"{scratch_dir}/lines", f"{scratch_dir}/out", quarantine_path=f"{scratch_dir}/bad")
+    assert [r.line for r in spark.read.parquet(f"{scratch_dir}/bad").collect()] == ["1991,warm"]
+    assert spark.read.text(f"{scratch_dir}/out").count() == 1
+    with pytest.raises(UnsafeOutputPath):
+        run_report(spark, "yearly_temperature_stats", f"{scratch_dir}/lines", f"{scratch_dir}/out", quarantine_path=f"{scratch_dir}/lines/bad")

@@ -21,9 +21,8 @@ INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 # are not numbers here.
 DECIMAL_TEXT = r"\A[\x00-\x20]*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[\x00-\x20]*\z"
 
-# Exact decimal type used for money: 18 integer digits and 10 fraction digits
-# per value; sums widen to 38 digits.
-MONEY_DECIMAL = "decimal(28,10)"
+# Exact decimal type used for money and its sums: 22 integer digits and 16 fraction digits.
+MONEY_DECIMAL = "decimal(38,16)"
 
 
 def int32(col: Column) -> Column:
@@ -56,3 +55,13 @@ def finite_float(col: Column) -> Column:
 def exact_decimal(col: Column, decimal_type: str = MONEY_DECIMAL) -> Column:
     """The value as an exact decimal, or NULL when it is not a decimal number or does not fit."""
     return F.when(is_decimal_text(col), java_trim(col).try_cast(decimal_type))
+
+
+def exact_amount(col: Column) -> Column:
+    """An accepted line's amount as an exact decimal; one that does not fit stops the job and names its line.
+
+    Expects the columns ``file`` and ``line_no`` beside it.  A missing amount
+    would leave the sum but not the count, so none is ever left out.
+    """
+    where = F.concat(F.lit("the amount "), col, F.lit(" has too many digits for an exact sum: "), F.col("file"), F.lit(", line "), F.col("line_no").cast("string"))
+    return F.coalesce(exact_decimal(col), F.raise_error(where).cast(MONEY_DECIMAL))

@@ -22,7 +22,9 @@ def exclusive_running_sum(df: DataFrame, key: str, position: str, value: str, ou
 
     ``position`` is a non-negative integer, unique per key.
     """
-    grouped = df.select(key, position, value, F.expr(f"`{position}` div {int(fanout)}").alias("_group"))
+    grouped = df.select(key, position, value, 
+                        # Never NULL, so the join below infers no extra filter and both branches share one exchange.
+                        F.coalesce(F.expr(f"`{position}` div {int(fanout)}"), F.lit(0)).alias("_group"))
     before_in_group = Window.partitionBy(key, "_group").orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
     within = grouped.withColumn("_within", F.coalesce(F.sum(value).over(before_in_group), F.lit(0)))
     totals = grouped.groupBy(key, "_group").agg(F.sum(value).alias("_total"))

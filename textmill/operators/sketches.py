@@ -56,6 +56,9 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.001, error: float
     return merged.filter(~F.col("total") & (F.col("est") >= (support - slack) * n)).drop("total")
 
 
-def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01, out_col: str = "n_est") -> DataFrame:
-    """One-row estimate of the number of distinct values (HyperLogLog++, relative std. error ``rsd``)."""
-    return df.agg(F.approx_count_distinct(col, rsd).alias(out_col))
+def approx_distinct(df: DataFrame, col: str, log_buckets: int = 14, out_col: str = "n_est") -> DataFrame:
+    """One-row estimate of the number of distinct values, from a HyperLogLog sketch of ``2**log_buckets`` buckets.
+
+    The relative standard error is about ``1 / sqrt(2**log_buckets)``: below 1% by default.
+    """
+    return df.agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, F.lit(log_buckets))), F.lit(0)).alias(out_col))

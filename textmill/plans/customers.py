@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.functions.numbers import exact_decimal, finite_double, int32
+from textmill.functions.numbers import exact_amount, finite_double, int32
 from textmill.operators.aggregates import count_avg_by_key, currency_sum_by_key
 from textmill.operators.filters import filter_open_range
 from textmill.operators.validate import accepted, rejected, validate_records
@@ -59,7 +59,7 @@ def _accepted_balances(lines: DataFrame) -> DataFrame:
     good = accepted(parse_customers(lines))
     return one_row_per_line(good.select(
         "file", "line_no", "nation", "balance",
-        exact_decimal(F.get("fields", 5)).alias("balance_exact"),
+        exact_amount(F.get("fields", 5)).alias("balance_exact"),
         F.get("fields", 6).alias("segment"),
     ))
 

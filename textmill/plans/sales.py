@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.functions.dates import lenient_date, month_text
-from textmill.functions.numbers import exact_decimal, finite_double
+from textmill.functions.numbers import exact_amount, finite_double
 from textmill.operators.aggregates import currency_sum_by_key
 from textmill.operators.validate import accepted, rejected, validate_records
 from textmill.sources.delimited import TWO_OR_MORE_BLANKS, with_fields
@@ -44,7 +44,7 @@ def accepted_sales(lines: DataFrame) -> DataFrame:
         F.get("fields", 2).alias("store"),
         F.get("fields", 3).alias("category"),
         F.get("fields", 5).alias("payment"),
-        exact_decimal(F.get("fields", 4)).alias("amount_exact"),
+        exact_amount(F.get("fields", 4)).alias("amount_exact"),
     )
 
 

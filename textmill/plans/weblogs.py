@@ -142,9 +142,9 @@ def approx_host_request_counts(lines: DataFrame, support: float = 0.001, error:
     return heavy_hitters(hosts, "host", support, error).select("host", F.col("est").alias("est_requests"))
 
 
-def approx_distinct_hosts(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_hosts(lines: DataFrame, log_buckets: int = 14) -> DataFrame:
     """Estimated number of distinct hosts with requests; repeated lines cannot change it, so no dedup is needed."""
-    return approx_distinct(requests(lines, require_int64_bytes=False), "host", rsd, "n_hosts_est")
+    return approx_distinct(requests(lines, require_int64_bytes=False), "host", log_buckets, "n_hosts_est")
 
 
 def host_request_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

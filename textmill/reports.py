@@ -15,6 +15,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,23 +26,24 @@ from textmill.sources.lines import read_line_table, scan_text_lines
 
 @dataclass(frozen=True)
 class Report:
-    """A job and the columns of its text output."""
+    """A job, the columns of its text output, and the job that lists the lines it rejects."""
 
     job: Callable[[DataFrame], DataFrame]
+    rejects: Callable[[DataFrame], DataFrame]
     keys: tuple[str, ...]
     values: tuple[str, ...]
 
 
 REPORTS: dict[str, Report] = {
-    "segment_balance": Report(customers.segment_balance, ("segment",), ("n_customers", "avg_balance")),
-    "category_sales": Report(sales.category_sales, ("category",), ("total_text",)),
-    "yearly_temperature_stats": Report(temperatures.yearly_temperature_stats, ("year",), ("min_temp", "max_temp", "avg_text")),
-    "yearly_temperature_report": Report(temperatures.yearly_temperature_report, ("year",), ("summary",)),
-    "hot_cold_days": Report(weather.hot_cold_days, ("date",), ("label",)),
-    "hot_cold_days_max_only": Report(weather.hot_cold_days_max_only, ("date",), ("label",)),
-    "monthly_token_counts": Report(tokens.monthly_token_counts, ("month",), ("counts_json",)),
-    "host_request_counts": Report(weblogs.host_request_counts, ("host",), ("n_requests",)),
-    "symbol_counts": Report(packed.symbol_counts, ("symbol",), ("n_records",)),
+    "segment_balance": Report(customers.segment_balance, customers.customer_rejects, ("segment",), ("n_customers", "avg_balance")),
+    "category_sales": Report(sales.category_sales, sales.store_sale_rejects, ("category",), ("total_text",)),
+    "yearly_temperature_stats": Report(temperatures.yearly_temperature_stats, temperatures.temperature_rejects, ("year",), ("min_temp", "max_temp", "avg_text")),
+    "yearly_temperature_report": Report(temperatures.yearly_temperature_report, temperatures.temperature_rejects, ("year",), ("summary",)),
+    "hot_cold_days": Report(weather.hot_cold_days, weather.weather_rejects, ("date",), ("label",)),
+    "hot_cold_days_max_only": Report(weather.hot_cold_days_max_only, partial(weather.weather_rejects, measures=("max",)), ("date",), ("label",)),
+    "monthly_token_counts": Report(tokens.monthly_token_counts, tokens.dated_token_rejects, ("month",), ("counts_json",)),
+    "host_request_counts": Report(weblogs.host_request_counts, weblogs.access_log_rejects, ("host",), ("n_requests",)),
+    "symbol_counts": Report(packed.symbol_counts, packed.packed_record_rejects, ("symbol",), ("n_records",)),
 }
 
 
@@ -55,11 +57,19 @@ def read_lines(spark: SparkSession, path: str, input_format: str) -> DataFrame:
 
 
 def run_report(spark: SparkSession, name: str, input_path: str, output_path: str,
-               input_format: str = "lines", single_file: bool = False) -> None:
-    """Run report ``name`` from ``input_path`` and write its sorted text to ``output_path``."""
+               input_format: str = "lines", single_file: bool = False, quarantine_path: str | None = None) -> None:
+    """Run report ``name`` from ``input_path`` and write its sorted text to ``output_path``.
+
+    With ``quarantine_path``, the lines that the report rejects are written
+    there as a Parquet table, each with its reason, before the result is.
+    """
     check_output_path(output_path, [input_path])
     report = REPORTS[name]
-    result = report.job(read_lines(spark, input_path, input_format))
+    lines = read_lines(spark, input_path, input_format)
+    if quarantine_path:
+        check_output_path(quarantine_path, [input_path, output_path])
+        report.rejects(lines).write.mode("overwrite").parquet(quarantine_path)
+    result = report.job(lines)
     write_key_value_text(result, output_path, report.keys, report.values, [input_path], single_file)
 
 
@@ -70,12 +80,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output")
     parser.add_argument("--input-format", choices=["lines", "text"], default="lines")
     parser.add_argument("--single-file", action="store_true")
+    parser.add_argument("--quarantine", help="folder for the rejected lines and their reasons")
     parser.add_argument("--checkpoint-dir", help="shared folder for checkpoints when the session names none")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"textmill-{args.report}").getOrCreate()
     if args.checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    run_report(spark, args.report, args.input, args.output, args.input_format, args.single_file)
+    run_report(spark, args.report, args.input, args.output, args.input_format, args.single_file, args.quarantine)
 
 
 if __name__ == "__main__":

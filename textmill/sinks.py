@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Sequence
-from urllib.parse import urlparse
+from urllib.parse import quote, unquote, urlparse
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -21,23 +21,42 @@ class UnsafeOutputPath(ValueError):
     """The output path would overwrite or nest inside the job's own input."""
 
 
-def _canonical(path: str) -> tuple[str, str, str]:
-    parsed = urlparse(path)
-    scheme = parsed.scheme or "file"
+def _canonical(path: str, default_fs: str) -> tuple[str, str, str]:
+    """Scheme, authority and normalized path, as Hadoop resolves them.
+
+    A path without a scheme lies in the session's default file system.  The
+    connectors for one object store count as one scheme.
+    """
+    parsed = urlparse(path if "://" in path or path.startswith("file:") else quote(path))
+    name = unquote(parsed.path)
+    scheme, authority = parsed.scheme, parsed.netloc
+    if not scheme:
+        default = urlparse(default_fs)
+        scheme, authority = default.scheme or "file", default.netloc
     if scheme == "file":
-        return ("file", "", os.path.realpath(os.path.abspath(parsed.path)))
-    return (scheme, parsed.netloc, os.path.normpath(parsed.path))
+        return ("file", "", os.path.realpath(os.path.abspath(name)))
+    return ("s3" if scheme in ("s3a", "s3n") else scheme, authority.lower(), os.path.normpath(name))
+
+
+def _default_fs() -> str:
+    spark = SparkSession.getActiveSession()
+    return spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///") if spark else "file:///"
 
 
 def _within(inner: tuple[str, str, str], outer: tuple[str, str, str]) -> bool:
     return inner[:2] == outer[:2] and (inner[2] == outer[2] or inner[2].startswith(outer[2].rstrip("/") + "/"))
 
 
-def check_output_path(output: str, inputs: Iterable[str]) -> None:
-    """Refuse an output path that equals, contains or lies inside any input path."""
-    out = _canonical(output)
+def check_output_path(output: str, inputs: Iterable[str], default_fs: str | None = None) -> None:
+    """Refuse an output path that equals, contains or lies inside any input path.
+
+    ``default_fs`` is where paths without a scheme lie; the session's own
+    default unless given.
+    """
+    default_fs = default_fs or _default_fs()
+    out = _canonical(output, default_fs)
     for item in inputs:
-        inp = _canonical(item)
+        inp = _canonical(item, default_fs)
         if _within(out, inp) or _within(inp, out):
             raise UnsafeOutputPath(f"output {output!r} overlaps input {item!r}")
 
@@ -53,8 +72,11 @@ def _text(col: str) -> Column:
 
 def key_value_lines(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One ``value`` column per row: key and value columns joined by tabs (NULL as empty text), sorted by key."""
-    ordered = sort_by_key(df, keys)
-    return ordered.select(F.concat_ws("\t", *[_text(c) for c in [*keys, *values]]).alias("value"))
+    return _joined(sort_by_key(df, keys), keys, values)
+
+
+def _joined(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    return df.select(F.concat_ws("\t", *[_text(c) for c in [*keys, *values]]).alias("value"))
 
 
 def write_key_value_text(df: DataFrame, path: str, keys: Sequence[str], values: Sequence[str],
@@ -67,7 +89,8 @@ def write_key_value_text(df: DataFrame, path: str, keys: Sequence[str], values:
     funnels the sorted rows into one file, which suits small reports only.
     """
     check_output_path(path, [*df.inputFiles(), *extra_inputs])
-    lines = key_value_lines(df, keys, values)
-    if single_file:
-        lines = lines.coalesce(1)
+    if single_file:  # sorted after the rows have met: merging partitions promises no order
+        lines = _joined(df.repartition(1).sortWithinPartitions(*keys), keys, values)
+    else:
+        lines = key_value_lines(df, keys, values)
     lines.write.mode("overwrite").text(path)

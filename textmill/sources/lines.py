@@ -29,28 +29,26 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_named_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the line table ``name`` from a folder of Parquet tables, spread over the cluster."""
-    return spread_lines(read_line_table(spark, table_path(tables_dir, name)))
+def read_named_lines(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read the line table ``name`` from a folder of Parquet tables.
+
+    ``spread`` deals its lines over the cluster first (see :func:`spread_lines`);
+    turn it off for tables that are stored in many row groups already.
+    """
+    lines = read_line_table(spark, table_path(tables_dir, name))
+    return spread_lines(lines) if spread else lines
 
 
-def spread_lines(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Hash-partition lines by ``(file, line_no)`` when the scan yields too few partitions.
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Hash-partition lines by ``(file, line_no)``.
 
     A table written as a few large row groups is read by a few tasks, which
     would then parse every line alone.  Spreading the lines costs one
     shuffle, and it is the partitioning :func:`one_row_per_line` needs
-    anyway, so the later deduplication adds no second exchange.  Inputs that
-    already have enough partitions are left as they are: their lines are
-    parsed where they are read and only the narrow parsed columns move.
+    anyway, so the later deduplication adds no second exchange.  Without it,
+    lines are parsed where they are read and only the narrow parsed columns
+    move.
     """
-    try:
-        wanted = min_partitions or lines.sparkSession.sparkContext.defaultParallelism
-        have = lines.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan's partitioning
-        return lines
-    if have >= wanted:
-        return lines
     return lines.repartition(*LINE_KEY)
 
 
@@ -68,11 +66,7 @@ def one_row_per_line(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-# Block tables up to this many rows are broadcast to the line scan; larger ones are joined by shuffle.
-MAX_BROADCAST_BLOCKS = 2_000_000
-
-
-def scan_text_lines(spark: SparkSession, paths: str | Sequence[str], max_broadcast_blocks: int = MAX_BROADCAST_BLOCKS) -> DataFrame:
+def scan_text_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per line of text files: ``file, line_no, line``, numbered from 1 per file.
 
     Handles LF, CR and CRLF endings and compressed files.  Lines are numbered
@@ -80,9 +74,8 @@ def scan_text_lines(spark: SparkSession, paths: str | Sequence[str], max_broadca
     order by one task, where ``monotonically_increasing_id`` is contiguous,
     so a line's position in its split is its id minus the split's smallest
     id.  Only a table with one row per split is aggregated: its line counts
-    are summed over each file's earlier splits and joined back.  That table
-    is broadcast when its row count, checked at run time, is at most
-    ``max_broadcast_blocks``; otherwise it is joined by shuffle.
+    are summed over each file's earlier splits and joined back; Spark picks the
+    join by that table's measured size.
     """
     if isinstance(paths, str):
         paths = [paths]
@@ -97,8 +90,6 @@ def scan_text_lines(spark: SparkSession, paths: str | Sequence[str], max_broadca
     offsets = per_block.select(
         "file", "block", "first_seq", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")
     ).checkpoint()
-    if offsets.count() <= max_broadcast_blocks:
-        offsets = F.broadcast(offsets)
     numbered = raw.join(offsets, ["file", "block"])
     line_no = F.col("offset") + (F.col("seq") - F.col("first_seq")) + 1
     return numbered.select("file", line_no.cast("long").alias("line_no"), "line")

@@ -83,12 +83,13 @@ def assemble_records(numbered: DataFrame, max_bytes: int | None = None) -> DataF
 
     With ``max_bytes``, records whose body size (UTF-8 bytes plus one per
     line) is ``max_bytes`` or more are left out before their text is joined;
-    the other records keep their numbers.
+    the other records keep their numbers.  Sizes are summed without text, so an
+    oversized record is never brought together.
     """
-    chunks = record_chunks(numbered)
     if max_bytes is not None:
-        whole = Window.partitionBy("file", "record_no")
-        chunks = chunks.withColumn("_size", F.sum("bytes").over(whole)).filter(F.col("_size") < max_bytes)
+        small = record_sizes(numbered).filter(F.col("bytes") < max_bytes).select("file", "record_no")
+        numbered = numbered.join(small, ["file", "record_no"], "left_semi")
+    chunks = record_chunks(numbered)
     piece = F.when(F.col("n_body") > 0, F.struct("block", "text"))
     records = chunks.groupBy("file", "record_no").agg(
         F.max("header").alias("header"),

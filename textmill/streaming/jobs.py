@@ -113,14 +113,14 @@ def _latest(changes: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, "_v.*")
 
 
-def host_request_counts_stream(lines: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
+def host_request_counts_stream(lines: DataFrame, delay: str | None = COPY_DELAY) -> DataFrame:
     """Running requests per host; a line counts once even when its file lands again."""
     hosts = weblogs.requests(drop_repeated_lines(lines, delay), require_int64_bytes=False)
     return hosts.groupBy("host").agg(F.count(F.lit(1)).alias("n_requests"))
 
 
 def start_host_request_counts(lines: DataFrame, output: str, checkpoint: str, available_now: bool = False,
-                              delay: str = COPY_DELAY,
+                              delay: str | None = COPY_DELAY,
                 state_partitions: int | None = None) -> StreamingQuery:
     """Keep ``host, n_requests`` at ``output`` current as log files land.
 
@@ -137,7 +137,7 @@ def read_host_request_counts(spark: SparkSession, output: str, snapshot: str | N
 
 
 def start_access_log_records(lines: DataFrame, output: str, quarantine: str, checkpoint: str,
-                             available_now: bool = False, delay: str = COPY_DELAY,
+                             available_now: bool = False, delay: str | None = COPY_DELAY,
                 state_partitions: int | None = None) -> StreamingQuery:
     """Append parsed requests to ``output`` and rejected lines with their reason to ``quarantine``."""
     distinct = drop_repeated_lines(lines, delay).drop("loaded_at")
@@ -154,7 +154,7 @@ def start_access_log_records(lines: DataFrame, output: str, quarantine: str, che
                   state_partitions=state_partitions)
 
 
-def hot_cold_days_stream(lines: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
+def hot_cold_days_stream(lines: DataFrame, delay: str | None = COPY_DELAY) -> DataFrame:
     """``date, label`` rows for every hot or cold reading of newly landed lines."""
     readings = weather.recorded_reading_texts(drop_repeated_lines(lines, delay))
     typed = readings.withColumn("reading", finite_float(F.col("text")))
@@ -162,14 +162,14 @@ def hot_cold_days_stream(lines: DataFrame, delay: str = COPY_DELAY) -> DataFrame
 
 
 def start_hot_cold_days(lines: DataFrame, output: str, checkpoint: str, available_now: bool = False,
-                        delay: str = COPY_DELAY,
+                        delay: str | None = COPY_DELAY,
                 state_partitions: int | None = None) -> StreamingQuery:
     """Append hot and cold day labels to the Parquet table at ``output`` (exactly-once file sink)."""
     return _start(hot_cold_days_stream(lines, delay), "hot_cold_days", checkpoint, "append", available_now,
                   path=output, state_partitions=state_partitions)
 
 
-def monthly_token_rows_stream(lines: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
+def monthly_token_rows_stream(lines: DataFrame, delay: str | None = COPY_DELAY) -> DataFrame:
     """Running token counts per ``(month, token)``; months with lines but no tokens carry a NULL token."""
     dated = tokens.accepted_dated_tokens(drop_repeated_lines(lines, delay))
     exploded = dated.select(month_text("date").alias("month"), F.explode_outer("tokens").alias("token"))
@@ -184,7 +184,7 @@ def read_monthly_token_counts(spark: SparkSession, output: str, snapshot: str |
 
 
 def start_monthly_token_counts(lines: DataFrame, output: str, checkpoint: str, available_now: bool = False,
-                               delay: str = COPY_DELAY,
+                               delay: str | None = COPY_DELAY,
                 state_partitions: int | None = None) -> StreamingQuery:
     """Keep monthly token counts at ``output`` current; late files add to their month's counts.
 
@@ -195,7 +195,7 @@ def start_monthly_token_counts(lines: DataFrame, output: str, checkpoint: str, a
                   state_partitions=state_partitions)
 
 
-def category_totals_stream(lines: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
+def category_totals_stream(lines: DataFrame, delay: str | None = COPY_DELAY) -> DataFrame:
     """Running exact sale totals per category."""
     sold = sales.accepted_sales(drop_repeated_lines(lines, delay))
     return sold.groupBy("category").agg(F.sum("amount_exact").alias("_exact"))
@@ -209,7 +209,7 @@ def read_category_sales(spark: SparkSession, output: str, snapshot: str | None =
 
 
 def start_category_sales(lines: DataFrame, output: str, checkpoint: str, available_now: bool = False,
-                         delay: str = COPY_DELAY,
+                         delay: str | None = COPY_DELAY,
                 state_partitions: int | None = None) -> StreamingQuery:
     """Keep category totals at ``output`` current as sale files land (read with :func:`read_category_sales`)."""
     totals = category_totals_stream(lines, delay)
@@ -218,7 +218,7 @@ def start_category_sales(lines: DataFrame, output: str, checkpoint: str, availab
 
 
 def start_pattern_records(lines: DataFrame, output: str, checkpoint: str, available_now: bool = False,
-                          delay: str = COPY_DELAY,
+                          delay: str | None = COPY_DELAY,
                 state_partitions: int | None = None) -> StreamingQuery:
     """Append multi-line records of newly landed console files to ``output``.
 

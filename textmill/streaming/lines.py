@@ -3,9 +3,9 @@
 Files land in a folder as Parquet line files (``file, line_no, line,
 loaded_at``), all lines of a source file together, in ``loaded_at`` order.
 A source file that was loaded twice lands twice.  Streaming jobs drop such
-copies line by line with a watermark on ``loaded_at``: a copy carries its
-original's load time, so it is recognised for as long as the watermark
-delay, and the deduplication state never holds more than that window.
+copies line by line.  By default every line's key is remembered, so a file
+counts once however late it or its copy lands.  Where files never land later
+than a known delay, pass that delay: the state then holds only that window.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 LINE_SCHEMA = "file string, line_no bigint, line string, loaded_at timestamp"
-# How long after a line's load time a copy of it is still recognised.
-COPY_DELAY = "1 hour"
+# How far behind the newest load time a file may land; None: any distance.
+COPY_DELAY: str | None = None
 
 
 def read_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -25,6 +25,12 @@ def read_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
     return reader.parquet(landing_dir)
 
 
-def drop_repeated_lines(stream: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
-    """Keep the first arrival of every ``(file, line_no)``; copies within ``delay`` of its load time are dropped."""
+def drop_repeated_lines(stream: DataFrame, delay: str | None = COPY_DELAY) -> DataFrame:
+    """Keep the first arrival of every ``(file, line_no)``.
+
+    With a ``delay``, lines that land further behind the newest load time are
+    dropped too, and older keys are forgotten.
+    """
+    if delay is None:
+        return stream.dropDuplicates(["file", "line_no"])
     return stream.withWatermark("loaded_at", delay).dropDuplicatesWithinWatermark(["file", "line_no"])

@@ -214,8 +214,7 @@ def test_pieces_are_sentencepieces(spark):
 
 
 def test_language_model_scores(spark):
-    # Two vocabularies, so that the words before tell something of the next.
-    values = ODD + [x for pair in zip(texts(12, 200), texts(13, 200), strict=True) for x in pair]
+    values = ODD + texts(12, 100)
     docs = docs_df(spark, values)
     got = {r.doc_id: r for r in lm_scoring.score_texts(docs, BPE).collect()}
     tokens = [[*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for t in values]
@@ -225,8 +224,12 @@ def test_language_model_scores(spark):
         base = sum(math.log10((counts[x] + 0.5) / (total + 0.5 * (len(counts) + 1))) for x in own)
         assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(own), sum(counts[x] > 0 for x in own), total)
         assert got[i].base_score == pytest.approx(base) and got[i].score < 0
-    held = [r for r in got.values() if r.held_out]
-    assert held and sum(r.score for r in held) > sum(r.base_score for r in held)
+
+
+def test_language_model_beats_word_counts_on_unseen_documents(spark):
+    rows = lm_scoring.document_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).filter("held_out").collect()
+    gain = sum(r.score - r.base_score for r in rows) / sum(r.n_tokens for r in rows)
+    assert len(rows) > 100 and gain > 0.1  # log10 per word
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None)], [(1, None), (1, None), (None, "some words here")]], ids=["empty", "null", "repeated"])

@@ -44,7 +44,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = HashTable(1 << 20, np.int8)  # equal sets of one task sign once
+    seen = HashTable(1 << 17, np.int8)  # equal sets of one task sign once
     for batch in batches:
         for row, data, at in passes(batch.column(1)):
             sets, bounds = shingle_sets(data, at)

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,12 +139,12 @@ def keep_good(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) ->
     """The documents that pass the limits and the trees, with all their columns."""
     model = docs.sparkSession.sparkContext.broadcast(train(labelled_sample(docs, labels, "quality", sample_rows)))
 
-    @F.pandas_udf("boolean")
-    def good(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("boolean")
+    def good(texts: pa.Array) -> pa.Array:
         verdicts = [np.zeros(0, bool)]
-        for _, data, at in passes(pa.array(texts, pa.large_string(), from_pandas=True)):
+        for _, data, at in passes(texts):
             counts = text_counts(data, at)
             verdicts.append(~breaks_limits(counts) & (model.value.score(features(counts)) >= 0.5))
-        return pd.Series(np.concatenate(verdicts))
+        return pa.array(np.concatenate(verdicts))
 
     return docs.filter(good("text"))

@@ -77,6 +77,7 @@ def flat_text(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 
 def passes(column: pa.Array | pa.ChunkedArray, size: int = PASS_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of whole rows of about `size` bytes: (first row, bytes, row offsets)."""
+    pa.default_memory_pool().release_unused()  # what earlier batches took
     flat, at = flat_text(column)
     row, rows = 0, len(at) - 1
     while row < rows:

@@ -25,7 +25,7 @@ LETTER, DIGIT, SPACE, OTHER, UNASSIGNED = 0, 1, 2, 3, 4
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Distinct pre-tokens that a worker remembers before it starts anew.
-CACHE_SIZE = 1 << 20
+CACHE_SIZE = 1 << 19
 
 
 @lru_cache(1)
@@ -112,7 +112,7 @@ class SubwordEncoder:
     def _forget(self, capacity: int = CACHE_SIZE) -> None:
         self.cache = HashTable(capacity)
         self.pool, self.used = np.zeros(1 << 16, self.id_type), 0
-        self.first, self.lengths = np.zeros(capacity, np.int64), np.zeros(capacity, np.int64)
+        self.first, self.lengths = np.zeros(capacity, np.int64), np.zeros(capacity, np.int32)
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of pre-tokens in one array, and where each one's begin and end there."""
@@ -217,7 +217,7 @@ class SubwordEncoder:
         """For runs of rows: (first row, the ids of their texts end to end, where each row's ids begin)."""
         for row, bounds, hashes, text, starts, ends, at in self._pieces(column):
             rows = self._rows(hashes, text, starts, ends)
-            lengths = self.lengths[rows]
+            lengths = self.lengths[rows].astype(np.int64)
             sums = np.concatenate([[0], np.cumsum(lengths)])
             flat = self.pool[np.arange(sums[-1]) + np.repeat(self.first[rows] - sums[:-1], lengths)]
             bounds = sums[bounds]

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,7 +150,7 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double, offending array<string>")
 
 
-def document_toxicity(spark: SparkSession, tables_dir: str, sample_rows: int = 8_000) -> DataFrame:
+def document_toxicity(spark: SparkSession, tables_dir: str, sample_rows: int = 5_000) -> DataFrame:
     """Toxicity of every document, learnt from up to `sample_rows` labelled ones outside fold 0."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     sample = labelled_sample(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"), "toxic", sample_rows, held_out_fold=0)
@@ -159,13 +158,12 @@ def document_toxicity(spark: SparkSession, tables_dir: str, sample_rows: int = 8
     return scored.select("doc_id", F.coalesce(fold("doc_id") == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending")
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, sample_rows: int = 8_000) -> DataFrame:
+def drop_toxic(docs: DataFrame, labels: DataFrame, sample_rows: int = 5_000) -> DataFrame:
     """The documents that aren't toxic, with all their columns; rows with the same null id or text are judged alike."""
     model = docs.sparkSession.sparkContext.broadcast(train(labelled_sample(docs, labels, "toxic", sample_rows)))
 
-    @F.pandas_udf("double")
-    def probability(texts: pd.Series) -> pd.Series:
-        column = pa.array(texts, pa.large_string(), from_pandas=True)
-        return pd.Series(np.concatenate([x for _, x, *_ in _scores(column, model.value)] or [np.zeros(0)]))
+    @F.arrow_udf("double")
+    def probability(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *(x for _, x, *_ in _scores(texts, model.value))]))
 
     return docs.filter(probability("text") < 0.5)

@@ -32,7 +32,7 @@ BLOCK = 512
 #: Rows of document ids (below 100 MB) that are broadcast to the texts; more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 #: Signatures per task of the shuffle that brings equal ones together.
-TASK_SIGNATURES = 4_000_000
+TASK_SIGNATURES = 1_000_000
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ Hashes have 64 bits: two different words share one with a chance of about 2^-60.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,8 @@ BASE = 0x9E3779B97F4A7C15 | 5
 BLOCK = 1 << 16
 #: Bytes of text that one numpy pass works on; a longer text is a pass of its own.
 PASS_BYTES = 1 << 20
+#: Gives freed memory back to the system, where the C library can.
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", lambda keep: None)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -78,6 +81,7 @@ def flat_text(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 def passes(column: pa.Array | pa.ChunkedArray, size: int = PASS_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of whole rows of about `size` bytes: (first row, bytes, row offsets)."""
     pa.default_memory_pool().release_unused()  # what earlier batches took
+    _TRIM(0)
     flat, at = flat_text(column)
     row, rows = 0, len(at) - 1
     while row < rows:

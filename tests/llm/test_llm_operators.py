@@ -12,6 +12,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -138,6 +139,20 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(component) and kept.columns == ["doc_id", "text", "score", "class"]
 
 
+@pytest.mark.parametrize("size", [3, 6, 7, 20])
+def test_parts_of_a_common_signature_stay_linked(monkeypatch, size):
+    monkeypatch.setattr(near_duplicates, "GROUP", 4)
+    keys, docs = [1, 1] + [2] * 9 + [3, 3, 3], [50, 51, *range(9), 60, 61, 62]
+    batches = [pa.RecordBatch.from_arrays([pa.array(keys[k : k + size]), pa.array(docs[k : k + size])], ["signature", "doc_id"]) for k in range(0, len(keys), size)]
+    found = [x for batch in near_duplicates._shared(iter(batches)) for x in batch.to_pylist()]
+    assert [x["docs"] for x in found if x["whole"]] == [[50, 51], [60, 61, 62]]
+    linked = {0}
+    for part in (x["docs"] for x in found if not x["whole"]):
+        assert linked & set(part)
+        linked |= set(part)
+    assert linked == set(range(9))
+
+
 def test_components_of_long_chains(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 90), (90, 95)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}

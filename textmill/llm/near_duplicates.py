@@ -64,16 +64,18 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows in order of signature, the documents of each one that has several: columns docs, whole."""
     kept_keys, kept_docs = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    cut = False  # whether earlier documents of the first kept signature are already passed on
 
     def groups(keys: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
         cuts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]])) if len(keys) else np.zeros(1, np.int64)
         sizes = np.diff(cuts)
-        several = sizes > 1
+        several, whole = sizes > 1, sizes <= GROUP
+        whole[:1] &= not cut
         inside = np.repeat(several, sizes)
         members = docs[inside]
         bounds = np.concatenate([[0], np.cumsum(sizes[several])])
         order = np.lexsort((members, np.repeat(np.arange(several.sum()), sizes[several])))
-        return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(members[order])), pa.array(sizes[several] <= GROUP)], ["docs", "whole"])
+        return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(members[order])), pa.array(whole[several])], ["docs", "whole"])
 
     for batch in batches:
         keys = np.concatenate([kept_keys, batch.column(0).to_numpy()])
@@ -82,10 +84,10 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(keys) - last > GROUP:  # a very common signature: chain its documents in parts that overlap by one
             yield groups(keys[:last], docs[:last])
             yield pa.RecordBatch.from_arrays([pa.array([docs[last:].tolist()], pa.list_(pa.int64())), pa.array([False])], ["docs", "whole"])
-            kept_keys, kept_docs = keys[-1:], docs[-1:]
+            kept_keys, kept_docs, cut = keys[-1:], docs[-1:], True
         else:
             yield groups(keys[:last], docs[:last])
-            kept_keys, kept_docs = keys[last:], docs[last:]
+            kept_keys, kept_docs, cut = keys[last:], docs[last:], cut and last == 0
     yield groups(kept_keys, kept_docs)
 
 
@@ -155,7 +157,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     shared = signed.repartition(tasks, "signature").sortWithinPartitions("signature").mapInArrow(_shared, "docs array<long>, whole boolean")
     groups = stored(shared.distinct(), "groups")
 
-    members = groups.select(F.xxhash64("docs").alias("group"), "whole", F.explode("docs").alias("doc_id")).join(known.select("doc_id", "class", "n_shingles", "sketch"), "doc_id")
+    members = groups.select(F.xxhash64("docs", "whole").alias("group"), "whole", F.explode("docs").alias("doc_id")).join(known.select("doc_id", "class", "n_shingles", "sketch"), "doc_id")
     ordered = members.select("group", "whole", "class", "n_shingles", "sketch").repartition("group").sortWithinPartitions("group")
     clusters = connected_components(ordered.mapInArrow(_candidates, "a long, b long")).withColumnsRenamed({"node": "class", "component": "cluster"})
 

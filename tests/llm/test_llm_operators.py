@@ -139,6 +139,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(component) and kept.columns == ["doc_id", "text", "score", "class"]
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    near, far, other = "a b c d e f g h i j k l m n o p q r s t u v w x y z", "one two three four five six seven", "red green blue"
+    rows = [(1, near), (1, near), (2, far), (2, near + " end"), (3, near), (3, None), (4, other), (4, far), (4, other.upper()), (5, near), (5, near), (None, near), (6, ""), (6, "")]
+    docs = spark.createDataFrame([(i, t, k) for k, (i, t) in enumerate(rows)], "doc_id long, text string, class int").repartition(3)
+    kept = near_duplicates.keep_one_of_each(docs)
+    got = Counter((r.doc_id, r.text and r.text.lower()) for r in kept.collect())
+    assert got == Counter([(1, near), (2, far), (3, None), (4, other), (None, near), (6, ""), (6, "")]) and kept.columns == docs.columns
+
+
 @pytest.mark.parametrize("size", [3, 6, 7, 20])
 def test_parts_of_a_common_signature_stay_linked(monkeypatch, size):
     monkeypatch.setattr(near_duplicates, "GROUP", 4)

@@ -20,6 +20,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from textmill.llm.components import connected_components, stored
 from textmill.llm.similar_sets import forest, parity_sketch, possible_links, set_hashes, shingle_sets, signatures, similar_pairs
@@ -139,12 +140,10 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*(rows.column(x).take(pa.array(right)) for x in ("cluster", "blocks", "class")), blobs], ["cluster", "blocks", "class", "elements"])
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """One row per row of `docs`: doc_id, n_shingles, component_id (the smallest id that links lead to).
+def _grouped(docs: DataFrame) -> DataFrame:
+    """One row per row of `docs`: doc_id, n_shingles, class, component_id, chosen.
 
-    A null or blank text has no shingles and no links.  Rows that repeat an id
-    are each judged by their own text.  A row without an id links to nothing and
-    has no component.
+    Of each component one class is chosen, among those that hold its smallest id.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = stored(texts.mapInArrow(_describe, "doc_id long, n_shingles long, class long, sketch binary"), "sets")
@@ -174,10 +173,20 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     components = connected_components(links).withColumnRenamed("node", "class")
 
     first = classes.select("class", "first").join(components, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    lowest = first.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = first.join(lowest, "component").select("class", "component_id")
+    lowest = first.groupBy("component").agg(F.min(F.struct("first", "class")).alias("lowest"))
+    named = first.join(lowest, "component").select("class", F.col("lowest.first").alias("component_id"), (F.col("class") == F.col("lowest.class")).alias("chosen"))
     joined = described.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("class")).alias("class")).join(named, "class", "left")
-    return joined.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+    return joined.select("doc_id", "n_shingles", "class", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"), "chosen")
+
+
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """One row per row of `docs`: doc_id, n_shingles, component_id (the smallest id that links lead to).
+
+    A null or blank text has no shingles and no links.  Rows that repeat an id
+    are each judged by their own text.  A row without an id links to nothing and
+    has no component.
+    """
+    return _grouped(docs).select("doc_id", "n_shingles", "component_id")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,13 +194,38 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))
 
 
+def _with_class(docs: DataFrame) -> DataFrame:
+    """Columns row (all of `docs`), doc_id, class (0 for a text without words)."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, at in passes(batch.column(2)):
+                classes = set_hashes(*shingle_sets(data, at)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([*(batch.column(k).slice(row, len(at) - 1) for k in (0, 1)), pa.array(classes)], ["row", "doc_id", "class"])
+
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return rows.mapInArrow(add, StructType([*rows.schema.fields[:2], StructField("class", LongType())]))
+
+
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates, with all its columns.
+    """One document of each group of near duplicates, with all its columns: one with the group's smallest id.
 
-    Of rows that repeat that id one stays; rows without an id or words all stay.
+    Rows that repeat an id are each judged by their own text.  Rows without an
+    id or words all stay.
     """
-    named = similar_documents(docs)
-    dropped = stored(named.filter("component_id != doc_id").select("doc_id").distinct(), "duplicates")
-    if dropped.count() <= BROADCAST_ROWS:
-        dropped = F.broadcast(dropped)
-    return docs.join(dropped, "doc_id", "left_anti")
+    grouped = _grouped(docs).filter("doc_id is not null")
+    worded = F.col("n_shingles") > 0
+    stays = ~worded | (F.col("chosen") & (F.col("doc_id") == F.col("component_id")))
+    ids = grouped.groupBy("doc_id").agg(F.count("*").alias("n"), F.max(worded).alias("worded"), F.max(stays).alias("stays"))
+    judged = stored(ids.filter("not stays or (n > 1 and worded)").select("doc_id", "stays"), "duplicates")
+    sizes = judged.agg(F.count("*"), F.count_if("stays")).first()
+    if sizes[0] <= BROADCAST_ROWS:
+        judged = F.broadcast(judged)
+    kept = docs.join(judged, "doc_id", "left_anti")
+    if not sizes[1]:
+        return kept
+    # Ids of several rows of which some stay: only their texts tell which.
+    several = _with_class(docs.join(judged.filter("stays"), "doc_id", "left_semi"))
+    chosen = grouped.filter(worded & stays).select("doc_id", "class").distinct()
+    one = several.join(chosen, ["doc_id", "class"], "left_semi").dropDuplicates(["doc_id", "class"])
+    return kept.select(docs.columns).union(several.filter("class = 0").select("row.*")).union(one.select("row.*"))

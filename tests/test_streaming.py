@@ -53,6 +53,7 @@ CASES = {
     "category_sales": ("store_sale_lines", sales.category_sales),
     "pattern_records": ("record_log_lines", console.pattern_records),
     "access_log_records": ("access_log_lines", weblogs.access_log_records),
+    "hourly_host_requests": ("access_log_lines", weblogs.hourly_request_counts),
 }
 
 
@@ -67,6 +68,8 @@ def start(name, stream, out, checkpoint):
         return jobs.start_category_sales(stream, out, checkpoint, available_now=True)
     if name == "pattern_records":
         return jobs.start_pattern_records(stream, out, checkpoint, available_now=True)
+    if name == "hourly_host_requests":
+        return jobs.start_hourly_host_requests(stream, out, checkpoint, available_now=True)
     return jobs.start_access_log_records(stream, out, out + "-quarantine", checkpoint, available_now=True)
 
 
@@ -79,6 +82,8 @@ def read_output(spark, name, out):
         return jobs.read_monthly_token_counts(spark, out)
     if name == "category_sales":
         return jobs.read_category_sales(spark, out)
+    if name == "hourly_host_requests":
+        return jobs.read_hourly_host_requests(spark, out).groupBy("hour").agg(F.sum("n_requests").alias("n_requests"))
     return spark.read.parquet(out)
 
 
@@ -111,10 +116,8 @@ def test_access_log_quarantine_matches_rejects(spark, scratch_dir):
     assert rows(jobs.read_batches(spark, f"{scratch_dir}/q").select(*expected.columns)) == rows(expected)
 
 
-def test_hourly_requests_close_hours(spark, scratch_dir):
+def test_hourly_requests_count_late_lines_and_open_hours(spark, scratch_dir):
     # Made-up request lines for the test: two hours of one host, then a late line for the first hour.
-    # A row is late against the watermark of an earlier micro-batch, so one more arrival sits
-    # between the line that moves the watermark and the late line.
     def line(host, ts):
         return f'{host} - - [{ts} +0000] "GET /a HTTP/1.1" 200 1'
     first = [("f1", 1, line("h", "01/Jan/2024:00:10:00")), ("f1", 2, line("h", "01/Jan/2024:00:50:00"))]
@@ -128,10 +131,9 @@ def test_hourly_requests_close_hours(spark, scratch_dir):
         df.coalesce(1).write.parquet(f"{landing}/a{i}")
     stamp_arrival_order([f"{landing}/a{i}" for i in range(4)])
     stream = read_line_stream(spark, landing, 1)
-    jobs.start_hourly_host_requests(stream, f"{scratch_dir}/out", f"{scratch_dir}/c", available_now=True,
-                                    lateness="1 hour").awaitTermination()
-    got = rows(spark.read.parquet(f"{scratch_dir}/out").select("host", F.hour("hour"), "n_requests"))
-    assert got == [("h", 0, 2)]
+    jobs.start_hourly_host_requests(stream, f"{scratch_dir}/out", f"{scratch_dir}/c", available_now=True).awaitTermination()
+    got = jobs.read_hourly_host_requests(spark, f"{scratch_dir}/out", lateness="1 hour")
+    assert rows(got.select("host", F.hour("hour"), "n_requests", "closed")) == [("g", 5, 1, False), ("h", 0, 3, True), ("h", 5, 1, False)]
 
 
 def test_compacted_changelog_reads_the_same(spark, scratch_dir):

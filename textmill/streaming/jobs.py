@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from textmill.functions.dates import month_text
 from textmill.functions.numbers import finite_float
-from textmill.functions.patterns import request_instant
+from textmill.functions.patterns import request_instant, utc_hour
 from textmill.functions.render import counts_json, currency_text
 from textmill.plans import sales, tokens, weather, weblogs
 from textmill.sources.records import scan_pattern_records
@@ -231,24 +231,32 @@ def start_pattern_records(lines: DataFrame, output: str, checkpoint: str, availa
                   _per_batch(output, scan_pattern_records), state_partitions=state_partitions)
 
 
-def hourly_host_requests_stream(lines: DataFrame, lateness: str = "2 hours") -> DataFrame:
-    """Requests per host and UTC hour of request time; an hour closes once the watermark passes its end.
+def hourly_host_requests_stream(lines: DataFrame, delay: str | None = COPY_DELAY) -> DataFrame:
+    """Running requests per host and UTC hour of request time, with the newest request of each.
 
-    The watermark follows the request times seen so far minus ``lateness``;
-    requests older than that arrive after their hour was closed and are not
-    counted.  Copies of a line carry the same request time and are dropped
-    within the same bound.
+    Requests count however late they arrive.
     """
-    parsed = weblogs.requests(lines).select("file", "line_no", "host", request_instant(F.col("time_text")).alias("ts"))
-    timed = parsed.filter(F.col("ts").isNotNull()).withWatermark("ts", lateness)
-    distinct = timed.dropDuplicatesWithinWatermark(["file", "line_no"])
-    hourly = distinct.groupBy("host", F.window("ts", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("n_requests"))
-    return hourly.select("host", F.col("w.start").alias("hour"), "n_requests")
+    timed = weblogs.requests(drop_repeated_lines(lines, delay)).select("host", request_instant(F.col("time_text")).alias("ts"))
+    hours = timed.filter(F.col("ts").isNotNull()).groupBy("host", utc_hour(F.col("ts")).alias("hour"))
+    return hours.agg(F.count(F.lit(1)).alias("n_requests"), F.max("ts").alias("newest"))
 
 
 def start_hourly_host_requests(lines: DataFrame, output: str, checkpoint: str, available_now: bool = False,
-                               lateness: str = "2 hours",
+                               delay: str | None = COPY_DELAY,
                 state_partitions: int | None = None) -> StreamingQuery:
-    """Append ``host, hour, n_requests`` for every closed hour to the Parquet table at ``output``."""
-    return _start(hourly_host_requests_stream(lines, lateness), "hourly_host_requests", checkpoint, "append",
-                  available_now, path=output, state_partitions=state_partitions)
+    """Keep requests per host and hour at ``output`` current (read with :func:`read_hourly_host_requests`)."""
+    return _start(hourly_host_requests_stream(lines, delay), "hourly_host_requests", checkpoint, "update",
+                  available_now, _per_batch(output, _same), state_partitions=state_partitions)
+
+
+def read_hourly_host_requests(spark: SparkSession, output: str, snapshot: str | None = None,
+                              lateness: str = "2 hours") -> DataFrame:
+    """``host, hour, n_requests, closed`` as kept by :func:`start_hourly_host_requests`.
+
+    An hour is closed once a request ``lateness`` or more past its end has been
+    seen.  That is a mark only: requests that arrive later still count.
+    """
+    rows = read_latest(spark, output, ["host", "hour"], snapshot)
+    newest = rows.agg(F.max("newest").alias("newest_of_all"))
+    closed = F.col("hour") + F.expr(f"interval 1 hour + interval {lateness}") <= F.col("newest_of_all")
+    return rows.crossJoin(F.broadcast(newest)).select("host", "hour", "n_requests", closed.alias("closed"))

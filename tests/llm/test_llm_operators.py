@@ -250,6 +250,14 @@ def test_language_model_scores(spark):
         assert got[i].base_score == pytest.approx(base) and got[i].score < 0
 
 
+def test_language_model_scores_do_not_depend_on_which_counts_are_joined(spark, monkeypatch):
+    docs = docs_df(spark, ODD + texts(12, 100))
+    want = {r.doc_id: r.score for r in lm_scoring.score_texts(docs, BPE).collect()}
+    monkeypatch.setattr(lm_scoring, "FREQUENT", 20)
+    got = {r.doc_id: r.score for r in lm_scoring.score_texts(docs, BPE).collect()}
+    assert got == pytest.approx(want, rel=1e-9)
+
+
 def test_language_model_beats_word_counts_on_unseen_documents(spark):
     rows = lm_scoring.document_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).filter("held_out").collect()
     gain = sum(r.score - r.base_score for r in rows) / sum(r.n_tokens for r in rows)

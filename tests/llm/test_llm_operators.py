@@ -228,6 +228,20 @@ def test_nearest_vectors_of_a_small_table_are_all_there(spark):
         assert [r.vec_id for r in own] == want and all(abs(r.score - cosine[r.vec_id]) < 1e-12 for r in own)
 
 
+@pytest.mark.parametrize("repeats", [2, 7])
+def test_nearest_vectors_count_repeated_ids_once(spark, repeats):
+    rng = np.random.default_rng(13)
+    centre = rng.normal(size=8)
+    vectors = {i: [centre + rng.normal(size=8) * 0.02 * (1 + i % 7)] * repeats for i in range(40)}
+    for i in range(1, 6):  # an id with several different vectors
+        vectors[i] = [centre + rng.normal(size=8) * 0.01 for _ in range(repeats)]
+    rows = [(i, v.tolist()) for i, own in vectors.items() for v in own]
+    got = nearest_vectors.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id = 0").collect()
+    query = vectors[0][0]
+    cosine = {i: max(float(query @ v / np.linalg.norm(query) / np.linalg.norm(v)) for v in own) for i, own in vectors.items() if i}
+    assert [r.vec_id for r in sorted(got, key=lambda r: r.rank)] == sorted(cosine, key=lambda i: -cosine[i])[:5]
+
+
 def test_pieces_are_sentencepieces(spark):
     model = tokenizer_file("piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=model)

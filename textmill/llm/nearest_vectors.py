@@ -74,11 +74,12 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def best(query: np.ndarray, vec: np.ndarray, score: np.ndarray, count: int) -> np.ndarray:
-    """Positions of each query's `count` best distinct candidates."""
-    order = np.lexsort((vec, -score, query))
+    """Positions of each query's `count` best distinct candidates, each at its best score."""
+    order = np.lexsort((-score, vec, query))
     same = np.zeros(len(order), bool)
     same[1:] = (query[order][1:] == query[order][:-1]) & (vec[order][1:] == vec[order][:-1])
     order = order[~same]
+    order = order[np.lexsort((vec[order], -score[order], query[order]))]
     starts = np.flatnonzero(np.append(True, query[order][1:] != query[order][:-1])) if len(order) else np.zeros(0, np.int64)
     rank = np.arange(len(order)) - np.repeat(starts, np.diff(np.append(starts, len(order))))
     return order[rank < count]
@@ -93,7 +94,7 @@ def _compare(count: int):
             return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         points, queries = points.combine_chunks(), queries.combine_chunks()
         ids, cell = points["vec_id"].to_numpy(), points["cell"].to_numpy()
-        order = np.argsort(cell, kind="stable")
+        order = np.lexsort((ids, cell))
         ids, cell, vectors = ids[order], cell[order], _matrix(points["embedding"].chunk(0))[order]
         wanted = queries["cells"].chunk(0)
         asking, asked = np.repeat(np.arange(queries.num_rows), wanted.value_lengths().to_numpy()), wanted.flatten().to_numpy()
@@ -110,12 +111,14 @@ def _compare(count: int):
                 continue
             block = vectors[low:high].astype(np.float64)
             norms = np.linalg.norm(block, axis=1)
+            each = np.flatnonzero(np.append(True, ids[low + 1 : high] != ids[low : high - 1]))  # where each id's rows begin
             for at in range(a, b, 256):
                 who = asking[at : min(b, at + 256)]
                 near = query_vectors[who] @ block.T / norms / query_norms[who][:, None]
                 near[query_ids[who][:, None] == ids[low:high]] = -np.inf
                 # Matrix products round by position, so what could be among the best is measured again one by one.
-                least = np.partition(near, -count, 1)[:, -count] if high - low > count else np.full(len(who), -2.0)
+                by_id = near if len(each) == high - low else np.maximum.reduceat(near, each, 1)
+                least = np.partition(by_id, -count, 1)[:, -count] if len(each) > count else np.full(len(who), -2.0)
                 q, p = np.nonzero(near >= np.maximum(least - 1e-9, -2)[:, None])
                 score = np.einsum("ij,ij->i", query_vectors[who[q]], block[p]) / (query_norms[who[q]] * norms[p])
                 kept.append(np.stack([who[q], low + p, score]))

@@ -272,6 +272,20 @@ def test_language_model_scores_do_not_depend_on_which_counts_are_joined(spark, m
     assert got == pytest.approx(want, rel=1e-9)
 
 
+def test_language_model_learns_from_all_documents(spark):
+    values = texts(14, 80)
+    tokenizer = Tokenizer.from_file(BPE)
+    counts = np.zeros(tokenizer.get_vocab_size())
+    for text in values:
+        for word in WORD.findall(text):
+            np.add.at(counts, tokenizer.encode(" " + word, add_special_tokens=False).ids, 1)
+        counts[50256] += 1
+    first, second = (lm_scoring.train_attention(docs_df(spark, own), BPE, 50256, rows=2) for own in (values, [*values[:-1], values[0]]))
+    smooth = counts + 0.05
+    assert np.allclose(first.own, np.log(smooth / np.bincount(first.classes, smooth)[first.classes]), atol=1e-5)
+    assert not np.array_equal(first.spread, second.spread)
+
+
 def test_language_model_beats_word_counts_on_unseen_documents(spark):
     rows = lm_scoring.document_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).filter("held_out").collect()
     gain = sum(r.score - r.base_score for r in rows) / sum(r.n_tokens for r in rows)

@@ -534,3 +534,147 @@ def record_size_stats(tables_dir):
         if b:
             g[f].append(_size(b))
     return [(f, min(v), max(v), sum(v) / len(v)) for f, v in g.items()]
+
+
+# ---- sessions, histories, runs ----------------------------------------------
+
+def loads(tables_dir, name):
+    """Load time of every distinct line of a table."""
+    t = pq.read_table(f"{tables_dir}/{name}.parquet", columns=["file", "line_no", "loaded_at"])
+    micros = t["loaded_at"].cast("timestamp[us]", safe=False).to_pylist()
+    return {(f, n): at for f, n, at in zip(t["file"].to_pylist(), t["line_no"].to_pylist(), micros)}
+
+
+def utf8(text):
+    return text.encode()
+
+
+def instant(text):
+    """A valid request time text in UTC."""
+    m = re.fullmatch(r"([0-9]{2})/([A-Z][a-z]{2})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2}) ([+-])([0-9]{2})([0-9]{2})", text)
+    if not m or m[2] not in MONTHS:
+        return None
+    try:
+        at = dt.datetime(int(m[3]), MONTHS.index(m[2]) + 1, int(m[1]), int(m[4]), int(m[5]), int(m[6]))
+    except ValueError:
+        return None
+    offset = dt.timedelta(hours=int(m[8]), minutes=int(m[9]))
+    return at - offset if m[7] == "+" else at + offset
+
+
+def host_sessions(tables_dir):
+    by_host = collections.defaultdict(list)
+    for k, g in _requests(tables_dir):
+        at = instant(g[1])
+        if at is not None:
+            by_host[g[0]].append((at, utf8(k[0]), k[1], g[3], int(g[4])))
+    out = []
+    for host, visits in by_host.items():
+        visits.sort()
+        session = []
+        for visit in visits:
+            if session and visit[0] - session[-1][0] > dt.timedelta(minutes=30):
+                out.append((host, session))
+                session = []
+            session.append(visit)
+        out.append((host, session))
+    return [(h, s[0][0], s[-1][0], len(s), Decimal(sum(v[4] for v in s)), s[0][3], s[-1][3]) for h, s in out]
+
+
+def customer_history(tables_dir):
+    loaded = loads(tables_dir, "customer_lines")
+    versions = collections.defaultdict(dict)
+    for f, n, key, *details in sorted(customer_records(tables_dir), key=lambda r: (utf8(r[0]), r[1])):
+        versions[key][loaded[(f, n)]] = tuple(details)
+    out = []
+    for key, by_load in versions.items():
+        kept = []
+        for at in sorted(by_load):
+            if not kept or kept[-1][0] != by_load[at]:
+                kept.append((by_load[at], at))
+        ends = [at for _, at in kept[1:]] + [None]
+        out += [(key, *details, at, end) for (details, at), end in zip(kept, ends)]
+    return out
+
+
+def token_associations(tables_dir):
+    held = [sorted(set(toks), key=utf8) for *_, toks in tokens_parsed(tables_dir)[0]]
+    single = collections.Counter(t for toks in held for t in toks)
+    both = collections.Counter((a, b) for toks in held for i, a in enumerate(toks) for b in toks[i + 1:])
+    return [(a, b, n, single[a], single[b], n * len(held) / (single[a] * single[b])) for (a, b), n in both.items()]
+
+
+def console_message_patterns(tables_dir):
+    found = collections.defaultdict(lambda: [0, set(), []])
+    file, at = None, None
+    for (f, _), line in sorted(lines(tables_dir, "record_log_lines").items()):
+        if f != file:
+            file, at = f, None
+        if DELIM.fullmatch(line):
+            at = None
+            parts = re.split(JAVA_WS, line)
+            if parts[2] in MONTHS and len(parts[3]) == 4:
+                h, m, s = parts[4].split(":")
+                try:
+                    at = dt.datetime(int(parts[3]), MONTHS.index(parts[2]) + 1, int(parts[1]), int(h), int(m), int(s))
+                except ValueError:
+                    at = None
+        elif re.search(NON_WS, line):
+            words = re.split(f"({JAVA_WS}+)", line)
+            entry = found["".join("#" if re.search("[0-9]", w) else w for w in words)]
+            entry[0] += 1
+            entry[1].add(f)
+            entry[2] += [at] if at else []
+    return [(p, n, len(files), min(times, default=None), max(times, default=None)) for p, (n, files, times) in found.items()]
+
+
+def _runs(days):
+    """Runs of consecutive days among a set of dates."""
+    out = []
+    for day in sorted(days):
+        if out and day - out[-1][-1] == dt.timedelta(days=1):
+            out[-1].append(day)
+        else:
+            out.append([day])
+    return out
+
+
+def hot_cold_spells(tables_dir):
+    days = collections.defaultdict(lambda: collections.defaultdict(list))
+    for _, _, _, station, date, value in weather_parsed(tables_dir)[0]:
+        if _label(value) and re.fullmatch("[0-9]{8}", date):
+            try:
+                day = dt.date(int(date[:4]), int(date[4:6]), int(date[6:]))
+            except ValueError:
+                continue
+            days[(station, _label(value))][day].append(value)
+    out = []
+    for (station, label), by_day in days.items():
+        for run in _runs(by_day):
+            values = [v for day in run for v in by_day[day]]
+            out.append((station, label, run[0], run[-1], len(run), max(values) if label == "Hot Day" else min(values)))
+    return out
+
+
+def missing_sales_days(tables_dir):
+    days = collections.defaultdict(set)
+    for reason, _, f in sales_parsed(tables_dir).values():
+        if reason is None and lenient(f[0]):
+            days[f[2]].add(lenient(f[0]))
+    one = dt.timedelta(days=1)
+    return [(store, a[-1] + one, b[0] - one, (b[0] - a[-1]).days - 1)
+            for store, present in days.items() for a, b in zip(_runs(present), _runs(present)[1:])]
+
+
+def machine_validation(tables_dir):
+    table = collections.defaultdict(lambda: collections.defaultdict(set))
+    for *_, fields in packed(tables_dir):
+        if len(fields) >= 4:
+            table[fields[0]][(fields[1], fields[2])].add(fields[3])
+    out = []
+    for machine, moves in table.items():
+        states = {s for s, _ in moves} | {s for to in moves.values() for s in to}
+        symbols = {y for _, y in moves}
+        out.append((machine, len(states), len(symbols), sum(len(to) > 1 for to in moves.values()),
+                    sum((s, y) not in moves for s in states for y in symbols)))
+    return out

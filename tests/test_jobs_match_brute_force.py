@@ -57,6 +57,13 @@ JOBS = [
     (console.pattern_records_max_bytes, "record_log_lines", bf.pattern_records_max_bytes, ()),
     (console.records_per_file, "record_log_lines", bf.records_per_file, ()),
     (console.record_size_stats, "record_log_lines", bf.record_size_stats, (3,)),
+    (weblogs.host_sessions, "access_log_lines", bf.host_sessions, ()),
+    (customers.customer_history, "customer_lines", bf.customer_history, (5,)),
+    (tokens.token_associations, "dated_token_lines", bf.token_associations, (5,)),
+    (console.console_message_patterns, "record_log_lines", bf.console_message_patterns, ()),
+    (weather.hot_cold_spells, "weather_lines", bf.hot_cold_spells, ()),
+    (sales.missing_sales_days, "store_sale_lines", bf.missing_sales_days, ()),
+    (packed.machine_validation, "packed_lines", bf.machine_validation, ()),
 ]
 
 SIZES = ["sf0.01", "odd"]

@@ -25,6 +25,12 @@ def lenient_date(text: Column) -> Column:
     return F.when(head != "", rolled)
 
 
+def compact_date(text: Column) -> Column:
+    """The date of a text of exactly eight digits ``yyyyMMdd``; NULL when it names no real day from year 1 on."""
+    dashed = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
+    return F.when(text.rlike(r"\A[0-9]{8}\z") & ~text.startswith("0000"), dashed.try_cast("date"))
+
+
 def month_text(date: Column) -> Column:
     """``yyyy-MM`` of a date."""
     return F.date_format(date, "yyyy-MM")

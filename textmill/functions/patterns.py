@@ -14,8 +14,15 @@ ACCESS_LOG_GROUPS = ("host", "time_text", "method", "path", "status", "bytes_tex
 # A console timestamp line such as "Tue, 05 Mar 2024 10:22:33".
 TIMESTAMP_LINE = r"[A-Za-z]{3},\s\d{2}\s[A-Za-z]{3}\s\d{4,}\s\d{2}:\d{2}:\d{2}"
 
-# Request time text: dd/Mon/yyyy:HH:mm:ss +hhmm, English month abbreviation in title case.
-REQUEST_TIME = r"[0-9]{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4}"
+# English month abbreviations in title case.
+MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+
+# What follows the weekday in a timestamp line, with a time zone added.
+HEADER_TIME = rf"[0-9]{{2}} {MONTH} [0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} \+0000"
+HEADER_TIME_FORMAT = "dd MMM yyyy HH:mm:ss Z"
+
+# Request time text: dd/Mon/yyyy:HH:mm:ss +hhmm.
+REQUEST_TIME = rf"[0-9]{{2}}/{MONTH}/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}}"
 REQUEST_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 
@@ -42,6 +49,15 @@ def request_instant(time_text: Column) -> Column:
     return F.when(time_text.rlike(anchored(REQUEST_TIME)), parsed)
 
 
+def header_instant(line: Column) -> Column:
+    """The time of a console timestamp line, read as UTC; NULL when it is no valid time.
+
+    Years have four digits and months are English abbreviations in title case; the weekday is not checked.
+    """
+    text = F.concat(F.regexp_replace(F.substring(line, 6, 1000), r"\s", " "), F.lit(" +0000"))
+    return F.when(text.rlike(anchored(HEADER_TIME)), F.try_to_timestamp(text, F.lit(HEADER_TIME_FORMAT)))
+
+
 def utc_hour(ts: Column) -> Column:
     """Truncate an instant to its UTC hour, whatever the session time zone."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)

@@ -3,20 +3,25 @@
 A console file is a sequence of records, each opened by a line that is
 wholly a timestamp such as ``Tue, 05 Mar 2024 10:22:33``.  The jobs
 assemble the records (optionally keeping the timestamp line, or skipping
-oversized records) and report records and sizes per file.
+oversized records), report records and sizes per file, and group the
+messages by wording.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textmill.functions.patterns import TIMESTAMP_LINE
-from textmill.sources.lines import read_named_lines
-from textmill.sources.records import number_records, record_sizes, scan_pattern_records
+from textmill.functions.patterns import TIMESTAMP_LINE, header_instant
+from textmill.functions.text import full_match
+from textmill.operators.prefix import exclusive_running_last
+from textmill.sources.lines import one_row_per_line, read_named_lines
+from textmill.sources.records import BLOCK_LINES, number_records, record_sizes, scan_pattern_records
 
 TABLE = "record_log_lines"
 MAX_RECORD_BYTES = 4096
+# A whole run of non-blank characters that holds a digit; written so that long runs without one are read once.
+WORD_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 
 def pattern_records(lines: DataFrame) -> DataFrame:
@@ -60,6 +65,48 @@ def record_size_stats(lines: DataFrame) -> DataFrame:
     )
 
 
+def message_times(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Every line that is no timestamp line, with the time of the nearest timestamp line above it in its file.
+
+    Columns ``file, line_no, line, at``; ``at`` is NULL where there is none
+    above or where it is no valid time.  The time is carried down within
+    blocks of lines, then from block to block, so a huge file is many tasks.
+    """
+    flagged = one_row_per_line(lines.select("file", "line_no", "line")).select(
+        "file", "line_no", "line",
+        F.coalesce(F.expr(f"(line_no - 1) div {int(block_lines)}"), F.lit(0)).alias("block"),
+        # A struct, so that an invalid time still hides the times above it.
+        F.when(full_match(F.col("line"), TIMESTAMP_LINE), F.struct(header_instant(F.col("line")).alias("at"))).alias("header"),
+    )
+    in_block = Window.partitionBy("file", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    local = flagged.withColumn("_local", F.last("header", ignorenulls=True).over(in_block))
+    position = F.when(F.col("header").isNotNull(), F.col("line_no"))
+    per_block = flagged.groupBy("file", "block").agg(F.max_by("header", position).alias("_last"))
+    carried = exclusive_running_last(per_block, "file", "block", "_last", "_carried")
+    messages = local.filter(F.col("header").isNull()).join(carried, ["file", "block"])
+    return messages.select("file", "line_no", "line", F.coalesce("_local", "_carried")["at"].alias("at"))
+
+
+def console_message_patterns(lines: DataFrame) -> DataFrame:
+    """What the batch runs print, by wording: ``pattern, n_lines, n_files, first_seen, last_seen``.
+
+    In a pattern every word that holds a digit is ``#``; the rest stays as
+    written.  Blank lines and timestamp lines are no messages.
+    """
+    messages = message_times(lines).filter(F.col("line").rlike(r"\S"))
+    masked = messages.select("file", "at", F.regexp_replace("line", WORD_WITH_DIGIT, "#").alias("pattern"))
+    per_file = masked.groupBy("pattern", "file").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"), F.max("at").alias("last"))
+    return per_file.groupBy("pattern").agg(
+        F.sum("n").alias("n_lines"), F.count(F.lit(1)).alias("n_files"),
+        F.min("first").alias("first_seen"), F.max("last").alias("last_seen"),
+    )
+
+
+def console_message_patterns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`console_message_patterns` over the console line table in ``tables_dir``."""
+    return console_message_patterns(read_named_lines(spark, tables_dir, TABLE))
+
+
 def pattern_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """:func:`pattern_records` over the console line table in ``tables_dir``."""
     return pattern_records(read_named_lines(spark, tables_dir, TABLE))

@@ -3,13 +3,15 @@
 Lines are trimmed and split on ``|``; a usable line has at least seven
 fields, an integer nation and a finite decimal balance.  From the accepted
 lines the jobs build the typed customer table, per-segment and per-nation
-statistics, and the segment report of well-funded customers in nations 2 to
-14.
+statistics, the segment report of well-funded customers in nations 2 to 14,
+and every customer's history over successive extracts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textmill.functions.numbers import exact_amount, finite_double, int32
@@ -21,13 +23,17 @@ from textmill.sources.lines import one_row_per_line, read_named_lines
 
 TABLE = "customer_lines"
 MIN_FIELDS = 7
+DETAILS = ("name", "address", "nation", "phone", "balance", "segment", "comment")
+
 
+def parse_customers(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Split customer lines into fields, type nation and balance, and give each line a reject reason or NULL.
 
-def parse_customers(lines: DataFrame) -> DataFrame:
-    """Split customer lines into fields, type nation and balance, and give each line a reject reason or NULL."""
-    with_f = with_fields(lines.select("file", "line_no", "line"), PIPE)
+    ``keep`` names further columns of ``lines`` to carry along.
+    """
+    with_f = with_fields(lines.select("file", "line_no", "line", *keep), PIPE)
     typed = with_f.select(
-        "file", "line_no", "line", "fields",
+        "file", "line_no", "line", *keep, "fields",
         int32(F.get("fields", 3)).alias("nation"),
         finite_double(F.get("fields", 5)).alias("balance"),
     )
@@ -90,6 +96,38 @@ def segment_balance_totals(lines: DataFrame) -> DataFrame:
     return currency_sum_by_key(_accepted_balances(lines), "segment", "balance_exact")
 
 
+def customer_history(lines: DataFrame) -> DataFrame:
+    """Every customer's successive records over all extracts, each with the period in which it was the current one.
+
+    Columns ``cust_key``, the details, ``valid_from`` and ``valid_to``, which is
+    NULL for a customer's latest record.  Needs the load time of each line.  Of
+    several lines for a customer in one load the last by file, then line
+    number, counts; a record equal to the one before it opens no period.
+
+    Repeated loads and repeated lines collapse in the first aggregation, so a
+    key that stands on very many lines leaves at most one row per load.
+    """
+    good = accepted(parse_customers(lines, ["loaded_at"]))
+    fields = {"name": F.get("fields", 1), "address": F.get("fields", 2), "nation": F.col("nation"), "phone": F.get("fields", 4),
+              "balance": F.col("balance"), "segment": F.get("fields", 6), "comment": F.get("fields", 7)}
+    row = F.struct("file", "line_no", *[fields[name].alias(name) for name in DETAILS])
+    versions = good.select(F.get("fields", 0).alias("cust_key"), "loaded_at", row.alias("_row")).groupBy("cust_key", "loaded_at").agg(
+        F.max("_row").alias("_row"))
+    in_order = Window.partitionBy("cust_key").orderBy("loaded_at")
+    before = versions.withColumn("_before", F.lag("_row").over(in_order))
+    same = F.col("_before").isNotNull()
+    for name in DETAILS:
+        same = same & F.col(f"_row.{name}").eqNullSafe(F.col(f"_before.{name}"))
+    changes = before.filter(~same).select("cust_key", "_row.*", F.col("loaded_at").alias("valid_from"))
+    closed = F.lead("valid_from").over(Window.partitionBy("cust_key").orderBy("valid_from"))
+    return changes.select("cust_key", *DETAILS, "valid_from", closed.alias("valid_to"))
+
+
+def customer_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`customer_history` over the customer line table in ``tables_dir``."""
+    return customer_history(read_named_lines(spark, tables_dir, TABLE))
+
+
 def segment_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """:func:`segment_balance` over the customer line table in ``tables_dir``."""
     return segment_balance(read_named_lines(spark, tables_dir, TABLE))

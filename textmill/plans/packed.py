@@ -11,7 +11,7 @@ narrower than its exploded records, each of which would carry the file path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.functions.text import split_fields
@@ -23,6 +23,7 @@ TABLE = "packed_lines"
 RECORD_SEP = ";"
 FIELD_SEP = ","
 MIN_FIELDS = 3
+TRANSITION_FIELDS = 4
 SYMBOLS = r"a|b"
 
 
@@ -44,10 +45,10 @@ def packed_records(lines: DataFrame) -> DataFrame:
     return explode_packed_records(lines)
 
 
-def packed_record_rejects(lines: DataFrame) -> DataFrame:
-    """Records with fewer than three fields, with reason ``too_few_fields``."""
+def packed_record_rejects(lines: DataFrame, min_fields: int = MIN_FIELDS) -> DataFrame:
+    """Records with fewer than ``min_fields`` fields, with reason ``too_few_fields``."""
     recs = explode_packed_records(lines)
-    return recs.filter(F.size("fields") < MIN_FIELDS).select(
+    return recs.filter(F.size("fields") < min_fields).select(
         "file", "line_no", "record_no", "record", F.lit("too_few_fields").alias("reason")
     )
 
@@ -70,12 +71,45 @@ def machine_symbol_counts(lines: DataFrame) -> DataFrame:
 
 def transition_counts(lines: DataFrame) -> DataFrame:
     """Records per full transition ``machine, from_state, symbol, to_state`` (records of at least four fields)."""
-    recs = _valid_records(lines, 4).select(
+    recs = _valid_records(lines, TRANSITION_FIELDS).select(
         *[F.get("fields", i).alias(name) for i, name in enumerate(["machine", "from_state", "symbol", "to_state"])]
     )
     return count_by_key(recs, ["machine", "from_state", "symbol", "to_state"], "n_records")
 
 
+def machine_validation(lines: DataFrame) -> DataFrame:
+    """Is each machine's transition table deterministic and complete? ``machine, n_states, n_symbols, n_ambiguous, n_missing``.
+
+    ``n_ambiguous`` counts pairs of state and symbol that lead to several
+    states, ``n_missing`` those of the machine's states and symbols without a
+    transition.  Missing pairs follow from the counts, so no pair that is not
+    there is ever built, and a machine of any size combines on the map side.
+    """
+    recs = _valid_records(lines, TRANSITION_FIELDS).select(
+        *[F.get("fields", i).alias(name) for i, name in enumerate(["machine", "from_state", "symbol", "to_state"])])
+    none = F.lit(None).cast("string")
+    parts = F.array(*[F.struct(F.lit(kind).alias("kind"), a.alias("a"), b.alias("b")) for kind, a, b in [
+        ("state", F.col("from_state"), none), ("state", F.col("to_state"), none),
+        ("symbol", F.col("symbol"), none), ("pair", F.col("from_state"), F.col("symbol"))]])
+    # Transitions are distinct, so a pair is counted once per state it leads to.
+    counted = count_by_key(recs.distinct().select("machine", F.inline(parts)), ["machine", "kind", "a", "b"], "n")
+
+    def how_many(condition: Column) -> Column:
+        return F.count(F.when(condition, F.lit(1)))
+
+    kind = F.col("kind")
+    found = counted.groupBy("machine").agg(
+        how_many(kind == "state").alias("n_states"), how_many(kind == "symbol").alias("n_symbols"),
+        how_many((kind == "pair") & (F.col("n") > 1)).alias("n_ambiguous"), how_many(kind == "pair").alias("_pairs"))
+    missing = F.col("n_states") * F.col("n_symbols") - F.col("_pairs")
+    return found.select("machine", "n_states", "n_symbols", "n_ambiguous", missing.alias("n_missing"))
+
+
+def machine_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`machine_validation` over the packed line table in ``tables_dir``."""
+    return machine_validation(read_named_lines(spark, tables_dir, TABLE))
+
+
 def symbol_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """:func:`symbol_counts` over the packed line table in ``tables_dir``."""
     return symbol_counts(read_named_lines(spark, tables_dir, TABLE))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from textmill.functions.dates import lenient_date, month_text
 from textmill.functions.numbers import exact_amount, finite_double
 from textmill.operators.aggregates import currency_sum_by_key
-from textmill.operators.validate import accepted, rejected, validate_records
+from textmill.operators.runs import day_gaps
+from textmill.operators.validate import REASON, accepted, rejected, validate_records
 from textmill.sources.delimited import TWO_OR_MORE_BLANKS, with_fields
 from textmill.sources.lines import one_row_per_line, read_named_lines
 
@@ -92,6 +93,29 @@ def monthly_category_sales(lines: DataFrame) -> DataFrame:
     return currency_sum_by_key(dated.filter(F.col("month").isNotNull()), ["month", "category"], "amount_exact")
 
 
+def missing_sales_days(lines: DataFrame) -> DataFrame:
+    """Days without any sale between two days with sales of the same store: ``store, first_day, last_day, n_days``.
+
+    Refunds are sales too.  Lines whose date cannot be read are left out.
+    Repeated lines change nothing, so they need no removal.
+    """
+    days = accepted(parse_sales(lines)).select(F.get("fields", 2).alias("store"), lenient_date(F.get("fields", 0)).alias("day"))
+    return day_gaps(days.filter(F.col("day").isNotNull()).distinct(), ["store"], "day")
+
+
+def dated_sale_rejects(lines: DataFrame) -> DataFrame:
+    """:func:`store_sale_rejects` and the lines whose date cannot be read."""
+    parsed = parse_sales(lines)
+    undated = F.when(lenient_date(F.get("fields", 0)).isNull(), F.lit("bad_date"))
+    bad = rejected(parsed.withColumn(REASON, F.coalesce(REASON, undated)))
+    return one_row_per_line(bad.select("file", "line_no", "line", REASON))
+
+
+def missing_sales_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`missing_sales_days` over the sale line table in ``tables_dir``."""
+    return missing_sales_days(read_named_lines(spark, tables_dir, TABLE))
+
+
 def category_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """:func:`category_sales` over the sale line table in ``tables_dir``."""
     return category_sales(read_named_lines(spark, tables_dir, TABLE))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from textmill.functions.dates import day_text, lenient_date, month_text
 from textmill.functions.text import java_trim, split_fields
-from textmill.operators.aggregates import token_counts, token_histogram
+from textmill.operators.aggregates import count_by_key, token_counts, token_histogram
 from textmill.operators.parse import parse_once
 from textmill.operators.validate import accepted, rejected, validate_records
 from textmill.sources.lines import one_row_per_line, read_named_lines
@@ -81,6 +81,31 @@ def token_totals(lines: DataFrame) -> DataFrame:
     return rows.groupBy("token").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_months"))
 
 
+def token_associations(lines: DataFrame) -> DataFrame:
+    """Pairs of different tokens that share a line: ``token_a, token_b, n_both, n_a, n_b, lift``.
+
+    A token counts once per line, and ``token_a`` sorts before ``token_b``.
+    ``lift`` says how many times more often the two meet than if tokens fell
+    on lines by chance.  Pairs are combined on the map side, so what is
+    shuffled follows the vocabulary, not the lines.
+    """
+    dated = dated_tokens(lines).select(F.array_sort(F.array_distinct("tokens")).alias("tokens"))
+    n_lines = dated.agg(F.count(F.lit(1)).cast("double").alias("n")).scalar()
+    firsts = dated.select("tokens", F.posexplode("tokens").alias("_at", "token_a"))
+    later = F.slice("tokens", F.col("_at") + 2, F.size("tokens"))
+    pairs = count_by_key(firsts.select("token_a", F.explode(later).alias("token_b")), ["token_a", "token_b"], "n_both")
+    single = count_by_key(dated.select(F.explode("tokens").alias("token")), "token", "n")
+    both = pairs.join(single.select(F.col("token").alias("token_a"), F.col("n").alias("n_a")), "token_a").join(
+        single.select(F.col("token").alias("token_b"), F.col("n").alias("n_b")), "token_b")
+    lift = F.col("n_both") * n_lines / (F.col("n_a").cast("double") * F.col("n_b"))
+    return both.select("token_a", "token_b", "n_both", "n_a", "n_b", lift.alias("lift"))
+
+
+def token_associations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`token_associations` over the dated token line table in ``tables_dir``."""
+    return token_associations(read_named_lines(spark, tables_dir, TABLE))
+
+
 def monthly_token_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """:func:`monthly_token_counts` over the dated token line table in ``tables_dir``."""
     return monthly_token_counts(read_named_lines(spark, tables_dir, TABLE))

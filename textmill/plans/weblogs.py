@@ -4,8 +4,9 @@ A line is a request only if the whole line matches
 ``HOST - - [TIME] "METHOD /PATH HTTP/x" STATUS BYTES``: lines with ``-`` for
 bytes, a named user, no ``HTTP/`` part, a trailing referrer and agent, a
 tab separator or a trailing space are not requests.  From the requests the
-jobs count per host, path, method and UTC hour, rank the busiest hosts and
-estimate heavy hitters and the number of distinct hosts in bounded memory.
+jobs count per host, path, method and UTC hour, group each host's requests
+into sessions, rank the busiest hosts and estimate heavy hitters and the
+number of distinct hosts in bounded memory.
 
 A line is matched once (see :func:`textmill.functions.patterns.regex_groups`);
 one host may send a large share of all requests, which the map-side partial
@@ -33,6 +34,7 @@ from textmill.sources.lines import one_row_per_line, read_named_lines
 
 TABLE = "access_log_lines"
 TOP_HOSTS = 10
+SESSION_GAP_MINUTES = 30
 
 
 def parse_access_log(lines: DataFrame) -> DataFrame:
@@ -126,6 +128,51 @@ def hourly_request_counts(lines: DataFrame) -> DataFrame:
     return count_by_key(hours, "hour", "n_requests")
 
 
+def timed_requests(lines: DataFrame) -> DataFrame:
+    """Requests with a valid time: ``file, line_no, host, path, bytes, at``, one row per line."""
+    timed = requests(lines).select("file", "line_no", "host", "path", "bytes", request_instant(F.col("time_text")).alias("at"))
+    return one_row_per_line(timed).filter(F.col("at").isNotNull())
+
+
+def host_sessions(lines: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Visits per host: its requests in time order, cut wherever more than ``gap_minutes`` pass without one.
+
+    Columns ``host, started_at, ended_at, n_requests, total_bytes, entry_path,
+    exit_path``.  Requests of the same second go by file, then line number.
+    Sessions cross files and load times.
+    """
+    return cut_by_gap(timed_requests(lines), gap_minutes * 60).select(
+        "host", "started_at", "ended_at", "n_requests", "total_bytes",
+        F.col("_first.path").alias("entry_path"), F.col("_last.path").alias("exit_path"),
+    )
+
+
+def cut_by_gap(timed: DataFrame, gap_seconds: int) -> DataFrame:
+    """Sessions of :func:`timed_requests` rows, with their first and last request as ``_first`` and ``_last``.
+
+    Requests within one slot of ``gap_seconds`` always share a session, so
+    they are combined first, on the map side too.  What is then ordered per
+    host is at most one row per slot: a host that sends a third of all
+    requests costs as much as its time span, not its traffic.
+    """
+    slot = F.floor(F.unix_seconds("at") / gap_seconds)
+    request = F.struct("at", "file", "line_no", "path")
+    slots = timed.groupBy("host", slot.alias("_slot")).agg(
+        F.min("at").alias("_from"), F.max("at").alias("_to"),
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("bytes").cast("decimal(28,0)")).alias("_bytes"),
+        F.min(request).alias("_first"), F.max(request).alias("_last"),
+    )
+    in_order = Window.partitionBy("host").orderBy("_slot")
+    pause = F.unix_seconds("_from") - F.unix_seconds(F.lag("_to").over(in_order))
+    opened = slots.withColumn("_opens", F.coalesce((pause > gap_seconds).cast("long"), F.lit(1)))
+    numbered = opened.withColumn("_session", F.sum("_opens").over(in_order))
+    return numbered.groupBy("host", "_session").agg(
+        F.min("_from").alias("started_at"), F.max("_to").alias("ended_at"),
+        F.sum("_n").alias("n_requests"), F.sum("_bytes").cast("decimal(38,0)").alias("total_bytes"),
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
+    )
+
+
 def top_hosts(lines: DataFrame, n: int = TOP_HOSTS) -> DataFrame:
     """The ``n`` hosts with the most requests, ties broken by host bytes: ``rank, host, n_requests``.
 
@@ -187,6 +234,11 @@ def hourly_request_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return hourly_request_counts(read_named_lines(spark, tables_dir, TABLE))
 
 
+def host_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`host_sessions` over the access log line table in ``tables_dir``."""
+    return host_sessions(read_named_lines(spark, tables_dir, TABLE))
+
+
 def top_hosts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """:func:`top_hosts` over the access log line table in ``tables_dir``."""
     return top_hosts(read_named_lines(spark, tables_dir, TABLE))

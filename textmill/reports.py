@@ -43,6 +43,17 @@ REPORTS: dict[str, Report] = {
     "hot_cold_days_max_only": Report(weather.hot_cold_days_max_only, partial(weather.weather_rejects, measures=("max",)), ("date",), ("label",)),
     "monthly_token_counts": Report(tokens.monthly_token_counts, tokens.dated_token_rejects, ("month",), ("counts_json",)),
     "host_request_counts": Report(weblogs.host_request_counts, weblogs.access_log_rejects, ("host",), ("n_requests",)),
+    "host_sessions": Report(weblogs.host_sessions, weblogs.access_log_rejects, ("host", "started_at"),
+                            ("ended_at", "n_requests", "total_bytes", "entry_path", "exit_path")),
+    "customer_history": Report(customers.customer_history, customers.customer_rejects, ("cust_key", "valid_from"),
+                               ("valid_to", *customers.DETAILS)),
+    "token_associations": Report(tokens.token_associations, tokens.dated_token_rejects, ("token_a", "token_b"),
+                                 ("n_both", "n_a", "n_b", "lift")),
+    "hot_cold_spells": Report(weather.hot_cold_spells, partial(weather.weather_rejects, need_day=True),
+                              ("station", "label", "first_day"), ("last_day", "n_days", "extreme")),
+    "missing_sales_days": Report(sales.missing_sales_days, sales.dated_sale_rejects, ("store", "first_day"), ("last_day", "n_days")),
+    "machine_validation": Report(packed.machine_validation, partial(packed.packed_record_rejects, min_fields=packed.TRANSITION_FIELDS),
+                                 ("machine",), ("n_states", "n_symbols", "n_ambiguous", "n_missing")),
     "symbol_counts": Report(packed.symbol_counts, packed.packed_record_rejects, ("symbol",), ("n_records",)),
 }
 

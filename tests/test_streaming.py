@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from textmill.plans import console, sales, tokens, weather, weblogs
 from textmill.streaming import jobs
-from textmill.streaming.lines import read_line_stream
+from textmill.streaming import lines as stream_lines
+from textmill.streaming.lines import first_loads, read_line_stream, seen_files
 
 
 def land(spark, tables, table, landing, parts=3):
@@ -54,6 +55,7 @@ CASES = {
     "pattern_records": ("record_log_lines", console.pattern_records),
     "access_log_records": ("access_log_lines", weblogs.access_log_records),
     "hourly_host_requests": ("access_log_lines", weblogs.hourly_request_counts),
+    "hourly_server_errors": ("access_log_lines", weblogs.hourly_server_errors),
 }
 
 
@@ -65,7 +67,9 @@ def start(name, stream, out, checkpoint):
     if name == "monthly_token_counts":
         return jobs.start_monthly_token_counts(stream, out, checkpoint, available_now=True)
     if name == "category_sales":
-        return jobs.start_category_sales(stream, out, checkpoint, available_now=True)
+        return jobs.start_category_sales(stream, out, out + "-quarantine", checkpoint, available_now=True)
+    if name == "hourly_server_errors":
+        return jobs.start_hourly_server_errors(stream, out, checkpoint, available_now=True)
     if name == "pattern_records":
         return jobs.start_pattern_records(stream, out, checkpoint, available_now=True)
     if name == "hourly_host_requests":
@@ -84,6 +88,8 @@ def read_output(spark, name, out):
         return jobs.read_category_sales(spark, out)
     if name == "hourly_host_requests":
         return jobs.read_hourly_host_requests(spark, out).groupBy("hour").agg(F.sum("n_requests").alias("n_requests"))
+    if name == "hourly_server_errors":
+        return jobs.read_hourly_server_errors(spark, out)
     return spark.read.parquet(out)
 
 
@@ -136,17 +142,38 @@ def test_hourly_requests_count_late_lines_and_open_hours(spark, scratch_dir):
     assert rows(got.select("host", F.hour("hour"), "n_requests", "closed")) == [("g", 5, 1, False), ("h", 0, 3, True), ("h", 5, 1, False)]
 
 
-def test_compacted_changelog_reads_the_same(spark, scratch_dir):
-    # Made-up changelog rows for the test: per micro-batch, the keys that changed and their totals.
+def test_compacted_additions_read_the_same(spark, scratch_dir):
+    # Made-up additions for the test: per micro-batch, what it adds to each key.
     log = f"{scratch_dir}/log"
-    for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 3)], [("c", 2)], [("b", 5), ("c", 4)]]):
-        spark.createDataFrame(rows, "host string, n_requests long").write.parquet(f"{log}/batch={batch}")
-    current = sorted(tuple(r) for r in jobs.read_host_request_counts(spark, log).collect())
-    assert current == [("a", 3), ("b", 5), ("c", 4)]
-    jobs.compact_changelog(spark, f"{log}", ["host"], f"{scratch_dir}/snap1")
-    spark.createDataFrame([("a", 9), ("d", 1)], "host string, n_requests long").write.parquet(f"{log}/batch=4")
-    after = sorted(tuple(r) for r in jobs.read_host_request_counts(spark, log, f"{scratch_dir}/snap1").collect())
+    for batch, added in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 2)], [("b", 4), ("c", 2)]]):
+        spark.createDataFrame(added, "host string, n_requests long").write.parquet(f"{log}/batch={batch}")
+    assert rows(jobs.read_host_request_counts(spark, log)) == [("a", 3), ("b", 5), ("c", 4)]
+    jobs.compact_additions(spark, log, ["host"], f"{scratch_dir}/snap1")
+    spark.createDataFrame([("a", 6), ("d", 1)], "host string, n_requests long").write.parquet(f"{log}/batch=4")
+    after = rows(jobs.read_host_request_counts(spark, log, f"{scratch_dir}/snap1"))
     assert after == [("a", 9), ("b", 5), ("c", 4), ("d", 1)]
-    jobs.compact_changelog(spark, log, ["host"], f"{scratch_dir}/snap2", previous=f"{scratch_dir}/snap1")
-    again = sorted(tuple(r) for r in jobs.read_host_request_counts(spark, log, f"{scratch_dir}/snap2").collect())
-    assert again == after
+    jobs.compact_additions(spark, log, ["host"], f"{scratch_dir}/snap2", previous=f"{scratch_dir}/snap1")
+    assert rows(jobs.read_host_request_counts(spark, log, f"{scratch_dir}/snap2")) == after
+
+
+def test_ledger_has_one_row_per_file_and_ignores_its_own_replay(spark, scratch_dir, monkeypatch):
+    # Made-up files for the test: "a" lands three times, once within one micro-batch.
+    monkeypatch.setattr(stream_lines, "SUMMARY_EVERY", 2)
+    ledger = f"{scratch_dir}/ledger"
+    batches = [["a", "a", "b"], ["c"], ["a", "d"], ["e", "b"], ["f", "a", "c"]]
+    for i, files in enumerate(batches):
+        batch = spark.createDataFrame([(f, 1) for f in files], "file string, line_no long")
+        first, again = (rows(first_loads(batch, ledger, i).select("file").distinct()) for _ in range(2))
+        assert first == again == [(f,) for f in sorted(set(files) - {f for b in batches[:i] for f in b})]
+    assert rows(seen_files(spark, ledger, 5)) == [(f,) for f in "abcdef"]
+
+
+def test_an_amount_too_large_does_not_stop_the_stream(spark, scratch_dir):
+    # Made-up sale lines for the test.
+    lines = [("f", 1, f"2024-01-05  10:00  Port  Books  {'9' * 30}  Cash"), ("f", 2, "2024-01-05  10:00  Port  Books  2.50  Cash")]
+    df = spark.createDataFrame(lines, "file string, line_no long, line string").withColumn("loaded_at", F.current_timestamp())
+    df.coalesce(1).write.parquet(f"{scratch_dir}/landing/a")
+    stream = read_line_stream(spark, f"{scratch_dir}/landing")
+    jobs.start_category_sales(stream, f"{scratch_dir}/out", f"{scratch_dir}/q", f"{scratch_dir}/c", available_now=True).awaitTermination()
+    assert rows(jobs.read_category_sales(spark, f"{scratch_dir}/out")) == [("Books", 2.5, "2.50")]
+    assert rows(jobs.read_batches(spark, f"{scratch_dir}/q").select("line_no", "reason")) == [(1, "amount_too_large")]

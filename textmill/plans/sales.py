@@ -8,11 +8,11 @@ decimal sums rendered with the ``#.00`` pattern.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.functions.dates import lenient_date, month_text
-from textmill.functions.numbers import exact_amount, finite_double
+from textmill.functions.numbers import exact_amount, exact_decimal, finite_double
 from textmill.operators.aggregates import currency_sum_by_key
 from textmill.operators.runs import day_gaps
 from textmill.operators.validate import REASON, accepted, rejected, validate_records
@@ -33,24 +33,38 @@ def parse_sales(lines: DataFrame) -> DataFrame:
     ])
 
 
-def accepted_sales(lines: DataFrame) -> DataFrame:
-    """Accepted lines narrowed to ``file, line_no, sale_date, store, category, payment, amount_exact``.
-
-    Copies of a line are not removed here (batch jobs use :func:`_accepted_sales`).
-    """
+def _accepted_sales(lines: DataFrame) -> DataFrame:
+    """Accepted lines narrowed to ``file, line_no, sale_date, store, category, payment, amount_exact``, one row per line."""
     good = accepted(parse_sales(lines))
-    return good.select(
+    return one_row_per_line(_narrowed(good, exact_amount(F.get("fields", 4))))
+
+
+def _narrowed(sales: DataFrame, exact: Column) -> DataFrame:
+    return sales.select(
         "file", "line_no",
         F.get("fields", 0).alias("sale_date"),
         F.get("fields", 2).alias("store"),
         F.get("fields", 3).alias("category"),
         F.get("fields", 5).alias("payment"),
-        exact_amount(F.get("fields", 4)).alias("amount_exact"),
+        exact.alias("amount_exact"),
     )
 
 
-def _accepted_sales(lines: DataFrame) -> DataFrame:
-    return one_row_per_line(accepted_sales(lines))
+def countable_sales(lines: DataFrame) -> DataFrame:
+    """Accepted lines whose amount fits an exact sum, one row per line; :func:`uncountable_sales` has all others."""
+    exact = _narrowed(accepted(parse_sales(lines)), exact_decimal(F.get("fields", 4)))
+    return one_row_per_line(exact.filter(F.col("amount_exact").isNotNull()))
+
+
+def uncountable_sales(lines: DataFrame) -> DataFrame:
+    """:func:`store_sale_rejects` and the lines whose amount has too many digits for an exact sum."""
+    return _rejects_and(lines, exact_decimal(F.get("fields", 4)).isNull(), "amount_too_large")
+
+
+def _rejects_and(lines: DataFrame, unusable: Column, reason: str) -> DataFrame:
+    """Rejected lines, and accepted ones that a job cannot use for a ``reason`` of its own."""
+    parsed = parse_sales(lines).withColumn(REASON, F.coalesce(REASON, F.when(unusable, F.lit(reason))))
+    return one_row_per_line(rejected(parsed).select("file", "line_no", "line", REASON))
 
 
 def store_sale_records(lines: DataFrame) -> DataFrame:
@@ -105,10 +119,7 @@ def missing_sales_days(lines: DataFrame) -> DataFrame:
 
 def dated_sale_rejects(lines: DataFrame) -> DataFrame:
     """:func:`store_sale_rejects` and the lines whose date cannot be read."""
-    parsed = parse_sales(lines)
-    undated = F.when(lenient_date(F.get("fields", 0)).isNull(), F.lit("bad_date"))
-    bad = rejected(parsed.withColumn(REASON, F.coalesce(REASON, undated)))
-    return one_row_per_line(bad.select("file", "line_no", "line", REASON))
+    return _rejects_and(lines, lenient_date(F.get("fields", 0)).isNull(), "bad_date")
 
 
 def missing_sales_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:

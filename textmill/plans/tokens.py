@@ -42,14 +42,9 @@ def parse_dated_tokens(lines: DataFrame) -> DataFrame:
     ]).drop("_no_comma")
 
 
-def accepted_dated_tokens(lines: DataFrame) -> DataFrame:
-    """Accepted lines: ``file, line_no, date, tokens``; copies of a line are not removed here."""
-    return accepted(parse_dated_tokens(lines)).select("file", "line_no", "date", "tokens")
-
-
 def dated_tokens(lines: DataFrame) -> DataFrame:
     """Accepted lines: ``file, line_no, date, tokens``, one row per line."""
-    return one_row_per_line(accepted_dated_tokens(lines))
+    return one_row_per_line(accepted(parse_dated_tokens(lines)).select("file", "line_no", "date", "tokens"))
 
 
 def dated_token_rejects(lines: DataFrame) -> DataFrame:

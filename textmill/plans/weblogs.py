@@ -128,6 +128,25 @@ def hourly_request_counts(lines: DataFrame) -> DataFrame:
     return count_by_key(hours, "hour", "n_requests")
 
 
+def hourly_error_counts(lines: DataFrame) -> DataFrame:
+    """Requests and those with a status from 500 to 599 per UTC hour: ``hour, n_requests, n_errors``."""
+    parsed = parse_access_log(lines).filter(F.col("matched") & F.col("bytes").isNotNull())
+    failed = F.col("status").rlike(r"\A5[0-9]{2}\z")
+    timed = one_row_per_line(parsed.select("file", "line_no", request_instant(F.col("time_text")).alias("at"), failed.alias("failed")))
+    hours = timed.filter(F.col("at").isNotNull()).groupBy(utc_hour(F.col("at")).alias("hour"))
+    return hours.agg(F.count(F.lit(1)).alias("n_requests"), F.count(F.when(F.col("failed"), F.lit(1))).alias("n_errors"))
+
+
+def with_error_share(hours: DataFrame) -> DataFrame:
+    """Add ``error_share``, the part of an hour's requests that failed."""
+    return hours.withColumn("error_share", F.col("n_errors") / F.col("n_requests"))
+
+
+def hourly_server_errors(lines: DataFrame) -> DataFrame:
+    """Server errors per UTC hour of request time: ``hour, n_requests, n_errors, error_share``."""
+    return with_error_share(hourly_error_counts(lines))
+
+
 def timed_requests(lines: DataFrame) -> DataFrame:
     """Requests with a valid time: ``file, line_no, host, path, bytes, at``, one row per line."""
     timed = requests(lines).select("file", "line_no", "host", "path", "bytes", request_instant(F.col("time_text")).alias("at"))

@@ -62,6 +62,8 @@ def test_scan_delimited_types_fields_by_position(spark):
     lines = spark.createDataFrame([(" 1|Ann|x|+7|p|12.5|AUTO\t",), ("2|Bo",)], "line string")
     out = scan_delimited(lines, PIPE, {"key": (0, "string"), "nation": (3, "int"), "balance": (5, "double")})
     assert rows(out) == [("1", 7, 12.5), ("2", None, None)]
+    odd = spark.createDataFrame([("1|a|b| 7|p|NaN",), ("2|a|b|2147483648|p| 1e1 ",)], "line string")
+    assert rows(scan_delimited(odd, PIPE, {"nation": (3, "int"), "balance": (5, "double")})) == [(None, 10.0), (None, None)]
     sales = spark.createDataFrame([("d  t  Kids' Shoes  9.99",)], "line string")
     assert rows(scan_delimited(sales, TWO_OR_MORE_BLANKS, {"category": (2, "string")})) == [("Kids' Shoes",)]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import getpass
 import os
 
 import pytest
@@ -206,12 +207,20 @@ def test_output_guard_resolves_spellings_of_one_folder():
         ("/data/my input", "file:///data/my%20input/part-0.parquet", "file:///"),
         ("/data/in", "hdfs://nn:8020/data/in", "hdfs://nn:8020"),
         ("s3://b/in/out", "s3a://b/in", "file:///"),
+        ("in", f"hdfs://nn:8020/user/{getpass.getuser()}/in", "hdfs://nn:8020"),
+        ("hdfs://nn/data/in", "hdfs://nn:8020/data/in", "hdfs://nn:8020"),
+        ("hdfs:///data/in", "hdfs://nn:8020/data/in", "hdfs://nn:8020"),
+        ("hdfs:/data/in", "hdfs://nn:8020/data/in", "hdfs://nn:8020"),
+        ("hdfs://NN:8020/", "/data/in", "hdfs://nn:8020"),
+        ("/data/in/../in/", "/data/in", "file:///"),
     ]
     for output, source, default_fs in refused:
         with pytest.raises(UnsafeOutputPath):
             check_output_path(output, [source], default_fs)
     check_output_path("/data/in", ["hdfs://nn:8020/data/in"], "file:///")
     check_output_path("s3a://b/out", ["s3a://b/in"], "file:///")
+    check_output_path("hdfs://other/data/in", ["hdfs:///data/in"], "hdfs://nn:8020")
+    check_output_path("/data/in2", ["/data/in"], "hdfs://nn:8020")
 
 
 def test_single_file_output_is_sorted(spark, scratch_dir):

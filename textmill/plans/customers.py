@@ -18,7 +18,7 @@ from textmill.functions.numbers import exact_amount, finite_double, int32
 from textmill.operators.aggregates import count_avg_by_key, currency_sum_by_key
 from textmill.operators.filters import filter_open_range
 from textmill.operators.validate import accepted, rejected, validate_records
-from textmill.sources.delimited import PIPE, with_fields
+from textmill.sources.delimited import PIPE, typed_fields, with_fields
 from textmill.sources.lines import one_row_per_line, read_named_lines
 
 TABLE = "customer_lines"
@@ -34,8 +34,7 @@ def parse_customers(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     with_f = with_fields(lines.select("file", "line_no", "line", *keep), PIPE)
     typed = with_f.select(
         "file", "line_no", "line", *keep, "fields",
-        int32(F.get("fields", 3)).alias("nation"),
-        finite_double(F.get("fields", 5)).alias("balance"),
+        *typed_fields({"nation": (3, "int"), "balance": (5, "double")}),
     )
     return validate_records(typed, [
         ("too_few_fields", F.size("fields") < MIN_FIELDS),

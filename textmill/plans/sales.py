@@ -16,7 +16,7 @@ from textmill.functions.numbers import exact_amount, exact_decimal, finite_doubl
 from textmill.operators.aggregates import currency_sum_by_key
 from textmill.operators.runs import day_gaps
 from textmill.operators.validate import REASON, accepted, rejected, validate_records
-from textmill.sources.delimited import TWO_OR_MORE_BLANKS, with_fields
+from textmill.sources.delimited import TWO_OR_MORE_BLANKS, typed_fields, with_fields
 from textmill.sources.lines import one_row_per_line, read_named_lines
 
 TABLE = "store_sale_lines"
@@ -26,7 +26,7 @@ MIN_FIELDS = 6
 def parse_sales(lines: DataFrame) -> DataFrame:
     """Split sale lines into fields, type the amount, and give each line a reject reason or NULL."""
     with_f = with_fields(lines.select("file", "line_no", "line"), TWO_OR_MORE_BLANKS)
-    typed = with_f.withColumn("amount", finite_double(F.get("fields", 4)))
+    typed = with_f.select("*", *typed_fields({"amount": (4, "double")}))
     return validate_records(typed, [
         ("too_few_fields", F.size("fields") < MIN_FIELDS),
         ("bad_amount", F.col("amount").isNull()),

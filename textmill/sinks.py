@@ -9,9 +9,12 @@ job's inputs is refused before anything is written.
 
 from __future__ import annotations
 
+import getpass
 import os
+import posixpath
+import re
 from collections.abc import Iterable, Sequence
-from urllib.parse import quote, unquote, urlparse
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,21 +24,28 @@ class UnsafeOutputPath(ValueError):
     """The output path would overwrite or nest inside the job's own input."""
 
 
+# A scheme, an authority if two slashes follow, and an absolute path.
+_WITH_SCHEME = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*|)\Z", re.DOTALL)
+
+
 def _canonical(path: str, default_fs: str) -> tuple[str, str, str]:
-    """Scheme, authority and normalized path, as Hadoop resolves them.
+    """Scheme, host and normalized path of the place that Hadoop resolves ``path`` to.
 
-    A path without a scheme lies in the session's default file system.  The
-    connectors for one object store count as one scheme.
+    What a path leaves out comes from the default file system, where relative
+    paths start in the user's home folder.  The connectors for one object
+    store count as one scheme, and ports are left out: a file system may be
+    named with or without its usual one.
     """
-    parsed = urlparse(path if "://" in path or path.startswith("file:") else quote(path))
-    name = unquote(parsed.path)
-    scheme, authority = parsed.scheme, parsed.netloc
-    if not scheme:
-        default = urlparse(default_fs)
-        scheme, authority = default.scheme or "file", default.netloc
+    default = _WITH_SCHEME.match(default_fs)
+    default_scheme, default_host = (default[1].lower(), default[2] or "") if default else ("file", "")
+    found = _WITH_SCHEME.match(path)
+    scheme, host, name = (found[1].lower(), found[2] or "", unquote(found[3]) or "/") if found else (default_scheme, "", path)
     if scheme == "file":
         return ("file", "", os.path.realpath(os.path.abspath(name)))
-    return ("s3" if scheme in ("s3a", "s3n") else scheme, authority.lower(), os.path.normpath(name))
+    if not host and scheme == default_scheme:
+        host = default_host
+    name = os.path.normpath(posixpath.join("/user", getpass.getuser(), name))
+    return ("s3" if scheme in ("s3a", "s3n") else scheme, re.sub(r":[0-9]*\Z", "", host).lower(), "/" + name.lstrip("/"))
 
 
 def _default_fs() -> str:

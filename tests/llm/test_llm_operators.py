@@ -286,6 +286,24 @@ def test_language_model_learns_from_all_documents(spark):
     assert not np.array_equal(first.spread, second.spread)
 
 
+def test_word_chances_add_up_to_one_at_most(spark):
+    # Made-up texts whose words often begin alike, so that one word's subwords begin another's.
+    rng = random.Random(15)
+    known = ["the", "there", "theres", "a", "an", "and", "andante", "x", "xxxx", "xxxxxxxx", "1", "12", "123456"]
+    values = [" ".join(rng.choices(known, k=rng.randrange(1, 30))) for _ in range(80)]
+    model = lm_scoring.train_attention(docs_df(spark, values), BPE, 50256)
+    for context in ("", "the", "a there an", values[0]):
+        texts_ = [f"{context} {word}".strip() for word in known]
+        _, bounds, sums, subwords = next(lm_scoring.word_subwords(BPE).streams(pa.array(texts_)))
+        stream, first = lm_scoring.stream_of(subwords, sums[bounds], 50256)
+        shift = np.repeat(np.arange(len(known)), np.diff(bounds))
+        each, _ = lm_scoring.chances_by_parts(model, stream, first, sums[:-1] + shift, sums[1:] + shift, sums[bounds[1:]] + np.arange(len(known)))
+        _, bounds, sums, subwords = next(lm_scoring.word_subwords(BPE).streams(pa.array([context])))
+        _, end = lm_scoring.chances_by_parts(model, *lm_scoring.stream_of(subwords, sums[bounds], 50256), sums[:-1], sums[1:], sums[bounds[1:]])
+        last_words = np.cumsum([len(t.split()) for t in texts_]) - 1
+        assert 0.5 < each[last_words].sum() + end[0] <= 1 + 1e-4
+
+
 def test_language_model_beats_word_counts_on_unseen_documents(spark):
     rows = lm_scoring.document_scores(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).filter("held_out").collect()
     gain = sum(r.score - r.base_score for r in rows) / sum(r.n_tokens for r in rows)

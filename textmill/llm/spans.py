@@ -9,7 +9,7 @@ Hashes have 64 bits: two different words share one with a chance of about 2^-60.
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,9 @@ PASS_BYTES = 1 << 20
 _TRIM = getattr(ctypes.CDLL(None), "malloc_trim", lambda keep: None)
 
 
+_KEPT: dict[Callable[[], None], None] = {}
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (a bijection), so that near values become unrelated ones."""
     z = values.astype(np.uint64)
@@ -78,8 +81,18 @@ def flat_text(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return flat[at[0] : at[-1]], at - at[0]
 
 
-def passes(column: pa.Array | pa.ChunkedArray, size: int = PASS_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a string column into runs of whole rows of about `size` bytes: (first row, bytes, row offsets)."""
+def keep_until_other_work(forget: Callable[[], None]) -> None:
+    """Remember how to free what this worker keeps between tasks of one kind; the next task of another kind does so."""
+    _KEPT[forget] = None
+
+
+def passes(column: pa.Array | pa.ChunkedArray, size: int = PASS_BYTES, keep: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut a string column into runs of whole rows of about `size` bytes: (first row, bytes, row offsets).
+
+    Unless told to `keep` it, what other work left in this worker is freed first.
+    """
+    while _KEPT and not keep:
+        _KEPT.popitem()[0]()
     pa.default_memory_pool().release_unused()  # what earlier batches took
     _TRIM(0)
     flat, at = flat_text(column)

@@ -163,7 +163,7 @@ class SubwordEncoder:
 
     def _pieces(self, column: pa.Array):
         """(first row, row bounds among the pre-tokens, their hashes, text, starts, ends) for runs of rows."""
-        for row, data, at in passes(column, PASS_BYTES):
+        for row, data, at in passes(column, PASS_BYTES, keep=True):
             codes, at = code_points(data, at)
             codes, at, starts = self._split(codes, at)
             text = codes.tobytes().decode("utf-32-le", "surrogatepass")

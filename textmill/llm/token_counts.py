@@ -17,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmill.llm.spans import flat_text
+from textmill.llm.spans import flat_text, keep_until_other_work
 from textmill.llm.subwords import SubwordEncoder
 
 
 @lru_cache(1)
 def encoder(tokenizer: str) -> SubwordEncoder:
-    """This worker's encoder; it lives on between tasks, and with it what it has learnt."""
+    """This worker's encoder; it lives on between tasks that encode, and with it what it has learnt."""
+    keep_until_other_work(encoder.cache_clear)
     return SubwordEncoder(tokenizer)
 
 

@@ -6,12 +6,14 @@ each job documents; it shares no code with the library.
 
 from __future__ import annotations
 
+import bisect
 import collections
 import datetime as dt
 import json
 import math
 import re
 import struct
+import unicodedata
 from decimal import ROUND_HALF_EVEN, Decimal
 
 import pyarrow.parquet as pq
@@ -678,3 +680,99 @@ def machine_validation(tables_dir):
         out.append((machine, len(states), len(symbols), sum(len(to) > 1 for to in moves.values()),
                     sum((s, y) not in moves for s in states for y in symbols)))
     return out
+
+
+def host_peak_minutes(tables_dir):
+    by_host = collections.defaultdict(list)
+    for _, g in _requests(tables_dir):
+        if instant(g[1]):
+            by_host[g[0]].append(instant(g[1]))
+    minute = dt.timedelta(seconds=60)
+    out = []
+    for host, times in by_host.items():
+        times.sort()
+        n, at = max((bisect.bisect_left(times, at + minute) - bisect.bisect_left(times, at), -i) for i, at in enumerate(times))
+        out.append((host, n, times[-at]))
+    return out
+
+
+def sales_total_revisions(tables_dir):
+    loaded = loads(tables_dir, "store_sale_lines")
+    brought = collections.defaultdict(list)
+    for k, (reason, _, f) in sales_parsed(tables_dir).items():
+        if reason is None and lenient(f[0]):
+            brought[(_month(lenient(f[0])), f[3], _month(loaded[k]))].append(decimal_text(f[4]))
+    out = []
+    for (month, category, load_month), amounts in brought.items():
+        total = sum((sum(v) for k, v in brought.items() if k[:2] == (month, category) and k[2] <= load_month), Decimal(0))
+        out.append((month, category, load_month, len(amounts), float(sum(amounts)), float(total), money(total)))
+    return out
+
+
+def completed_weather_readings(tables_dir):
+    loaded = loads(tables_dir, "weather_lines")
+    days = collections.defaultdict(dict)
+    for k, line in lines(tables_dir, "weather_lines").items():
+        f = jsplit(jtrim(line), JAVA_WS + "+")
+        if len(f) < 7 or not re.fullmatch("[0-9]{8}", f[1]):
+            continue
+        try:
+            day = dt.date(int(f[1][:4]), int(f[1][4:6]), int(f[1][6:]))
+        except ValueError:
+            continue
+        for measure, text in (("max", f[5]), ("min", f[6])):
+            order, value = (loaded[k], utf8(k[0]), k[1]), None
+            if text != "-9999.0":
+                if decimal_text(text) is None or abs(float(decimal_text(text))) > 3.4e38:
+                    continue
+                value = f32(decimal_text(text))
+            held = days[(f[0], measure)].setdefault(day, (None, None))
+            if value is not None and (held[1] is None or order > held[0]):
+                days[(f[0], measure)][day] = (order, value)
+    out = []
+    for (station, measure), found in days.items():
+        known = {d: v for d, (_, v) in found.items() if v is not None}
+        for day, (_, value) in found.items():
+            gap = None
+            if value is None:
+                a, b = max((d for d in known if d < day), default=None), min((d for d in known if d > day), default=None)
+                if a and b:
+                    gap = (b - a).days
+                    value = known[a] + (known[b] - known[a]) * (day - a).days / gap
+            out.append((station, day, measure, value, gap))
+    return out
+
+
+def customer_identities(tables_dir):
+    loaded = loads(tables_dir, "customer_lines")
+    latest = {}
+    for r in sorted(customer_records(tables_dir), key=lambda r: (loaded[r[:2]], utf8(r[0]), r[1])):
+        latest[r[2]] = r
+    groups = {key: {key} for key in latest}
+    by_value = collections.defaultdict(list)
+    for key, r in latest.items():
+        name, address = ("".join(t.lower().split()) for t in (r[3], r[4]))
+        by_value[re.sub("[^0-9]", "", r[6])].append(key)
+        by_value[(name, address) if name and address else ""].append(key)
+    by_value.pop("", None)
+    for keys in by_value.values():
+        merged = set().union(*(groups[k] for k in keys))
+        for k in merged:
+            groups[k] = merged
+    return [(key, min(group, key=utf8), len(group)) for key, group in groups.items()]
+
+
+def console_search_index(tables_dir):
+    hits, records = collections.Counter(), set()
+    file, record = None, 0
+    for (f, _), line in sorted(lines(tables_dir, "record_log_lines").items()):
+        if f != file:
+            file, record = f, 0
+        if DELIM.fullmatch(line):
+            record += 1
+            continue
+        records.add((f, record))
+        kept = "".join(c if unicodedata.category(c)[0] in "LM" or unicodedata.category(c) == "Nd" else " " for c in line)
+        hits.update((word.lower(), f, record) for word in kept.split(" ") if word)
+    held = collections.Counter(word for word, _, _ in hits)
+    return [(w, f, r, n, held[w], n * math.log(len(records) / held[w])) for (w, f, r), n in hits.items()]

@@ -64,6 +64,11 @@ JOBS = [
     (weather.hot_cold_spells, "weather_lines", bf.hot_cold_spells, ()),
     (sales.missing_sales_days, "store_sale_lines", bf.missing_sales_days, ()),
     (packed.machine_validation, "packed_lines", bf.machine_validation, ()),
+    (weblogs.host_peak_minutes, "access_log_lines", bf.host_peak_minutes, ()),
+    (sales.sales_total_revisions, "store_sale_lines", bf.sales_total_revisions, (4, 5)),
+    (weather.completed_weather_readings, "weather_lines", bf.completed_weather_readings, (3,)),
+    (customers.customer_identities, "customer_lines", bf.customer_identities, ()),
+    (console.console_search_index, "record_log_lines", bf.console_search_index, (5,)),
 ]
 
 SIZES = ["sf0.01", "odd"]

@@ -15,10 +15,12 @@ import pytest
 from compare import assert_same_rows
 from pyspark.sql import functions as F
 
+from textmill.operators.groups import linked_groups
 from textmill.operators.prefix import exclusive_running_last
 from textmill.plans import console, customers, packed, sales, tokens, weather, weblogs
 from textmill.plans.job_sql import job_sql
 from textmill.reports import REPORTS, run_report
+from textmill.sinks import UnsafeOutputPath
 from textmill.sources.lines import read_line_table
 
 
@@ -30,6 +32,16 @@ def request(rng):
     return f'{host} - - [{local:%d/%b/%Y:%H:%M:%S} {zone}] "GET /{rng.choice("abc")} HTTP/1.1" {rng.choice([200, 503])} {rng.randrange(99)}'
 
 
+def busy_request(rng):
+    at = dt.datetime(2024, 3, 9, 22, 58) + dt.timedelta(seconds=rng.choice([1, 20, 60]) * rng.randrange(12))
+    return f'{rng.choice(["crawler", "crawler", "h1"])} - - [{at:%d/%b/%Y:%H:%M:%S} +0000] "GET /a HTTP/1.1" 200 1'
+
+
+def namesake(rng):
+    name, phone = rng.choice(["Ann Å", "ann  å", "Bo", "Cy", ""]), rng.choice(["11-22", "(11) 22", "33", "", *map(str, range(60, 90))])
+    return f"{rng.randrange(60)}|{name}|{rng.choice(['', *(f'{i} Road' for i in range(30))])}|7|{phone}|5|AUTO"
+
+
 def customer(rng):
     return f"{rng.choice(['1', '2', '02'])}|Ann|{rng.choice(['1 Road', 'Öst 2'])}|7|11|{rng.choice(['5', '5.0', '-0.0', '0'])}|AUTO{rng.choice(['', '|', '|c'])}"
 
@@ -66,6 +78,11 @@ CASES = {
     "console_message_patterns": (console.console_message_patterns, "record_log_lines", console_line, ()),
     "token_associations": (tokens.token_associations, "dated_token_lines", token_line, (5,)),
     "machine_validation": (packed.machine_validation, "packed_lines", packed_line, ()),
+    "host_peak_minutes": (weblogs.host_peak_minutes, "access_log_lines", busy_request, ()),
+    "sales_total_revisions": (sales.sales_total_revisions, "store_sale_lines", sale, (4, 5)),
+    "completed_weather_readings": (weather.completed_weather_readings, "weather_lines", weather_line, (3,)),
+    "customer_identities": (customers.customer_identities, "customer_lines", namesake, ()),
+    "console_search_index": (console.console_search_index, "record_log_lines", console_line, (5,)),
 }
 
 
@@ -147,3 +164,28 @@ def test_rejects_name_undated_lines(spark):
     weather_lines = spark.createDataFrame([("f", 1, "7 20230230 1 2 3 M 5"), ("f", 2, "7 20230228 1 2 3 M 5")], "file string, line_no long, line string")
     got = weather.weather_rejects(weather_lines, need_day=True).collect()
     assert sorted((r.line_no, r.measure, r.reason) for r in got) == [(1, None, "bad_date"), (2, "max", "bad_number")]
+
+
+def test_linked_groups_of_chains_and_stars(spark):
+    rng = random.Random(9)
+    links = [(f"{i:03}", f"{i + 1:03}") for i in range(40)] + [("500", str(i)) for i in range(501, 560)] + [("900", "900")]
+    links += [(str(rng.randrange(600, 700)), str(rng.randrange(600, 700))) for _ in range(60)]
+    groups = {n: {n} for pair in links for n in pair}
+    for a, b in links:
+        for n in (merged := groups[a] | groups[b]):
+            groups[n] = merged
+    got = {r.node: r.group for r in linked_groups(spark.createDataFrame(links, "a string, b string"), "a", "b").collect()}
+    assert got == {n: min(g) for n, g in groups.items() if len(g) > 1}
+
+
+def test_search_reads_only_the_words_folder(spark, scratch_dir):
+    write_lines(spark, scratch_dir, "record_log_lines", console_line, 5)
+    index = console.console_search_index(read_line_table(spark, f"{scratch_dir}/record_log_lines.parquet"))
+    console.write_search_index(index, f"{scratch_dir}/index")
+    found = console.search_console(spark, f"{scratch_dir}/index", "TASK")
+    expected = index.filter("word = 'task'").orderBy(F.desc("weight"), "file", "record_no").collect()
+    assert expected and [tuple(r) for r in found.collect()] == [tuple(r) for r in expected]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(shelf" in plan and "EqualTo(word,task)" in plan
+    with pytest.raises(UnsafeOutputPath):
+        console.write_search_index(index, f"{scratch_dir}/record_log_lines.parquet/index")

@@ -9,17 +9,23 @@ messages by wording.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textmill.functions.patterns import TIMESTAMP_LINE, header_instant
 from textmill.functions.text import full_match
 from textmill.operators.prefix import exclusive_running_last
+from textmill.sinks import check_output_path
 from textmill.sources.lines import one_row_per_line, read_named_lines
 from textmill.sources.records import BLOCK_LINES, number_records, record_sizes, scan_pattern_records
 
 TABLE = "record_log_lines"
 MAX_RECORD_BYTES = 4096
+# A word of the search index, and the number of folders that its words are spread over.
+WORD = r"[\p{L}\p{M}\p{Nd}]+"
+INDEX_SHELVES = 64
 # A whole run of non-blank characters that holds a digit; written so that long runs without one are read once.
 WORD_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
@@ -102,6 +108,50 @@ def console_message_patterns(lines: DataFrame) -> DataFrame:
     )
 
 
+def console_search_index(lines: DataFrame) -> DataFrame:
+    """For every word the records that hold it: ``word, file, record_no, n_hits, n_records, weight``.
+
+    Words are runs of letters, marks and digits in lower case.  ``weight`` is the
+    word's hits in the record times the logarithm of how rare the word is among
+    all records, so a word that every record holds weighs nothing.  Words never
+    cross lines, so no record is put together for this.
+    """
+    body = number_records(lines, TIMESTAMP_LINE).filter(~F.col("is_delimiter"))
+    n_all = body.select("file", "record_no").distinct().agg(F.count(F.lit(1)).cast("double")).scalar()
+    words = body.select("file", "record_no", F.explode(F.regexp_extract_all("line", F.lit(WORD), F.lit(0))).alias("word"))
+    hits = words.groupBy(F.lower("word").alias("word"), "file", "record_no").agg(F.count(F.lit(1)).alias("n_hits"))
+    held = hits.groupBy("word").agg(F.count(F.lit(1)).alias("n_records"))
+    weight = F.col("n_hits") * F.log(n_all / F.col("n_records"))
+    return hits.join(held, "word").select("word", "file", "record_no", "n_hits", "n_records", weight.alias("weight"))
+
+
+def _shelf(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(INDEX_SHELVES)).cast("int")
+
+
+def write_search_index(index: DataFrame, path: str, inputs: Sequence[str] = ()) -> None:
+    """Store an index so that a search reads only the folder of its word, and there only the blocks near it.
+
+    ``inputs`` are the paths that the index was made from; an output that overlaps one is refused.
+    """
+    check_output_path(path, [*index.inputFiles(), *inputs])
+    shelved = index.withColumn("shelf", _shelf(F.col("word")))
+    order = ["shelf", "word", "file", "record_no"]  # by range, so that a word of very many records is many tasks
+    shelved.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").partitionBy("shelf").parquet(path)
+
+
+def search_console(spark: SparkSession, path: str, word: str) -> DataFrame:
+    """The records that hold ``word`` in an index at ``path``, most telling ones first."""
+    shelf = spark.range(1).select(_shelf(F.lit(word.lower()))).first()[0]
+    found = spark.read.parquet(path).filter((F.col("shelf") == shelf) & (F.col("word") == word.lower()))
+    return found.drop("shelf").orderBy(F.desc("weight"), "file", "record_no")
+
+
+def console_search_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`console_search_index` over the console line table in ``tables_dir``."""
+    return console_search_index(read_named_lines(spark, tables_dir, TABLE))
+
+
 def console_message_patterns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """:func:`console_message_patterns` over the console line table in ``tables_dir``."""
     return console_message_patterns(read_named_lines(spark, tables_dir, TABLE))

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textmill.functions.numbers import exact_amount, finite_double, int32
 from textmill.operators.aggregates import count_avg_by_key, currency_sum_by_key
 from textmill.operators.filters import filter_open_range
+from textmill.operators.groups import linked_groups
 from textmill.operators.validate import accepted, rejected, validate_records
 from textmill.sources.delimited import PIPE, typed_fields, with_fields
 from textmill.sources.lines import one_row_per_line, read_named_lines
@@ -122,6 +123,41 @@ def customer_history(lines: DataFrame) -> DataFrame:
     return changes.select("cust_key", *DETAILS, "valid_from", closed.alias("valid_to"))
 
 
+def customer_identities(lines: DataFrame) -> DataFrame:
+    """Customer keys that probably mean the same person: ``cust_key, group_key, n_customers``.
+
+    Keys belong together, directly or through others, if their latest details
+    have the same phone digits, or the same name and address but for case and
+    white space.  ``group_key`` is the smallest key of the group.  Needs the load
+    time of each line and the session's checkpoint folder.
+
+    Each value links its customers to its smallest one, so a phone that very many
+    share gives as many links as customers.
+    """
+    good = accepted(parse_customers(lines, ["loaded_at"]))
+    details = F.struct("loaded_at", "file", "line_no", *[F.get("fields", i).alias(name) for name, i in (("name", 1), ("address", 2), ("phone", 4))])
+    latest = good.groupBy(F.get("fields", 0).alias("cust_key")).agg(F.max(details).alias("_d")).select("cust_key", "_d.*")
+
+    def plain(text: str) -> Column:
+        return F.regexp_replace(F.lower(text), r"(?U)\s", "")
+
+    digits = F.regexp_replace("phone", "[^0-9]", "")
+    both = F.when((plain("name") != "") & (plain("address") != ""), F.concat_ws("|", F.lit("n"), plain("name"), plain("address")))
+    values = F.array_compact(F.array(F.when(digits != "", F.concat(F.lit("p"), digits)), both))
+    marked = latest.select("cust_key", values.alias("values")).checkpoint()
+    held = marked.select("cust_key", F.explode("values").alias("value"))
+    first = held.groupBy("value").agg(F.min("cust_key").alias("first"), F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    links = held.join(first, "value").select("cust_key", "first")
+    grouped = marked.select("cust_key").join(linked_groups(links, "cust_key", "first"), F.col("cust_key") == F.col("node"), "left").select(
+        "cust_key", F.coalesce("group", "cust_key").alias("group_key"))
+    return grouped.join(grouped.groupBy("group_key").agg(F.count(F.lit(1)).alias("n_customers")), "group_key").select("cust_key", "group_key", "n_customers")
+
+
+def customer_identities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`customer_identities` over the customer line table in ``tables_dir``."""
+    return customer_identities(read_named_lines(spark, tables_dir, TABLE))
+
+
 def customer_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """:func:`customer_history` over the customer line table in ``tables_dir``."""
     return customer_history(read_named_lines(spark, tables_dir, TABLE))

@@ -13,7 +13,7 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 FRAGMENTS = ("packed_record_fields", "console_lines_numbered", "weather_reading_texts", "temperature_readings",
-             "accepted_sales", "accepted_customers", "dated_tokens")
+             "accepted_sales", "accepted_customers", "dated_tokens", "timed_requests")
 
 
 def job_sql(name: str) -> str:

@@ -8,11 +8,14 @@ decimal sums rendered with the ``#.00`` pattern.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textmill.functions.dates import lenient_date, month_text
 from textmill.functions.numbers import exact_amount, exact_decimal, finite_double
+from textmill.functions.render import currency_text
 from textmill.operators.aggregates import currency_sum_by_key
 from textmill.operators.runs import day_gaps
 from textmill.operators.validate import REASON, accepted, rejected, validate_records
@@ -23,9 +26,12 @@ TABLE = "store_sale_lines"
 MIN_FIELDS = 6
 
 
-def parse_sales(lines: DataFrame) -> DataFrame:
-    """Split sale lines into fields, type the amount, and give each line a reject reason or NULL."""
-    with_f = with_fields(lines.select("file", "line_no", "line"), TWO_OR_MORE_BLANKS)
+def parse_sales(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Split sale lines into fields, type the amount, and give each line a reject reason or NULL.
+
+    ``keep`` names further columns of ``lines`` to carry along.
+    """
+    with_f = with_fields(lines.select("file", "line_no", "line", *keep), TWO_OR_MORE_BLANKS)
     typed = with_f.select("*", *typed_fields({"amount": (4, "double")}))
     return validate_records(typed, [
         ("too_few_fields", F.size("fields") < MIN_FIELDS),
@@ -107,6 +113,31 @@ def monthly_category_sales(lines: DataFrame) -> DataFrame:
     return currency_sum_by_key(dated.filter(F.col("month").isNotNull()), ["month", "category"], "amount_exact")
 
 
+def sales_total_revisions(lines: DataFrame) -> DataFrame:
+    """How late files change months already reported: each month's sales per category after every month of loading.
+
+    Columns ``month, category, load_month, n_sales, change, total, total_text``:
+    what that month of loading brought, and the total of all that was loaded by
+    its end.  Needs the load time of each line.  Months are in UTC.
+    """
+    good = accepted(parse_sales(lines, ["loaded_at"]))
+    loaded_on = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86_400).cast("int"))
+    sold = one_row_per_line(good.select(
+        "file", "line_no", month_text(lenient_date(F.get("fields", 0))).alias("month"), F.get("fields", 3).alias("category"),
+        month_text(loaded_on).alias("load_month"), exact_amount(F.get("fields", 4)).alias("amount_exact")))
+    loads = sold.filter(F.col("month").isNotNull()).groupBy("month", "category", "load_month").agg(
+        F.count(F.lit(1)).alias("n_sales"), F.sum("amount_exact").alias("_change"))
+    so_far = Window.partitionBy("month", "category").orderBy("load_month").rowsBetween(Window.unboundedPreceding, 0)
+    totals = loads.withColumn("_total", F.sum("_change").over(so_far))
+    return totals.select("month", "category", "load_month", "n_sales", F.col("_change").cast("double").alias("change"),
+                         F.col("_total").cast("double").alias("total"), currency_text(F.col("_total")).alias("total_text"))
+
+
+def sales_total_revisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`sales_total_revisions` over the sale line table in ``tables_dir``."""
+    return sales_total_revisions(read_named_lines(spark, tables_dir, TABLE))
+
+
 def missing_sales_days(lines: DataFrame) -> DataFrame:
     """Days without any sale between two days with sales of the same store: ``store, first_day, last_day, n_days``.
 

@@ -192,6 +192,24 @@ def cut_by_gap(timed: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
+def host_peak_minutes(lines: DataFrame, seconds: int = 60, block_seconds: int = 3600) -> DataFrame:
+    """The most requests each host made within any 60 seconds, and when these began: ``host, peak_requests, peak_start``.
+
+    A window opens at each request and holds all of the host's requests until
+    ``seconds`` later, that instant left out; of equally full ones the earliest
+    counts.  Requests are first counted per second.  Seconds are then laid out
+    in blocks of time that also hold the start of the next block, so even a host
+    that never pauses is many small groups.
+    """
+    per_second = timed_requests(lines).groupBy("host", F.unix_seconds("at").alias("_at")).agg(F.count(F.lit(1)).alias("_n"))
+    own, reached = (F.floor((F.col("_at") - back) / block_seconds) for back in (0, seconds - 1))
+    laid_out = per_second.select("host", "_at", "_n", own.alias("_own"), F.explode(F.array_distinct(F.array(own, reached))).alias("_block"))
+    ahead = Window.partitionBy("host", "_block").orderBy("_at").rangeBetween(0, seconds - 1)
+    windows = laid_out.withColumn("_held", F.sum("_n").over(ahead)).filter(F.col("_own") == F.col("_block"))
+    fullest = windows.groupBy("host").agg(F.max(F.struct("_held", (-F.col("_at")).alias("_since"))).alias("_peak"))
+    return fullest.select("host", F.col("_peak._held").alias("peak_requests"), F.timestamp_seconds(-F.col("_peak._since")).alias("peak_start"))
+
+
 def top_hosts(lines: DataFrame, n: int = TOP_HOSTS) -> DataFrame:
     """The ``n`` hosts with the most requests, ties broken by host bytes: ``rank, host, n_requests``.
 
@@ -258,6 +276,11 @@ def host_sessions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return host_sessions(read_named_lines(spark, tables_dir, TABLE))
 
 
+def host_peak_minutes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`host_peak_minutes` over the access log line table in ``tables_dir``."""
+    return host_peak_minutes(read_named_lines(spark, tables_dir, TABLE))
+
+
 def top_hosts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """:func:`top_hosts` over the access log line table in ``tables_dir``."""
     return top_hosts(read_named_lines(spark, tables_dir, TABLE))

@@ -51,6 +51,12 @@ REPORTS: dict[str, Report] = {
                                  ("n_both", "n_a", "n_b", "lift")),
     "hot_cold_spells": Report(weather.hot_cold_spells, partial(weather.weather_rejects, need_day=True),
                               ("station", "label", "first_day"), ("last_day", "n_days", "extreme")),
+    "host_peak_minutes": Report(weblogs.host_peak_minutes, weblogs.access_log_rejects, ("host",), ("peak_requests", "peak_start")),
+    "customer_identities": Report(customers.customer_identities, customers.customer_rejects, ("cust_key",), ("group_key", "n_customers")),
+    "completed_weather_readings": Report(weather.completed_weather_readings, partial(weather.weather_rejects, need_day=True),
+                                         ("station", "day", "measure"), ("value", "gap_days")),
+    "sales_total_revisions": Report(sales.sales_total_revisions, sales.dated_sale_rejects, ("month", "category", "load_month"),
+                                    ("n_sales", "change", "total", "total_text")),
     "missing_sales_days": Report(sales.missing_sales_days, sales.dated_sale_rejects, ("store", "first_day"), ("last_day", "n_days")),
     "machine_validation": Report(packed.machine_validation, partial(packed.packed_record_rejects, min_fields=packed.TRANSITION_FIELDS),
                                  ("machine",), ("n_states", "n_symbols", "n_ambiguous", "n_missing")),

@@ -69,7 +69,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1,
         sizes, tokens = np.concatenate(lengths), np.concatenate(flat).astype("<u4")
         at = np.cumsum(sizes) - sizes
         doc, start, length, sequence, offset = pack_lengths(sizes, capacity)
-        raw = memoryview(tokens).cast("B")
+        raw = tokens.tobytes()  # slices of a view would keep the whole of it alive in Arrow
         begins = ((at[doc] + start) * 4).tolist()
         blobs = pa.array([raw[b : b + n] for b, n in zip(begins, (length * 4).tolist(), strict=True)], pa.binary())
         columns = [pa.concat_arrays(ids).take(pa.array(doc)), *(pa.array(x, pa.int64()) for x in (start, length, sizes[doc], first + sequence, offset)), blobs]

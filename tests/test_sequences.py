@@ -188,4 +188,4 @@ def test_search_reads_only_the_words_folder(spark, scratch_dir):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(shelf" in plan and "EqualTo(word,task)" in plan
     with pytest.raises(UnsafeOutputPath):
-        console.write_search_index(index, f"{scratch_dir}/record_log_lines.parquet/index")
+        console.write_search_index(index, f"{scratch_dir}/record_log_lines.parquet/index", [f"{scratch_dir}/record_log_lines.parquet"])

@@ -4,7 +4,8 @@
   deliberate ``mapInPandas``);
 * aggregations combine partially before their exchange;
 * every window has a partition key (the top-k ranking runs over ten rows);
-* scans read no more than ``file, line_no, line``.
+* scans read no more than ``file, line_no, line``, and the load time only
+  where the result depends on it.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pytest
 from conftest import data_dir
 from test_jobs_match_brute_force import JOBS
 
-from textmill.plans import console, weblogs
+from textmill.plans import console, customers, sales, weather, weblogs
 from textmill.sources.lines import read_named_lines
 
 EXTRA = [
@@ -23,6 +24,7 @@ EXTRA = [
     (weblogs.approx_distinct_hosts, "access_log_lines"),
     (weblogs.approx_host_request_counts, "access_log_lines"),
 ]
+BY_LOAD_TIME = (customers.customer_history, sales.sales_total_revisions, weather.completed_weather_readings)
 CASES = [(job, table) for job, table, _, _ in JOBS] + EXTRA
 
 
@@ -41,7 +43,7 @@ def test_plan_properties(spark, capsys, job, table):
         assert "MapInPandas" not in plan
     for schema in re.findall(r"ReadSchema: struct<([^>]*)>", plan):
         columns = {c.split(":")[0] for c in schema.split(",")}
-        assert columns <= {"file", "line_no", "line"}, schema
+        assert columns - {"file", "line_no", "line"} == ({"loaded_at"} if job in BY_LOAD_TIME else set()), schema
     finals = re.findall(r"HashAggregate\(keys=\[[^\]]*\], functions=\[(\w+)\(", plan)
     if any(f not in ("partial",) and not f.startswith("partial_") for f in finals):
         assert "partial_" in plan

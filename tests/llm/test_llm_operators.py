@@ -272,6 +272,19 @@ def test_language_model_scores_do_not_depend_on_which_counts_are_joined(spark, m
     assert got == pytest.approx(want, rel=1e-9)
 
 
+def trained(spark, values: list, **options):
+    """The attention model of these texts."""
+    encoded = lm_scoring.encode_words(docs_df(spark, values).selectExpr("xxhash64(doc_id, text) as seed", "text"), BPE)
+    return lm_scoring.train_attention(encoded, lm_scoring.count_words_and_pairs(encoded, 50256).filter("pairs"), BPE, 50256, **options)
+
+
+def test_language_model_scores_do_not_depend_on_how_rows_are_dealt(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "TASK_WINDOWS", 16)
+    docs = docs_df(spark, ODD + texts(16, 300))
+    one, eight = ({r.doc_id: r.score for r in lm_scoring.score_texts(docs.repartition(n), BPE).collect()} for n in (1, 8))
+    assert one == pytest.approx(eight, rel=1e-6)
+
+
 def test_language_model_learns_from_all_documents(spark):
     values = texts(14, 80)
     tokenizer = Tokenizer.from_file(BPE)
@@ -280,7 +293,7 @@ def test_language_model_learns_from_all_documents(spark):
         for word in WORD.findall(text):
             np.add.at(counts, tokenizer.encode(" " + word, add_special_tokens=False).ids, 1)
         counts[50256] += 1
-    first, second = (lm_scoring.train_attention(docs_df(spark, own), BPE, 50256, rows=2) for own in (values, [*values[:-1], values[0]]))
+    first, second = (trained(spark, own, first_windows=2) for own in (values, [*values[:-1], values[0]]))
     smooth = counts + 0.05
     assert np.allclose(first.own, np.log(smooth / np.bincount(first.classes, smooth)[first.classes]), atol=1e-5)
     assert not np.array_equal(first.spread, second.spread)
@@ -291,7 +304,7 @@ def test_word_chances_add_up_to_one_at_most(spark):
     rng = random.Random(15)
     known = ["the", "there", "theres", "a", "an", "and", "andante", "x", "xxxx", "xxxxxxxx", "1", "12", "123456"]
     values = [" ".join(rng.choices(known, k=rng.randrange(1, 30))) for _ in range(80)]
-    model = lm_scoring.train_attention(docs_df(spark, values), BPE, 50256)
+    model = trained(spark, values)
     for context in ("", "the", "a there an", values[0]):
         texts_ = [f"{context} {word}".strip() for word in known]
         _, bounds, sums, subwords = next(lm_scoring.word_subwords(BPE).streams(pa.array(texts_)))

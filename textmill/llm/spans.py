@@ -86,15 +86,20 @@ def keep_until_other_work(forget: Callable[[], None]) -> None:
     _KEPT[forget] = None
 
 
+def free_memory(keep: bool = False) -> None:
+    """Give back what earlier batches took and, unless told to `keep` it, what other work left in this worker."""
+    while _KEPT and not keep:
+        _KEPT.popitem()[0]()
+    pa.default_memory_pool().release_unused()
+    _TRIM(0)
+
+
 def passes(column: pa.Array | pa.ChunkedArray, size: int = PASS_BYTES, keep: bool = False) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of whole rows of about `size` bytes: (first row, bytes, row offsets).
 
     Unless told to `keep` it, what other work left in this worker is freed first.
     """
-    while _KEPT and not keep:
-        _KEPT.popitem()[0]()
-    pa.default_memory_pool().release_unused()  # what earlier batches took
-    _TRIM(0)
+    free_memory(keep)
     flat, at = flat_text(column)
     row, rows = 0, len(at) - 1
     while row < rows:

@@ -17,7 +17,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from textmill.llm import archives, lm_scoring, near_duplicates, nearest_vectors, packing, pieces, quality_rules, token_counts, toxicity, url_filters
+from textmill.llm import archives, lm_scoring, near_duplicates, nearest_vectors, packing, pieces, quality_rules, subwords, token_counts, toxicity, url_filters
 from textmill.llm.components import connected_components
 from textmill.llm.token_counts import tokenizer_file
 
@@ -56,6 +56,14 @@ def test_token_counts_are_the_tokenizers(spark):
         assert got[i] == (len((text or "").encode()), tokens, tokens > 512)
 
 
+def test_token_counts_outlast_the_workers_memory(monkeypatch):
+    """More distinct words than a worker remembers at once: it starts anew amid the texts."""
+    monkeypatch.setattr(subwords, "CACHE_SIZE", 64)
+    tokenizer, encoder = Tokenizer.from_file(BPE), subwords.SubwordEncoder(BPE)
+    for value in texts(5, 40):
+        assert encoder.counts(pa.array([value])).tolist() == [len(tokenizer.encode(value, add_special_tokens=False).ids)]
+
+
 def test_packing_places_every_id_once(spark):
     values = ODD + texts(2, 60, 400)
     tokenizer = Tokenizer.from_file(BPE)

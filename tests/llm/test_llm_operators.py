@@ -17,8 +17,9 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from textmill.llm import archives, lm_scoring, near_duplicates, nearest_vectors, packing, pieces, quality_rules, subwords, token_counts, toxicity, url_filters
+from textmill.llm import archives, lm_scoring, near_duplicates, nearest_vectors, packing, pieces, quality_rules, similar_sets, subwords, token_counts, toxicity, url_filters
 from textmill.llm.components import connected_components
+from textmill.llm.spans import HashTable
 from textmill.llm.token_counts import tokenizer_file
 
 BPE = tokenizer_file("byte_bpe_50k.json")
@@ -147,6 +148,31 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(component) and kept.columns == ["doc_id", "text", "score", "class"]
 
 
+def test_similar_sets_meet_in_a_quarter_of_their_shingles():
+    rng = np.random.default_rng(4)
+    for size in [*range(1, 40), 300]:
+        first = rng.choice(2**60, size, replace=False).astype(np.uint64) + np.uint64(1)
+        second = first[size // 4 :]
+        common = HashTable(size)
+        common.put(first[::2], rng.permutation(np.arange(len(first[::2]))) + 1)
+        found, owner = similar_sets.prefixes(np.concatenate([np.sort(first), np.sort(second)]), np.array([0, size, size + len(second)]), common)
+        assert set(found[owner == 0]) & set(found[owner == 1]) and len(found) <= (size + len(second)) / 4 + 2
+
+
+def test_long_texts_are_told_apart_beside_a_short_one():
+    """A shingle that texts of all lengths have doesn't link them."""
+    rng = np.random.default_rng(5)
+    sets = [rng.choice(2**60, size, replace=False).astype(np.uint64) for size in (5, 1000, 1000, 1300, 70)]
+    sets.append(sets[1][:800])
+    links = similar_sets.possible_links(np.array([len(x) for x in sets]), [similar_sets.parity_sketch(x) for x in sets])
+    assert links.tolist() == [[1, 5]]
+
+
+def test_copies_of_one_text_are_no_candidates():
+    rows = pa.RecordBatch.from_arrays([pa.array([1, 1, 2, 2, 2]), pa.array([7, 7, 7, 7, 8])], ["shingle", "class"])
+    assert [x["docs"] for batch in near_duplicates._shared(iter([rows, rows.slice(4)])) for x in batch.to_pylist()] == [[7, 8]]
+
+
 def test_one_row_of_each_group_stays_when_ids_repeat(spark):
     near, far, other = "a b c d e f g h i j k l m n o p q r s t u v w x y z", "one two three four five six seven", "red green blue"
     rows = [(1, near), (1, near), (2, far), (2, near + " end"), (3, near), (3, None), (4, other), (4, far), (4, other.upper()), (5, near), (5, near), (None, near), (6, ""), (6, "")]

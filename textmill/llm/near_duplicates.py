@@ -3,8 +3,9 @@
 The join is exact up to 64-bit hash collisions and runs in three readings of the texts:
 
 1. each text's set size, set hash and parity sketch; equal sets become one class;
-2. PartEnum signatures; texts that share one are compared by sketch, which rules
-   out most pairs but never a similar one;
+2. the rarest quarter of each set, in which similar sets always meet; classes that
+   share one of these shingles are compared by sketch, which rules out most pairs
+   but never a similar one;
 3. the full sets of what is left, compared exactly within candidate clusters.
 
 No pair list grows with the square of a group: each step passes on only as many
@@ -23,49 +24,73 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from textmill.llm.components import connected_components, stored
-from textmill.llm.similar_sets import forest, parity_sketch, possible_links, set_hashes, shingle_sets, signatures, similar_pairs
+from textmill.llm.similar_sets import forest, parity_sketch, possible_links, prefixes, set_hashes, shingle_sets, similar_pairs
 from textmill.llm.spans import HashTable, passes
 
-#: Texts with one signature that are compared by sketch at once; those of larger groups are left to the exact step as they are.
+#: Classes with one shingle that are compared by sketch at once; those of larger groups are left to the exact step as they are.
 GROUP = 2048
 #: Sets that the exact step compares at once; larger clusters are compared block by block.
 BLOCK = 512
 #: Rows of document ids (below 100 MB) that are broadcast to the texts; more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
-#: Signatures per task of the shuffle that brings equal ones together.
-TASK_SIGNATURES = 1_000_000
+#: Shingles, of which a quarter moves, per task of the shuffle that brings equal ones together.
+TASK_SHINGLES = 3_000_000
+#: Common shingles that are ranked last; this bounds what is broadcast, and any ranking finds all links.
+COMMON = 1 << 17
+#: Shingles counted at once to find common ones: those in at least COMMON_TEXTS texts and a thousandth of them.
+COUNTED, COMMON_TEXTS = 1 << 22, 8
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's set in short; the last text of a run also holds the shingles that are common in that run."""
     for batch in batches:
+        counted, texts = [], 0
         for row, data, at in passes(batch.column(1)):
             sets, bounds = shingle_sets(data, at)
             sketches = [parity_sketch(sets[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(at) - 1), pa.array(np.diff(bounds)), pa.array(set_hashes(sets, bounds).view(np.int64)), pa.array(sketches, pa.binary())], ["doc_id", "n_shingles", "class", "sketch"])
-
-
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen = HashTable(1 << 17, np.int8)  # equal sets of one task sign once
-    for batch in batches:
-        for row, data, at in passes(batch.column(1)):
-            sets, bounds = shingle_sets(data, at)
-            hashes, first = np.unique(set_hashes(sets, bounds), return_index=True)
-            new = (hashes != 0) & (seen.get(np.maximum(hashes, np.uint64(1)), 0) == 0)
-            if seen.size + new.sum() > seen.capacity:
-                seen.clear()
-            if new.sum() <= seen.capacity:
-                seen.put(hashes[new], np.ones(new.sum(), np.int8))
-            chosen = np.sort(first[new])
-            counts = np.diff(bounds)[chosen]
-            where = np.arange(counts.sum()) + np.repeat(bounds[chosen] - (np.cumsum(counts) - counts), counts)
-            found, owner = signatures(sets[where], np.concatenate([[0], np.cumsum(counts)]))
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), batch.column(0).slice(row, len(at) - 1).take(pa.array(chosen[owner]))], ["signature", "doc_id"])
+            counted.append(sets)
+            texts += len(at) - 1
+            found, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+            if row + len(at) - 1 == len(batch) or sum(map(len, counted)) > COUNTED:
+                found, times = np.unique(np.concatenate(counted), return_counts=True)
+                often = times >= max(COMMON_TEXTS, texts / 1000)
+                found, times = found[often], times[often]
+                counted, texts = [], 0
+            ends = pa.array(np.append(np.zeros(len(at) - 1), len(found)), pa.int32())
+            common = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["shingle", "n"]))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(at) - 1), pa.array(np.diff(bounds)), pa.array(set_hashes(sets, bounds).view(np.int64)), pa.array(sketches, pa.binary()), common], ["doc_id", "n_shingles", "class", "sketch", "common"])
+
+
+def _first_shingles(texts: DataFrame, common: np.ndarray) -> DataFrame:
+    """The first quarter of each text's set, with `common` shingles (most common first) ranked last: columns class, shingle."""
+    ranked = texts.sparkSession.sparkContext.broadcast(common)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks = HashTable(len(ranked.value) + 1)
+        ranks.put(ranked.value, np.arange(len(ranked.value), 0, -1))
+        seen = HashTable(1 << 17, np.int8)  # equal sets of one task sign once
+        for batch in batches:
+            for _, data, at in passes(batch.column(0)):
+                sets, bounds = shingle_sets(data, at)
+                hashes, first = np.unique(set_hashes(sets, bounds), return_index=True)
+                new = (hashes != 0) & (seen.get(np.maximum(hashes, np.uint64(1)), 0) == 0)
+                if seen.size + new.sum() > seen.capacity:
+                    seen.clear()
+                if new.sum() <= seen.capacity:
+                    seen.put(hashes[new], np.ones(new.sum(), np.int8))
+                chosen = first[new]
+                counts = np.diff(bounds)[chosen]
+                where = np.arange(counts.sum()) + np.repeat(bounds[chosen] - (np.cumsum(counts) - counts), counts)
+                found, owner = prefixes(sets[where], np.concatenate([[0], np.cumsum(counts)]), ranks)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[new][owner].view(np.int64)), pa.array(found.view(np.int64))], ["class", "shingle"])
+
+    return texts.select("text").mapInArrow(sign, "class long, shingle long")
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows in order of signature, the documents of each one that has several: columns docs, whole."""
+    """From rows in order of shingle and class, the distinct texts (by class) of each shingle that several have: columns docs, whole."""
     kept_keys, kept_docs = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    cut = False  # whether earlier documents of the first kept signature are already passed on
+    cut = False  # whether earlier texts of the first kept shingle are already passed on
 
     def groups(keys: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
         cuts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]])) if len(keys) else np.zeros(1, np.int64)
@@ -81,8 +106,10 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = np.concatenate([kept_keys, batch.column(0).to_numpy()])
         docs = np.concatenate([kept_docs, batch.column(1).to_numpy()])
+        new = np.append(True, (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1]))[: len(keys)]  # copies in several tasks
+        keys, docs = keys[new], docs[new]
         last = int(np.searchsorted(keys, keys[-1]))
-        if len(keys) - last > GROUP:  # a very common signature: chain its documents in parts that overlap by one
+        if len(keys) - last > GROUP:  # a very common shingle: chain its texts in parts that overlap by one
             yield groups(keys[:last], docs[:last])
             yield pa.RecordBatch.from_arrays([pa.array([docs[last:].tolist()], pa.list_(pa.int64())), pa.array([False])], ["docs", "whole"])
             kept_keys, kept_docs, cut = keys[-1:], docs[-1:], True
@@ -146,17 +173,18 @@ def _grouped(docs: DataFrame) -> DataFrame:
     Of each component one class is chosen, among those that hold its smallest id.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = stored(texts.mapInArrow(_describe, "doc_id long, n_shingles long, class long, sketch binary"), "sets")
+    described = stored(texts.mapInArrow(_describe, "doc_id long, n_shingles long, class long, sketch binary, common array<struct<shingle: long, n: long>>"), "sets")
     known = described.filter("n_shingles > 0 and doc_id is not null")
     classes = stored(known.groupBy("class").agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")), "classes")
     total = known.agg(F.sum("n_shingles")).first()[0] or 0
 
-    signed = texts.filter("doc_id is not null").mapInArrow(_sign, "signature long, doc_id long")
-    tasks = max(1, -(-total // TASK_SIGNATURES))
-    shared = signed.repartition(tasks, "signature").sortWithinPartitions("signature").mapInArrow(_shared, "docs array<long>, whole boolean")
+    common = described.select(F.inline("common")).groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COMMON).toArrow()
+    signed = _first_shingles(texts.filter("doc_id is not null"), common["shingle"].to_numpy().view(np.uint64))
+    tasks = max(1, -(-total // TASK_SHINGLES))
+    shared = signed.select("shingle", "class").repartition(tasks, "shingle").sortWithinPartitions("shingle", "class").mapInArrow(_shared, "docs array<long>, whole boolean")
     groups = stored(shared.distinct(), "groups")
 
-    members = groups.select(F.xxhash64("docs", "whole").alias("group"), "whole", F.explode("docs").alias("doc_id")).join(known.select("doc_id", "class", "n_shingles", "sketch"), "doc_id")
+    members = groups.select(F.xxhash64("docs", "whole").alias("group"), "whole", F.explode("docs").alias("class")).join(classes.select("class", "n_shingles", "sketch"), "class")
     ordered = members.select("group", "whole", "class", "n_shingles", "sketch").repartition("group").sortWithinPartitions("group")
     clusters = connected_components(ordered.mapInArrow(_candidates, "a long, b long")).withColumnsRenamed({"node": "class", "component": "cluster"})
 

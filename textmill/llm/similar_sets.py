@@ -1,4 +1,4 @@
-"""Numpy work on word-shingle sets: the sets, their PartEnum signatures, parity sketches and exact similarities.
+"""Numpy work on word-shingle sets: the sets, the elements to compare first, parity sketches and exact similarities.
 
 All limits below follow from one threshold: sets are similar when their
 intersection is at least 3/4 of their union.  Sets of a and b elements that are
@@ -10,23 +10,11 @@ from __future__ import annotations
 
 import numpy as np
 
-from textmill.llm.spans import mix, span_hashes, window_hashes
+from textmill.llm.spans import HashTable, mix, span_hashes, window_hashes
 
 SHINGLE = 5
 
 
-def _bands(largest: int) -> np.ndarray:
-    """The upper ends of size bands, so that similar sets lie in one band or in neighbouring ones."""
-    ends, low = [0], 1
-    while low <= largest:
-        ends.append(4 * low // 3)
-        low = ends[-1] + 1
-    return np.array(ends)
-
-
-BANDS = _bands(1 << 40)
-
-
 def shingle_sets(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct five-word shingles as sorted hashes, and where each set begins.
 
@@ -58,44 +46,22 @@ def set_hashes(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, mix(sums[bounds[1:]] - sums[bounds[:-1]] + sizes), np.uint64(0))
 
 
-def signatures(sets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """PartEnum signatures of the sets, and the set that each belongs to.
+def prefixes(sets: np.ndarray, bounds: np.ndarray, common: HashTable) -> tuple[np.ndarray, np.ndarray]:
+    """The first quarter of each set (one element more), and the set that each element belongs to.
 
-    For each size band the hashed feature domain is cut into more parts than
-    similar sets of that band can have differing elements, so at least one part
-    holds the same elements in both.  A signature is a part with its elements.
-    Empty parts say nothing; where a set fills too few parts to be sure of a
-    common one, it also takes part in a finer cut of the domain, and so on.
+    Elements are in order of their rank in `common` (0 if absent), then of hash.
+    A set has at least 3/4 of its elements in common with a similar one, so the
+    first element that both have is among these in both, whatever the ranks are.
+    Ranking common elements last keeps sets apart that share little else.
     """
     sizes = np.diff(bounds)
-    own = np.searchsorted(BANDS, sizes)
-    found, owners = [], []
-    for step in (0, 1):
-        band = own + step
-        top = BANDS[band]
-        # A set joins the next band's cut if a similar set can lie there.
-        active = np.flatnonzero((sizes > 0) & ((step == 0) | (4 * sizes // 3 > BANDS[own])))
-        partner = np.minimum(4 * sizes // 3, top)
-        differing = (sizes + partner) // 7
-        level = 0
-        while len(active):
-            parts = (np.maximum(top[active] * 63 // 200 + 1, 1) << (2 * level)).astype(np.uint64)
-            parts = np.where(top[active] < 4, np.uint64(1 << (2 * level)), parts)
-            counts = sizes[active]
-            where = np.arange(counts.sum()) + np.repeat(bounds[active] - (np.cumsum(counts) - counts), counts)
-            elements, owner = sets[where], np.repeat(np.arange(len(active)), counts)
-            part = ((elements >> np.uint64(32)) * np.repeat(parts, counts)) >> np.uint64(32)
-            first = np.ones(len(part), bool)
-            first[1:] = (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])
-            first = np.flatnonzero(first)
-            salt = mix((band[active] * 64 + level + 1).astype(np.uint64))
-            content = np.add.reduceat(mix(elements), first)
-            found.append(mix(content ^ mix(part[first] + salt[owner[first]])))
-            owners.append(active[owner[first]])
-            filled = np.bincount(owner[first], minlength=len(active))
-            active = active[filled <= differing[active]]
-            level += 1
-    return np.concatenate(found) if found else np.zeros(0, np.uint64), np.concatenate(owners) if owners else np.zeros(0, np.int64)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    rank = common.get(sets, 0).astype(np.int64)
+    if rank.any():
+        sets = sets[np.argsort(owner << 32 | rank, kind="stable")]
+    wanted = np.where(sizes > 0, sizes - (3 * sizes + 3) // 4 + 1, 0)
+    first = np.arange(len(sets)) - np.repeat(bounds[:-1], sizes) < np.repeat(wanted, sizes)
+    return sets[first], owner[first]
 
 
 def sketch_bits(size: int) -> int:
@@ -112,18 +78,22 @@ def parity_sketch(elements: np.ndarray) -> bytes:
 def possible_links(sizes: np.ndarray, sketches: list[bytes]) -> np.ndarray:
     """Pairs (two columns of positions) of sets that their sizes and sketches don't rule out as similar.
 
-    Sketches are folded to the shortest one's length, which keeps their bound.
+    Sketches of similar sets are equally long, or one is twice as long and is
+    folded to the other's length, which keeps their bound.
     """
-    least = min(map(len, sketches))
-    folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(x, np.uint8).reshape(-1, least), 0) for x in sketches])
-    folded = np.ascontiguousarray(folded).view(np.uint64)
-    out = []
-    for i in range(len(sizes) - 1):
-        apart = np.bitwise_count(folded[i + 1 :] ^ folded[i]).sum(1, dtype=np.int64)
-        both = sizes[i + 1 :] + sizes[i]
-        near = i + 1 + np.flatnonzero((7 * apart <= both) & (4 * np.minimum(sizes[i + 1 :], sizes[i]) >= 3 * np.maximum(sizes[i + 1 :], sizes[i])))
-        out.append(np.stack([np.full(len(near), i), near], 1))
-    return np.concatenate(out) if out else np.zeros((0, 2), np.int64)
+    lengths = np.array([len(x) for x in sketches])
+    out = [np.zeros((0, 2), np.int64)]
+    for least in np.unique(lengths).tolist():
+        own = np.flatnonzero(lengths == least)
+        among = np.append(own, np.flatnonzero(lengths == 2 * least))
+        folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(sketches[k], np.uint8).reshape(-1, least), 0) for k in among.tolist()])
+        folded, size = np.ascontiguousarray(folded).view(np.uint64), sizes[among]
+        for i in range(min(len(own), len(among) - 1)):
+            fits = np.flatnonzero(4 * np.minimum(size[i + 1 :], size[i]) >= 3 * np.maximum(size[i + 1 :], size[i])) + i + 1
+            apart = np.bitwise_count(folded[fits] ^ folded[i]).sum(1, dtype=np.int64)
+            near = among[fits[7 * apart <= size[fits] + size[i]]]
+            out.append(np.stack([np.full(len(near), among[i]), near], 1))
+    return np.concatenate(out)
 
 
 def forest(count: int, pairs: np.ndarray) -> np.ndarray:

@@ -333,6 +333,21 @@ def test_language_model_learns_from_all_documents(spark):
     assert not np.array_equal(first.spread, second.spread)
 
 
+def test_language_model_attends_to_every_document(spark):
+    # Made-up texts; swapping two words of one leaves all counts of words and of neighbours as they are.
+    first, second = "a the a of a and a", "a of a the a and a"
+    assert Counter(zip(first.split(), first.split()[1:])) == Counter(zip(second.split(), second.split()[1:]))
+
+    def spread(changed: int | None) -> np.ndarray:
+        rows = [(i, second if i == changed else first) for i in range(12)]
+        encoded = lm_scoring.encode_words(spark.createDataFrame(rows, "id long, text string").selectExpr("xxhash64(id) as seed", "text"), BPE)
+        return lm_scoring.train_attention(encoded, lm_scoring.count_words_and_pairs(encoded, 50256).filter("pairs"), BPE, 50256, first_windows=0).spread
+
+    same = spread(None)
+    assert np.array_equal(same, spread(None))
+    assert not any(np.array_equal(same, spread(i)) for i in (0, 3, 7, 11))
+
+
 def test_word_chances_add_up_to_one_at_most(spark):
     # Made-up texts whose words often begin alike, so that one word's subwords begin another's.
     rng = random.Random(15)

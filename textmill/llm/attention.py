@@ -51,7 +51,7 @@ class AttentionModel:
         if len(cut):
             scores[cut] = np.where(np.arange(WINDOW) < first[cut][:, :, None], np.float32(-60), scores[cut])
         np.exp(np.minimum(scores, 30, out=scores), out=scores)
-        scores /= scores.sum(2, keepdims=True)
+        scores /= (scores.reshape(-1, WINDOW) @ np.ones(WINDOW, np.float32)).reshape(-1, STEP, 1)
         return scores, np.matmul(scores, values)
 
     def log_probabilities(self, subwords: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,17 +140,23 @@ def from_counts(begins_word: np.ndarray, follow: Callable[[np.ndarray, np.ndarra
     return AttentionModel(inputs, classes, own, begins, small(INPUTS, WIDTH), small(INPUTS, WIDTH), small(INPUTS, WIDTH), np.zeros(WINDOW, np.float32), direct, np.zeros((WIDTH, CLASSES), np.float32))
 
 
-def _row_sums(rows: np.ndarray, change: np.ndarray) -> np.ndarray:
-    """The sum of the changes to each input's row."""
-    return np.stack([np.bincount(rows.ravel(), column, INPUTS) for column in change.reshape(-1, WIDTH).T], 1)
+def _cells(rows: np.ndarray) -> np.ndarray:
+    """Where the cells of these inputs' rows are in a flat table."""
+    return (rows.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).ravel()
+
+
+def _cell_sums(cells: np.ndarray, change: np.ndarray) -> np.ndarray:
+    """The sum of the changes to each cell of a table with a row for each input."""
+    return np.bincount(cells, change.ravel(), INPUTS * WIDTH).reshape(INPUTS, WIDTH)
 
 
 class Fitting:
     """Fits a copy of a model's attention to windows of documents."""
 
-    def __init__(self, model: AttentionModel, rate: float = 0.01):
+    def __init__(self, model: AttentionModel, rate: float = 0.01, block: int = 256):
+        """rate is the size of a step, block how many windows one step learns from."""
         self.tables = {x: getattr(model, x).copy() for x in FITTED}
-        self.model, self.rate, self.steps = replace(model, **self.tables), rate, 0
+        self.model, self.rate, self.block, self.steps = replace(model, **self.tables), rate, block, 0
         self.means, self.squares = ({k: np.zeros_like(v) for k, v in self.tables.items()} for _ in range(2))
 
     def fit(self, windows: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> None:
@@ -160,23 +166,28 @@ class Fitting:
         in it, and sizes how many of the subwords to predict belong to the document.
         """
         model = self.model
-        for at in range(0, len(windows), 256):
-            block, here = windows[at : at + 256], sizes[at : at + 256]
-            ids, target = model.inputs[block[:, :-1]], model.classes[block[:, WINDOW - STEP + 1 :]]
+        for at in range(0, len(windows), self.block):
+            block, here = windows[at : at + self.block], sizes[at : at + self.block]
+            ids, target = np.take(model.inputs, block[:, :-1]), np.take(model.classes, block[:, WINDOW - STEP + 1 :]).ravel()
             asked, inside = ids[:, WINDOW - STEP :], np.arange(STEP) < here[:, None]
-            keys, values = model.key[ids], model.value[ids]
-            weights, gathered = model.attend(model.query[asked], keys, values, np.repeat(begins[at : at + 256, None], STEP, 1))
-            logits = gathered @ model.spread + model.direct[asked]
-            p = np.exp(logits - logits.max(2, keepdims=True))
-            p /= p.sum(2, keepdims=True)
-            p[np.arange(len(p))[:, None], np.arange(STEP), target] -= 1
-            p *= inside[:, :, None] / np.float32(here.sum())
+            queries, keys, values = np.take(model.query, asked, 0), np.take(model.key, ids, 0), np.take(model.value, ids, 0)
+            weights, gathered = model.attend(queries, keys, values, np.repeat(begins[at : at + self.block, None], STEP, 1))
+            gathered = gathered.reshape(-1, WIDTH)
+            p = gathered @ model.spread
+            p += np.take(model.direct, asked.ravel(), 0)
+            np.exp(np.minimum(p, 60, out=p), out=p)
+            share = inside.ravel() / np.float32(here.sum())
+            p *= (share / (p @ np.ones(CLASSES, np.float32)))[:, None]
+            p[np.arange(len(p)), target] -= share
             slope = p @ model.spread.T
-            by_weight = np.matmul(slope, values.transpose(0, 2, 1))
-            by_score = weights * (by_weight - (weights * by_weight).sum(2, keepdims=True))
-            changes = {"spread": gathered.reshape(-1, WIDTH).T @ p.reshape(-1, CLASSES), "distance": np.bincount(_BACK.ravel(), by_score.sum(0).ravel(), WINDOW)}
-            for name, rows, change in (("query", asked, np.matmul(by_score, keys)), ("key", ids, np.matmul(by_score.transpose(0, 2, 1), model.query[asked])), ("value", ids, np.matmul(weights.transpose(0, 2, 1), slope))):
-                changes[name] = _row_sums(rows, change)
+            by_score = np.matmul(slope.reshape(-1, STEP, WIDTH), values.transpose(0, 2, 1))
+            by_score -= np.einsum("ij,ij->i", slope, gathered).reshape(-1, STEP, 1)
+            by_score *= weights
+            changes = {"spread": gathered.T @ p, "distance": np.bincount(_BACK.ravel(), by_score.sum(0).ravel(), WINDOW)}
+            cells = _cells(ids)
+            changes["query"] = _cell_sums(_cells(asked), np.matmul(by_score, keys))
+            changes["key"] = _cell_sums(cells, np.matmul(by_score.transpose(0, 2, 1), queries))
+            changes["value"] = _cell_sums(cells, np.matmul(weights.transpose(0, 2, 1), slope.reshape(-1, STEP, WIDTH)))
             self.steps += 1
             for name, change in changes.items():
                 change = change.astype(np.float32)

@@ -27,11 +27,14 @@ from textmill.llm.token_counts import tokenizer_file
 
 #: At most so many frequent words have their counts sent to every worker; the counts of all others are joined by a shuffle.
 FREQUENT = 1 << 19
-#: Windows that the attention is first fitted to (about; all in a small corpus), before it is refined on a tenth of all.
+#: Windows that the attention is first fitted to (about; all in a small corpus), before it is refined on all.
 FIRST_WINDOWS = 1 << 17
-RATE, SHARE = 0.002, 0.1
-#: Windows that one task refines the attention on; the mean of what the tasks reach is the model.
-TASK_WINDOWS = 1 << 15
+#: How the attention is refined: the size of a step, and the windows that it learns from.
+RATE, BLOCK = 0.002, 512
+#: Windows that one task refines the attention on (about); the mean of what the tasks reach is the model.
+TASK_WINDOWS = 1 << 18
+#: Subwords of a text that go to one task together, and windows that are laid out at once there.
+SPAN, PASS_WINDOWS = 16 * STEP, 1 << 14
 #: Subwords that one numpy pass works on; a longer text is a pass of its own.
 PASS_SUBWORDS = 1 << 18
 #: How byte-level vocabularies write a blank, with which the first subword of each word begins.
@@ -166,11 +169,12 @@ def count_words_and_pairs(texts: DataFrame, end_id: int) -> DataFrame:
     return texts.select("ids").mapInArrow(count, "pairs boolean, key long, n long").groupBy("pairs", "key").agg(F.sum("n").alias("n"))
 
 
-def choose_windows(texts: DataFrame, share: float, end_id: int) -> DataFrame:
-    """About this share of the windows of encoded texts: columns place (their random order), begin, size, ids.
+def choose_spans(texts: DataFrame, share: float, end_id: int) -> DataFrame:
+    """About this share of the spans of encoded texts, all from 1 on: columns place (their random order), opens, size, ids.
 
-    Which ones depends on the column seed and on where they lie in their text, not
-    on how rows are dealt over tasks.
+    A span is up to SPAN subwords to predict, with those just before them; opens
+    tells that it begins its text, and ids has 3 bytes for each subword.  Which ones are chosen depends on the column
+    seed and on where they lie in their text, not on how rows are dealt over tasks.
     """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,37 +184,53 @@ def choose_windows(texts: DataFrame, share: float, end_id: int) -> DataFrame:
                 begins = sums[bounds]
                 stream, _ = stream_of(subwords, begins, end_id)
                 sizes = np.diff(begins) + 1  # the end is predicted too
-                counts = -(-sizes // STEP)
+                counts = -(-sizes // SPAN)
                 owner = np.repeat(np.arange(len(sizes)), counts)
-                before = STEP * (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts))
+                before = SPAN * (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts))
                 place = mix(seeds[row + owner] ^ mix(before + 1)) >> np.uint64(11)
                 chosen = np.flatnonzero(place < share * 2**53)
                 owner, before, place = owner[chosen], before[chosen], place[chosen]
-                at = begins[owner] + owner + before
-                ids = stream[np.clip(at[:, None] + np.arange(STEP - WINDOW, STEP + 1), 0, len(stream) - 1)]
+                size = np.minimum(sizes[owner] - before, SPAN)
+                lead = np.where(before > 0, WINDOW - STEP, 0)
+                at = np.concatenate([[0], np.cumsum(lead + size + 1)])
+                ids = stream[np.arange(at[-1]) + np.repeat(begins[owner] + owner + before - lead - at[:-1], np.diff(at))].astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(place.astype(np.int64)), pa.array(np.maximum(WINDOW - STEP - before, 0)), pa.array(np.minimum(sizes[owner] - before, STEP)),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1) * (WINDOW + 1), pa.int32()), pa.array(ids.ravel(), pa.int32()))], ["place", "begin", "size", "ids"])
-
-    return texts.select("seed", "ids").mapInArrow(choose, "place long, begin long, size long, ids array<int>")
-
-
-def _fit(model: AttentionModel, windows: pa.Table, rate: float) -> Fitting:
-    """Fit the attention to windows in their random order."""
-    fitting, windows = Fitting(model, rate), windows.sort_by("place").combine_chunks()
-    if windows.num_rows:
-        ids = windows["ids"].chunk(0).flatten().to_numpy().reshape(-1, WINDOW + 1)
-        fitting.fit(ids, windows["begin"].to_numpy(), windows["size"].to_numpy())
-    return fitting
+                    pa.array(place.astype(np.int64)), pa.array(before == 0), pa.array(size.astype(np.int32)),
+                    pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer((3 * at).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(ids.view(np.uint8).reshape(-1, 4)[:, :3]))])], ["place", "opens", "size", "ids"])
+
+    return texts.select("seed", "ids").mapInArrow(choose, "place long, opens boolean, size int, ids binary")
+
+
+def _fit(model: AttentionModel, spans: pa.Table, **options) -> tuple[Fitting, int]:
+    """Fit the attention to all windows of some spans, in random order; also how many there are."""
+    fitting, spans = Fitting(model, **options), spans.sort_by("place").combine_chunks()
+    if not spans.num_rows:
+        return fitting, 0
+    place, opens, size = (spans[x].to_numpy() for x in ("place", "opens", "size"))
+    data = np.frombuffer(b"".join(spans["ids"].to_pylist()), np.uint8).reshape(-1, 3)
+    stream = np.pad(data, ((0, 0), (0, 1))).view(np.int32).ravel()
+    lead = np.where(opens, 0, WINDOW - STEP)
+    lengths = lead + size + 1
+    counts = -(-size // STEP)
+    owner = np.repeat(np.arange(len(size)), counts)
+    before = STEP * (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts))
+    order = np.argsort(mix(place[owner].astype(np.uint64) ^ mix(before + 1)), kind="stable")
+    owner, before = owner[order], before[order]
+    at = (np.cumsum(lengths) - lengths + lead)[owner] + before
+    begins, sizes = np.where(opens[owner] & (before == 0), WINDOW - STEP, 0), np.minimum(size[owner] - before, STEP)
+    for low in range(0, len(at), PASS_WINDOWS):
+        here = slice(low, low + PASS_WINDOWS)
+        fitting.fit(stream[np.clip(at[here, None] + np.arange(STEP - WINDOW, STEP + 1), 0, len(stream) - 1)], begins[here], sizes[here])
+    return fitting, len(at)
 
 
 def train_attention(texts: DataFrame, pairs: DataFrame, tokenizer: str, end_id: int, first_windows: int = FIRST_WINDOWS) -> AttentionModel:
     """Train on encoded texts (columns seed, ids), given how often they have each pair of subwords (key, n).
 
     The attention is first fitted to about `first_windows` windows.  From there
-    tasks refine it on a tenth of all windows, each on a share of its own, and the
-    mean of what they reach is the model.  It does not depend on how rows are
-    dealt over tasks.
+    tasks refine it on all windows, each on a share of its own, and the mean of
+    what they reach is the model.  It does not depend on how rows are dealt over
+    tasks.
     """
 
     def follow(last: np.ndarray, following: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
@@ -228,16 +248,16 @@ def train_attention(texts: DataFrame, pairs: DataFrame, tokenizer: str, end_id:
     begins_word = np.array([vocabulary.id_to_token(i).startswith(BLANK) for i in range(vocabulary.get_vocab_size())])
     begins_word[end_id] = True
     total = (pairs.agg(F.sum("n")).first()[0] or 0) / STEP
-    start = _fit(from_counts(begins_word, follow), choose_windows(texts, first_windows / max(total, 1), end_id).toArrow(), 0.01).model
+    start = _fit(from_counts(begins_word, follow), choose_spans(texts, first_windows / max(total, 1), end_id).toArrow())[0].model
     common = texts.sparkSession.sparkContext.broadcast(start)
 
-    def refine(windows: pa.Table) -> pa.Table:
-        reached = _fit(common.value, windows, RATE).tables
-        flat = np.concatenate([reached[x].ravel() for x in FITTED]).astype(float)
-        return pa.table([np.arange(len(flat) + 1), np.append(flat, 1) * windows.num_rows], ["place", "value"])
+    def refine(spans: pa.Table) -> pa.Table:
+        fitting, windows = _fit(common.value, spans, rate=RATE, block=BLOCK)
+        flat = np.concatenate([fitting.tables[x].ravel() for x in FITTED]).astype(float)
+        return pa.table([np.arange(len(flat) + 1), np.append(flat, 1) * windows], ["place", "value"])
 
-    tasks = int(total * SHARE / TASK_WINDOWS) + 1
-    dealt = choose_windows(texts, SHARE, end_id).withColumn("task", F.col("place") % tasks).repartition(tasks, "task")
+    tasks = int(total / TASK_WINDOWS) + 1
+    dealt = choose_spans(texts, 1, end_id).withColumn("task", F.col("place") % tasks).repartition(tasks, "task")
     means = dealt.groupBy("task").applyInArrow(lambda windows: refine(windows), "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")["value"].to_numpy()
     if not len(means):
         return start

@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from textmill.llm import archives, lm_scoring, near_duplicates, nearest_vectors, packing, pieces, quality_rules, similar_sets, subwords, token_counts, toxicity, url_filters
 from textmill.llm.components import connected_components
-from textmill.llm.spans import HashTable
+from textmill.llm.spans import HashTable, flat_text
 from textmill.llm.token_counts import tokenizer_file
 
 BPE = tokenizer_file("byte_bpe_50k.json")
@@ -148,6 +148,44 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(component) and kept.columns == ["doc_id", "text", "score", "class"]
 
 
+def test_each_of_many_near_copies_is_compared_a_few_times(spark, monkeypatch):
+    """The work for a text doesn't grow with the number of its near copies, and a single text between two kinds still links them."""
+    compared, exact = spark.sparkContext.accumulator(0), near_duplicates._exact_links
+
+    def counting(rows):
+        compared.add(len(rows))
+        return exact(rows)
+
+    monkeypatch.setattr(near_duplicates, "_exact_links", counting)
+    kind = lambda low, new: " ".join([f"w{k}" for k in range(low)] + [f"{new}{k}" for k in range(low, 80)])
+    values = [f"{kind(80, 'v')} x{k}" for k in range(2000)] + [kind(70, "v")] + [f"{kind(64, 'v')} x{k}" for k in range(300)] + [f"{kind(20, 'u')} x{k}" for k in range(200)]
+    got = {r.doc_id: r.component_id for r in near_duplicates.similar_documents(docs_df(spark, values)).collect()}
+    assert got == {k: 0 if k < 2301 else 2301 for k in range(len(values))}
+    assert len(values) <= compared.value < 3 * len(values)
+
+
+def test_sets_of_a_large_cluster_match_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    rng, values = np.random.default_rng(7), [[f"w{k}" for k in range(60)]]
+    for _ in range(90):  # each text replaces a stretch of words of an earlier one
+        words, at, size = list(values[rng.integers(len(values))]), rng.integers(50), rng.integers(2, 7)
+        words[at : at + size] = [f"v{x}" for x in rng.integers(10**6, size=size)]
+        values.append(words)
+    data, at = flat_text(pa.array([" ".join(x) for x in values]))
+    sets, bounds = similar_sets.shingle_sets(data, at)
+    classes = similar_sets.set_hashes(sets, bounds).view(np.int64).tolist()
+    component = list(classes)
+    shingles = [set(sets[a:b].tolist()) for a, b in itertools.pairwise(bounds.tolist())]
+    for a, b in itertools.combinations(range(len(values)), 2):
+        if 100 * len(shingles[a] & shingles[b]) >= 75 * len(shingles[a] | shingles[b]):
+            low, high = sorted((component[a], component[b]))
+            component = [low if c == high else c for c in component]
+    clusters = spark.createDataFrame([(k, c, min(classes)) for k, c in enumerate(classes)], "doc_id long, class long, cluster long")
+    found = near_duplicates._similar_classes(docs_df(spark, [" ".join(x) for x in values]).select("doc_id", "text"), clusters)
+    got = {r.node: r.component for r in found.collect()}
+    assert [got.get(c, c) for c in classes] == component and 3 < len(set(component)) < 80
+
+
 def test_similar_sets_meet_in_a_quarter_of_their_shingles():
     rng = np.random.default_rng(4)
     for size in [*range(1, 40), 300]:

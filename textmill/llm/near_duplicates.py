@@ -6,7 +6,9 @@ The join is exact up to 64-bit hash collisions and runs in three readings of the
 2. the rarest quarter of each set, in which similar sets always meet; classes that
    share one of these shingles are compared by sketch, which rules out most pairs
    but never a similar one;
-3. the full sets of what is left, compared exactly within candidate clusters.
+3. the full sets of what is left, compared exactly within candidate clusters.  The
+   sets of a large cluster first meet one of them and a few others; only those that
+   this leaves unconnected are compared with all.
 
 No pair list grows with the square of a group: each step passes on only as many
 links as connect its documents.
@@ -27,9 +29,9 @@ from textmill.llm.components import connected_components, stored
 from textmill.llm.similar_sets import forest, parity_sketch, possible_links, prefixes, set_hashes, shingle_sets, similar_pairs
 from textmill.llm.spans import HashTable, passes
 
-#: Classes with one shingle that are compared by sketch at once; those of larger groups are left to the exact step as they are.
+#: Classes with one shingle that are compared by sketch at once; larger groups are joined and compared part by part.
 GROUP = 2048
-#: Sets that the exact step compares at once; larger clusters are compared block by block.
+#: Sets that the exact step compares at once (twice as many where two blocks meet); larger clusters are compared block by block.
 BLOCK = 512
 #: Rows of document ids (below 100 MB) that are broadcast to the texts; more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
@@ -133,24 +135,47 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidate_links(table: pa.Table) -> pa.RecordBatch:
-    groups, classes, sizes, whole = (table[x].to_numpy() for x in ("group", "class", "n_shingles", "whole"))
+    groups, classes, sizes = (table[x].to_numpy() for x in ("group", "class", "n_shingles"))
     sketches = table["sketch"].to_pylist()
     cuts = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1], [True]])) if len(groups) else np.zeros(1, np.int64)
     links = [np.zeros((0, 2), np.int64)]
     for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
         own, first = np.unique(classes[a:b], return_index=True)
-        if len(own) < 2:
-            continue
-        if whole[a]:
-            pairs = forest(len(own), possible_links(sizes[a + first], [sketches[a + k] for k in first.tolist()]))
-        else:
-            pairs = np.stack([np.zeros(len(own) - 1, np.int64), np.arange(1, len(own))], 1)
-        links.append(own[pairs])
+        if len(own) > 1:
+            links.append(own[forest(len(own), possible_links(sizes[a + first], [sketches[a + k] for k in first.tolist()]))])
     return pa.RecordBatch.from_arrays([*map(pa.array, np.concatenate(links).T)], ["a", "b"])
 
 
+def _meetings(members: DataFrame, size: int) -> DataFrame:
+    """`members` (with columns class, cluster, settled) and the cells that each takes part in: column cells.
+
+    Any two members of a cluster share a cell, unless both are settled.  A cell
+    has about 2 * `size` members at most.  Clusters of settled members only are left out.
+    """
+    blocks = lambda which: F.ceil(F.count_if(which) / size).cast("int")
+    sizes = members.groupBy("cluster").agg(blocks(~F.col("settled")).alias("open"), blocks(F.col("settled")).alias("rest")).filter("open > 0")
+    place = lambda count: F.pmod(F.xxhash64("class"), F.greatest(count, F.lit(1))).cast("int")
+    own = F.when(F.col("settled"), F.col("open") + place(F.col("rest"))).otherwise(place(F.col("open")))
+    met = F.sequence(F.lit(0), F.col("open") - 1 + F.when(F.col("settled"), 0).otherwise(F.col("rest")))
+    cells = F.transform(met, lambda other: F.xxhash64("cluster", F.least("own", other), F.greatest("own", other)))
+    return members.join(sizes, "cluster").withColumn("own", own).select(*members.columns, cells.alias("cells"))
+
+
+def _large_groups(groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """Groups (columns group, class) in which the classes of large groups meet all those of similar size.
+
+    Large groups mostly overlap, so those with common classes are taken together.
+    """
+    chained = connected_components(groups.select(F.col("docs")[0].alias("a"), F.explode("docs").alias("b"))).withColumnRenamed("node", "class")
+    # Similar sets have at most 4/3 of each other's elements, so they are in one step of 1.4 or in adjacent ones.
+    step = F.floor(F.log("n_shingles") / F.log(F.lit(1.4)))
+    sized = chained.join(classes.select("class", "n_shingles"), "class").withColumn("step", F.explode(F.array(step, step + 1)))
+    members = sized.select("class", F.xxhash64("component", "step").alias("cluster"), F.lit(False).alias("settled"))
+    return _meetings(members, GROUP // 2).select(F.explode("cells").alias("group"), "class")
+
+
 def _exact_links(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links that connect the similar sets of one cluster, or of two blocks of it."""
+    """Links that connect the similar sets of one cell."""
     classes = rows["class"].to_numpy()
     pairs = forest(len(rows), similar_pairs([np.frombuffer(x, np.uint64) for x in rows["elements"]]))
     return pd.DataFrame({"a": classes[pairs[:, 0]], "b": classes[pairs[:, 1]]})
@@ -164,7 +189,39 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = batch.slice(row, len(at) - 1)
             right = np.flatnonzero(set_hashes(sets, bounds).view(np.int64) == rows.column("class").to_numpy())
             blobs = pa.array([sets[bounds[k] : bounds[k + 1]].tobytes() for k in right.tolist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([*(rows.column(x).take(pa.array(right)) for x in ("cluster", "blocks", "class")), blobs], ["cluster", "blocks", "class", "elements"])
+            yield pa.RecordBatch.from_arrays([*(rows.column(x).take(pa.array(right)) for x in ("class", "cells")), blobs], ["class", "cells", "elements"])
+
+
+def _similar_links(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Links that connect the similar sets of each cell, given the text (doc_id) that stands for each class and the class's cells."""
+    if members.count() <= BROADCAST_ROWS:
+        members = F.broadcast(members)
+    elements = texts.join(members, "doc_id").select("class", "cells", "text").mapInArrow(_elements, "class long, cells array<long>, elements binary")
+    met = elements.dropDuplicates(["class"]).select("class", F.explode("cells").alias("cell"), "elements")
+    return met.groupBy("cell").applyInPandas(_exact_links, "a long, b long")
+
+
+def _similar_classes(texts: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Connected components (columns node, component) of the similar sets within clusters (columns doc_id, class, cluster).
+
+    A cluster is named by its smallest class.
+    """
+    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    # Each set meets those of its block, and the class that names the cluster meets all.
+    own = F.array(F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
+    met = F.when(F.col("class") == F.col("cluster"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own)
+    cells = F.transform(met, lambda block: F.xxhash64("cluster", block))
+    members = stored(clusters.join(sizes, "cluster").select("doc_id", "class", "cluster", "blocks", cells.alias("cells")), "clusters")
+    components = connected_components(_similar_links(texts, members.select("doc_id", "class", "cells")))
+    large = members.filter("blocks > 1").select("doc_id", "class", "cluster")
+    if large.isEmpty():
+        return components
+    # What is connected with that class need not meet again; all others meet the whole cluster.
+    settled = F.coalesce(F.col("component") == F.col("cluster"), F.col("class") == F.col("cluster"))
+    left = stored(_meetings(large.join(components.withColumnRenamed("node", "class"), "class", "left").select("doc_id", "class", "cluster", settled.alias("settled")), BLOCK), "clusters")
+    if left.isEmpty():
+        return components
+    return connected_components(components.select("node", "component").union(_similar_links(texts, left.select("doc_id", "class", "cells"))).toDF("a", "b"))
 
 
 def _grouped(docs: DataFrame) -> DataFrame:
@@ -184,21 +241,13 @@ def _grouped(docs: DataFrame) -> DataFrame:
     shared = signed.select("shingle", "class").repartition(tasks, "shingle").sortWithinPartitions("shingle", "class").mapInArrow(_shared, "docs array<long>, whole boolean")
     groups = stored(shared.distinct(), "groups")
 
-    members = groups.select(F.xxhash64("docs", "whole").alias("group"), "whole", F.explode("docs").alias("class")).join(classes.select("class", "n_shingles", "sketch"), "class")
-    ordered = members.select("group", "whole", "class", "n_shingles", "sketch").repartition("group").sortWithinPartitions("group")
+    members = groups.filter("whole").select(F.xxhash64("docs").alias("group"), F.explode("docs").alias("class"))
+    large = groups.filter("not whole")
+    if not large.isEmpty():
+        members = members.union(_large_groups(large, classes))
+    ordered = members.join(classes.select("class", "n_shingles", "sketch"), "class").select("group", "class", "n_shingles", "sketch").repartition("group").sortWithinPartitions("group")
     clusters = connected_components(ordered.mapInArrow(_candidates, "a long, b long")).withColumnsRenamed({"node": "class", "component": "cluster"})
-
-    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    wanted = stored(clusters.join(sizes, "cluster").join(classes.select("class", "first"), "class").select(F.col("first").alias("doc_id"), "class", "cluster", "blocks"), "clusters")
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    elements = texts.join(wanted, "doc_id").select("cluster", "blocks", "class", "text").mapInArrow(_elements, "cluster long, blocks int, class long, elements binary")
-    # A cluster of several blocks meets itself block by block; most clusters are one block.
-    own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    paired = elements.withColumn("own", own).withColumn("other", other).withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-    links = paired.dropDuplicates(["class", "low", "high"]).groupBy("cluster", "low", "high").applyInPandas(_exact_links, "a long, b long")
-    components = connected_components(links).withColumnRenamed("node", "class")
+    components = _similar_classes(texts, clusters.join(classes.select(F.col("first").alias("doc_id"), "class"), "class")).withColumnRenamed("node", "class")
 
     first = classes.select("class", "first").join(components, "class", "left").withColumn("component", F.coalesce("component", "class"))
     lowest = first.groupBy("component").agg(F.min(F.struct("first", "class")).alias("lowest"))

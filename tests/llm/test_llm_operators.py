@@ -17,7 +17,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from textmill.llm import archives, lm_scoring, near_duplicates, nearest_vectors, packing, pieces, quality_rules, similar_sets, subwords, token_counts, toxicity, url_filters
+from textmill.llm import archives, attention, lm_scoring, near_duplicates, nearest_vectors, packing, pieces, quality_rules, similar_sets, subwords, token_counts, toxicity, url_filters
 from textmill.llm.components import connected_components
 from textmill.llm.spans import HashTable, flat_text
 from textmill.llm.token_counts import tokenizer_file
@@ -357,6 +357,30 @@ def test_language_model_scores_do_not_depend_on_how_rows_are_dealt(spark, monkey
     assert one == pytest.approx(eight, rel=1e-6)
 
 
+def test_word_subwords_are_the_tokenizers():
+    # Made-up words of letters, marks, spaces that are no blanks, unknown characters and an end mark's string.
+    rng = random.Random(17)
+    letters = [*"abcdeth'sllre've0123456789.,<|>_-!?\x00\x7f", "\x85", "\xa0", "\u3000", "é", "ß", "Ω", "中", "文", "😀", "\U000323af", "\ufffd"]
+    words = ["".join(rng.choices(letters, k=rng.randrange(1, 60))) for _ in range(3000)] + ["<|endoftext|>", "a<|endoftext|>b", "ab" * 300, "a" * 39]
+    encoder, library = lm_scoring.WordSubwords(BPE), Tokenizer.from_file(BPE)
+    _, _, sums, subwords = next(encoder.streams(pa.array([" ".join(words)])))
+    for word, a, b in zip(words, sums, sums[1:], strict=False):
+        assert subwords[a:b].tolist() == library.encode(" " + word, add_special_tokens=False).ids
+    encoder.tokenizer = None  # ordinary words don't need it, however many are new
+    _, _, _, subwords = next(encoder.streams(pa.array(["Some new words, don't ask twice."])))
+    assert subwords.tolist() == library.encode(" some new words, don't ask twice.", add_special_tokens=False).ids
+
+
+def test_attention_changes_are_summed_by_input():
+    rng = np.random.default_rng(18)
+    ids = np.concatenate([rng.integers(0, attention.INPUTS, 500), rng.integers(0, 9, 500), np.repeat(77, attention.OFTEN), [4095]])
+    changes = rng.normal(size=(len(ids), 5)).astype(np.float32)
+    want = np.zeros((attention.INPUTS, 5))
+    np.add.at(want, ids, changes)
+    inputs, sums = attention._sums_by_input(ids, changes)
+    assert sorted(inputs) == sorted(set(ids)) and np.allclose(sums, want[inputs], atol=1e-4)
+
+
 def test_language_model_learns_from_all_documents(spark):
     values = texts(14, 80)
     tokenizer = Tokenizer.from_file(BPE)

@@ -15,10 +15,21 @@ from numpy.lib.stride_tricks import sliding_window_view
 #: Subwords in a window, half of them context only: each is scored once, with 16 to 31 before it.
 WINDOW, STEP = 32, 16
 INPUTS, CLASSES, SINGLE, WIDTH = 4096, 64, 40, 16
+#: Windows that are worked on at once, so that what they need stays in the processor's cache.
+PART = 128
+#: Positions beyond which an input's changes are summed by themselves.
+OFTEN = 32
 #: The tables that are fitted step by step; the others come from counts.
 FITTED = ("query", "key", "value", "distance", "spread")
 
 
+def _exp(x: np.ndarray, most: float) -> None:
+    """Replace x by e^x, with exponents above `most` lowered to it."""
+    if x.max(initial=0) > most:
+        np.minimum(x, most, out=x)
+    np.exp(x, out=x)
+
+
 @dataclass
 class AttentionModel:
     """inputs and classes map subword ids; own holds log P(subword | its class).
@@ -45,12 +56,12 @@ class AttentionModel:
         first holds, for each of them, the window's first position of the same
         document; what lies before it, and what comes later, is masked.
         """
-        scores = np.matmul(queries, keys.transpose(0, 2, 1))
+        scores = np.matmul(queries, np.ascontiguousarray(keys.transpose(0, 2, 1)))
         scores += _LATER + self.distance[_BACK]
         cut = np.flatnonzero(first[:, -1] > 0)
         if len(cut):
             scores[cut] = np.where(np.arange(WINDOW) < first[cut][:, :, None], np.float32(-60), scores[cut])
-        np.exp(np.minimum(scores, 30, out=scores), out=scores)
+        _exp(scores, 30)
         scores /= (scores.reshape(-1, WINDOW) @ np.ones(WINDOW, np.float32)).reshape(-1, STEP, 1)
         return scores, np.matmul(scores, values)
 
@@ -74,15 +85,16 @@ class AttentionModel:
         first = np.repeat(starts, room) + before
         out, opens = np.empty(len(target), np.float32), np.empty(len(target), np.float32)
         sums_of = np.stack([np.ones(CLASSES, np.float32), self.begins], 1)
+        rows = np.concatenate([self.key, self.value, self.query, self.direct], 1)
         for at in range(0, len(out), 128 * STEP):
             size = min(128 * STEP, len(out) - at)
             here = slice(at, at + size)
-            own, last = ids[at : at + size + before], ids[at + before : at + size + before]
-            keys, values = (sliding_window_view(np.take(x, own, 0), WINDOW, 0)[::STEP].transpose(0, 2, 1) for x in (self.key, self.value))
+            own = np.take(rows, ids[at : at + size + before], 0)
+            around = sliding_window_view(own, WINDOW, 0)[::STEP].transpose(0, 2, 1)
             begins = np.maximum(first[here].reshape(-1, STEP) - np.arange(at, at + size, STEP)[:, None], 0)
-            gathered = self.attend(np.take(self.query, last, 0).reshape(-1, STEP, WIDTH), keys, values, begins)[1]
+            gathered = self.attend(own[before:, 2 * WIDTH : 3 * WIDTH].reshape(-1, STEP, WIDTH), around[:, :, :WIDTH], around[:, :, WIDTH : 2 * WIDTH], begins)[1]
             logits = gathered.reshape(-1, WIDTH) @ self.spread
-            logits += np.take(self.direct, last, 0)
+            logits += own[before:, 3 * WIDTH :]
             chosen = logits[np.arange(size), target[here]]
             total, beginning = np.log(np.exp(logits, out=logits) @ sums_of).T
             out[here], opens[here] = chosen - total, beginning - total
@@ -140,14 +152,23 @@ def from_counts(begins_word: np.ndarray, follow: Callable[[np.ndarray, np.ndarra
     return AttentionModel(inputs, classes, own, begins, small(INPUTS, WIDTH), small(INPUTS, WIDTH), small(INPUTS, WIDTH), np.zeros(WINDOW, np.float32), direct, np.zeros((WIDTH, CLASSES), np.float32))
 
 
-def _cells(rows: np.ndarray) -> np.ndarray:
-    """Where the cells of these inputs' rows are in a flat table."""
-    return (rows.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).ravel()
-
-
-def _cell_sums(cells: np.ndarray, change: np.ndarray) -> np.ndarray:
-    """The sum of the changes to each cell of a table with a row for each input."""
-    return np.bincount(cells, change.ravel(), INPUTS * WIDTH).reshape(INPUTS, WIDTH)
+def _sums_by_input(ids: np.ndarray, changes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The inputs that occur among ids, and for each the sum of the rows of `changes` at its positions."""
+    order = np.argsort(ids.astype(np.int16), kind="stable")
+    ids = ids[order]
+    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    counts = np.diff(np.append(starts, len(ids)))
+    by_count = np.argsort(-counts, kind="stable")
+    inputs, starts, counts = ids[starts[by_count]], starts[by_count], counts[by_count]
+    sums = np.take(changes, order[starts], 0)
+    often = int(np.count_nonzero(counts > OFTEN))
+    for i, (start, count) in enumerate(zip(starts[:often].tolist(), counts[:often].tolist(), strict=True)):
+        sums[i] = np.take(changes, order[start : start + count], 0).sum(0)
+    # The others are added up side by side: first all second positions, then all third ones, and so on.
+    for k in range(1, OFTEN):
+        more = int(np.count_nonzero(counts > k))
+        sums[often:more] += np.take(changes, order[starts[often:more] + k], 0)
+    return inputs, sums
 
 
 class Fitting:
@@ -155,9 +176,11 @@ class Fitting:
 
     def __init__(self, model: AttentionModel, rate: float = 0.01, block: int = 256):
         """rate is the size of a step, block how many windows one step learns from."""
-        self.tables = {x: getattr(model, x).copy() for x in FITTED}
+        # Queries, keys and values lie side by side, so that one look-up gives all three.
+        self.rows = np.concatenate([model.query, model.key, model.value], 1)
+        self.tables = dict(zip(("query", "key", "value"), np.split(self.rows, 3, 1), strict=True)) | {"distance": model.distance.copy(), "spread": model.spread.copy()}
         self.model, self.rate, self.block, self.steps = replace(model, **self.tables), rate, block, 0
-        self.means, self.squares = ({k: np.zeros_like(v) for k, v in self.tables.items()} for _ in range(2))
+        self.moments = [(x, np.zeros_like(x), np.zeros_like(x)) for x in (self.rows, self.tables["distance"], self.tables["spread"])]
 
     def fit(self, windows: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> None:
         """Learn to predict the last STEP subwords of each window from those before them.
@@ -165,32 +188,48 @@ class Fitting:
         A window holds WINDOW + 1 subwords.  begins tells where its document starts
         in it, and sizes how many of the subwords to predict belong to the document.
         """
-        model = self.model
+        changes = np.zeros((self.block, WINDOW, 3 * WIDTH), np.float32)
         for at in range(0, len(windows), self.block):
-            block, here = windows[at : at + self.block], sizes[at : at + self.block]
-            ids, target = np.take(model.inputs, block[:, :-1]), np.take(model.classes, block[:, WINDOW - STEP + 1 :]).ravel()
-            asked, inside = ids[:, WINDOW - STEP :], np.arange(STEP) < here[:, None]
-            queries, keys, values = np.take(model.query, asked, 0), np.take(model.key, ids, 0), np.take(model.value, ids, 0)
-            weights, gathered = model.attend(queries, keys, values, np.repeat(begins[at : at + self.block, None], STEP, 1))
-            gathered = gathered.reshape(-1, WIDTH)
-            p = gathered @ model.spread
-            p += np.take(model.direct, asked.ravel(), 0)
-            np.exp(np.minimum(p, 60, out=p), out=p)
-            share = inside.ravel() / np.float32(here.sum())
-            p *= (share / (p @ np.ones(CLASSES, np.float32)))[:, None]
-            p[np.arange(len(p)), target] -= share
-            slope = p @ model.spread.T
-            by_score = np.matmul(slope.reshape(-1, STEP, WIDTH), values.transpose(0, 2, 1))
-            by_score -= np.einsum("ij,ij->i", slope, gathered).reshape(-1, STEP, 1)
-            by_score *= weights
-            changes = {"spread": gathered.T @ p, "distance": np.bincount(_BACK.ravel(), by_score.sum(0).ravel(), WINDOW)}
-            cells = _cells(ids)
-            changes["query"] = _cell_sums(_cells(asked), np.matmul(by_score, keys))
-            changes["key"] = _cell_sums(cells, np.matmul(by_score.transpose(0, 2, 1), queries))
-            changes["value"] = _cell_sums(cells, np.matmul(weights.transpose(0, 2, 1), slope.reshape(-1, STEP, WIDTH)))
+            here = slice(at, at + self.block)
+            ids, targets = np.take(self.model.inputs, windows[here, :-1]), np.take(self.model.classes, windows[here, WINDOW - STEP + 1 :])
+            share = (np.arange(STEP) < sizes[here, None]) / np.float32(sizes[here].sum())
+            parts = [slice(k, k + PART) for k in range(0, len(ids), PART)]
+            distance, spread = map(sum, zip(*(self._slopes(ids[x], targets[x].ravel(), begins[here][x], share[x].reshape(-1, 1), changes[: len(ids)][x]) for x in parts), strict=True))
             self.steps += 1
-            for name, change in changes.items():
-                change = change.astype(np.float32)
-                self.means[name] += 0.1 * (change - self.means[name])
-                self.squares[name] += 0.01 * (change**2 - self.squares[name])
-                self.tables[name] -= self.rate / (1 - 0.9**self.steps) * self.means[name] / (np.sqrt(self.squares[name] / (1 - 0.99**self.steps)) + 1e-8)
+            inputs, sums = _sums_by_input(ids.ravel(), changes[: len(ids)].reshape(-1, 3 * WIDTH))
+            for moments, rows, change in zip(self.moments, (inputs, slice(None), slice(None)), (sums, np.bincount(_BACK.ravel(), distance.ravel(), WINDOW).astype(np.float32), spread), strict=True):
+                self._step(*moments, rows, change)
+
+    def _slopes(self, ids: np.ndarray, target: np.ndarray, begins: np.ndarray, share: np.ndarray, changes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What some windows ask to change: by pair of positions, and in spread; for queries, keys and values it goes to `changes`."""
+        model, asked, own = self.model, ids[:, WINDOW - STEP :], np.take(self.rows, ids, 0)
+        queries, keys, values = own[:, WINDOW - STEP :, :WIDTH], own[:, :, WIDTH : 2 * WIDTH], own[:, :, 2 * WIDTH :]
+        weights, gathered = model.attend(queries, keys, values, np.repeat(begins[:, None], STEP, 1))
+        gathered = gathered.reshape(-1, WIDTH)
+        p = gathered @ model.spread
+        p += np.take(model.direct, asked.ravel(), 0)
+        _exp(p, 60)
+        p *= share / (p @ np.ones((CLASSES, 1), np.float32))
+        p[np.arange(len(p)), target] -= share[:, 0]
+        slope = p @ model.spread.T
+        by_position = slope.reshape(-1, STEP, WIDTH)
+        by_score = np.matmul(by_position, np.ascontiguousarray(values.transpose(0, 2, 1)))
+        by_score -= np.einsum("ij,ij->i", slope, gathered).reshape(-1, STEP, 1)
+        by_score *= weights
+        np.matmul(by_score, keys, out=changes[:, WINDOW - STEP :, :WIDTH])
+        np.matmul(by_score.transpose(0, 2, 1), queries, out=changes[:, :, WIDTH : 2 * WIDTH])
+        np.matmul(weights.transpose(0, 2, 1), by_position, out=changes[:, :, 2 * WIDTH :])
+        return by_score.sum(0), gathered.T @ p
+
+    def _step(self, table: np.ndarray, mean: np.ndarray, square: np.ndarray, rows: np.ndarray | slice, change: np.ndarray) -> None:
+        """Move a table against the running mean of its changes, of which only these rows have new ones."""
+        mean *= 0.9
+        mean[rows] += 0.1 * change
+        square *= 0.99
+        square[rows] += 0.01 * change**2
+        scale = float(np.sqrt(1 - 0.99**self.steps))
+        move = np.sqrt(square)
+        move += 1e-8 * scale
+        np.divide(mean, move, out=move)
+        move *= self.rate * scale / (1 - 0.9**self.steps)
+        table -= move

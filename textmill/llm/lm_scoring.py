@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmill.llm.attention import FITTED, STEP, WINDOW, AttentionModel, Fitting, from_counts
+from textmill.llm.byte_pairs import BytePairs
 from textmill.llm.components import stored
 from textmill.llm.samples import fold
 from textmill.llm.spans import HashTable, free_memory, hash_spans, keep_until_other_work, mix
-from textmill.llm.subwords import SubwordEncoder
+from textmill.llm.subwords import SubwordEncoder, pretoken_starts
 from textmill.llm.token_counts import tokenizer_file
 
 #: At most so many frequent words have their counts sent to every worker; the counts of all others are joined by a shuffle.
@@ -37,6 +38,8 @@ TASK_WINDOWS = 1 << 18
 SPAN, PASS_WINDOWS = 16 * STEP, 1 << 14
 #: Subwords that one numpy pass works on; a longer text is a pass of its own.
 PASS_SUBWORDS = 1 << 18
+#: Characters beyond which a word is encoded by the tokenizer itself.
+LONG_WORD = 40
 #: How byte-level vocabularies write a blank, with which the first subword of each word begins.
 BLANK = "\u0120"
 #: Shares of the attention model, the document so far and the corpus.
@@ -46,6 +49,34 @@ BY_PARTS, BY_DOCUMENT, BY_CORPUS = 0.42, 0.17, 0.41
 class WordSubwords(SubwordEncoder):
     """Subwords of lower-cased words, each taken with one blank before it."""
 
+    def __init__(self, path: str):
+        super().__init__(path)
+        self.merges = BytePairs(self.tokenizer)
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As the tokenizer gives them; it is asked only for long words and those with special strings or unknown characters."""
+        text, sizes = "".join(words), np.array([len(x) for x in words])
+        at = np.concatenate([[0], np.cumsum(sizes)])
+        asked = np.union1d(self._special(text, at), np.flatnonzero(sizes > LONG_WORD)).astype(np.int64)
+        if len(asked):
+            own = super()._encode([words[i] for i in asked])
+            words = words.copy()
+            for i in asked:
+                words[i] = " "
+            text, at = "".join(words), np.concatenate([[0], np.cumsum([len(x) for x in words])])
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        starts, data = pretoken_starts(codes, at), np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+        if len(data) != len(codes):
+            places = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+            starts, at = places[starts], places[at]
+        stream, begins = self.merges.merge(data, starts)
+        bounds = np.searchsorted(begins, at)
+        begins, ends = bounds[:-1].copy(), bounds[1:].copy()
+        if len(asked):
+            begins[asked], ends[asked] = own[1] + len(stream), own[2] + len(stream)
+            stream = np.concatenate([stream, own[0]])
+        return stream, begins, ends
+
     def _split(self, codes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         blank = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
         new = ~blank
